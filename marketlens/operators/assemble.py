@@ -44,17 +44,17 @@ def rate_calendar(rates: DataFrame, key: str, valid_from: str, value: str) -> tu
     """
     r = rates.where(F.col(valid_from).isNotNull()).dropDuplicates([key, valid_from])
     w = Window.partitionBy(key).orderBy(valid_from)
-    spans = r.withColumn("_next", F.lead(valid_from).over(w))
+    spans = r.withColumn("__asof_next", F.lead(valid_from).over(w))
     calendar = spans.select(
         key,
-        F.col(valid_from).alias("_rate_date"),
-        F.col(value).alias("_rate"),
+        F.col(valid_from).alias("__asof_from"),
+        F.col(value).alias("__asof_rate"),
         F.explode(
-            F.sequence(F.col(valid_from), F.coalesce(F.date_sub("_next", 1), F.col(valid_from)))
-        ).alias("_day"),
+            F.sequence(F.col(valid_from), F.coalesce(F.date_sub("__asof_next", 1), F.col(valid_from)))
+        ).alias("__asof_day"),
     )
     latest = r.groupBy(key).agg(
-        F.max(valid_from).alias("_last_date"), F.max_by(value, valid_from).alias("_last_rate")
+        F.max(valid_from).alias("__asof_last_date"), F.max_by(value, valid_from).alias("__asof_last_rate")
     )
     return calendar, latest
 
@@ -76,15 +76,15 @@ def asof_lookup(
     facts before a key's first rate get null.
     """
     calendar, latest = rate_calendar(rates, key, valid_from, value)
-    f = facts.withColumn("_day", fact_date)
-    joined = f.join(broadcast_if_small(calendar), [key, "_day"], "left").join(broadcast_if_small(latest), [key], "left")
-    beyond = F.col("_day") > F.col("_last_date")
+    f = facts.withColumn("__asof_day", fact_date)
+    joined = f.join(broadcast_if_small(calendar), [key, "__asof_day"], "left").join(broadcast_if_small(latest), [key], "left")
+    beyond = F.col("__asof_day") > F.col("__asof_last_date")
     joined = joined.withColumn(
-        out_rate, F.when(F.col("_rate").isNotNull(), F.col("_rate")).when(beyond, F.col("_last_rate"))
+        out_rate, F.when(F.col("__asof_rate").isNotNull(), F.col("__asof_rate")).when(beyond, F.col("__asof_last_rate"))
     ).withColumn(
-        out_date, F.when(F.col("_rate").isNotNull(), F.col("_rate_date")).when(beyond, F.col("_last_date"))
+        out_date, F.when(F.col("__asof_rate").isNotNull(), F.col("__asof_from")).when(beyond, F.col("__asof_last_date"))
     )
-    return joined.drop("_day", "_rate", "_rate_date", "_last_date", "_last_rate")
+    return joined.drop("__asof_day", "__asof_rate", "__asof_from", "__asof_last_date", "__asof_last_rate")
 
 
 def restate_amounts(

@@ -322,10 +322,11 @@ def startup_funding_report(spark: SparkSession, base: str, out_dir: str | None =
 
 
 def read_company_table(
-    spark: SparkSession, url: str, table: str = "COMPANIES", parts: int = 8, properties: dict | None = None
+    spark: SparkSession, url: str, table: str = "COMPANIES", parts: int = 8, properties: dict | None = None,
+    id_column: str = "company_id",
 ) -> DataFrame:
-    """Read a company table from a relational database in ``parts`` parallel id ranges."""
-    df = read_database(spark, url, table, split_on="COMPANY_ID", parts=parts, properties=properties)
+    """Read a company table from a relational database in ``parts`` parallel ranges of its id."""
+    df = read_database(spark, url, table, split_on=id_column, parts=parts, properties=properties)
     return df.toDF(*[c.lower() for c in df.columns])
 
 

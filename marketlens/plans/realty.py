@@ -435,3 +435,231 @@ __all__ = [
     "realty_segment_report",
     "time_on_market_bands",
 ]
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what
+# each job returns; the test suite compares the Spark jobs with it.
+
+CLEAN_ADS_SQL = r"""
+SELECT a.ad_id, a.flat_id,
+       translate(regexp_replace(l.locality_name, '^[\s\x{00A0}\x{2007}\x{202F}\x{FEFF}]+|[\s\x{00A0}\x{2007}\x{202F}\x{FEFF}]+$', '', 'g'), 'ёЁ', 'еЕ') AS locality_name,
+       l.settlement_type,
+       a.first_day_exposition AS listed_on,
+       CAST(a.first_day_exposition + CAST(trunc(a.days_exposition) AS INTEGER) AS DATE) AS removed_on,
+       a.days_exposition IS NULL AS is_open,
+       a.last_price, f.total_area, f.rooms,
+       a.last_price / f.total_area AS price_per_sqm
+FROM flat_ads a
+JOIN flats f ON f.flat_id = a.flat_id
+LEFT JOIN localities l ON l.locality_id = f.locality_id
+WHERE a.last_price > 0 AND f.total_area > 0
+  AND (f.living_area IS NULL OR f.living_area <= f.total_area)
+  AND (f.floors_total IS NULL OR f.floor <= f.floors_total)
+"""
+
+SEGMENT_REPORT_SQL = r"""
+WITH ads AS (
+  SELECT CASE WHEN f.locality_id = 1 THEN 'capital' ELSE 'region' END AS area_group,
+         CASE WHEN a.days_exposition IS NULL THEN 'open' WHEN a.days_exposition < 31 THEN '1-30'
+              WHEN a.days_exposition < 91 THEN '31-90' WHEN a.days_exposition < 181 THEN '91-180'
+              WHEN a.days_exposition < 366 THEN '181-365' ELSE '366+' END AS band,
+         a.last_price / f.total_area AS ppsqm, f.total_area, f.rooms, f.balcony
+  FROM flat_ads a JOIN flats f ON f.flat_id = a.flat_id
+  WHERE a.last_price > 0 AND f.total_area > 0
+    AND (f.living_area IS NULL OR f.living_area <= f.total_area)
+    AND (f.floors_total IS NULL OR f.floor <= f.floors_total))
+SELECT area_group, band, count(*) AS ads,
+       count(*) / sum(count(*)) OVER (PARTITION BY area_group) AS share,
+       avg(ppsqm) AS avg_price_per_sqm, avg(total_area) AS avg_total_area,
+       quantile_cont(rooms, 0.5) AS median_rooms,
+       count(*) FILTER (WHERE balcony > 0) / nullif(count(balcony), 0) AS balcony_share
+FROM ads GROUP BY 1, 2
+"""
+
+MONTHLY_SEASONALITY_SQL = r"""
+WITH ads AS (
+  SELECT a.first_day_exposition AS pub,
+         CAST(a.first_day_exposition + CAST(trunc(a.days_exposition) AS INTEGER) AS DATE) AS rem,
+         a.last_price / nullif(f.total_area, 0) AS ppsqm
+  FROM flat_ads a JOIN flats f ON f.flat_id = a.flat_id WHERE a.last_price > 0),
+months AS (SELECT range AS month FROM range(1, 13)),
+pub AS (SELECT month(pub) AS m, count(*) AS n, avg(ppsqm) AS p FROM ads
+        WHERE pub >= DATE '2015-01-01' AND pub < DATE '2019-01-01' GROUP BY 1),
+rem AS (SELECT month(rem) AS m, count(*) AS n FROM ads
+        WHERE rem >= DATE '2015-01-01' AND rem < DATE '2019-01-01' GROUP BY 1),
+grid AS (SELECT months.month, coalesce(pub.n, 0) AS published, coalesce(rem.n, 0) AS removed, pub.p AS avg_price_per_sqm
+         FROM months LEFT JOIN pub ON pub.m = months.month LEFT JOIN rem ON rem.m = months.month)
+SELECT CAST(month AS INTEGER) AS month, CAST(published AS BIGINT) AS published, CAST(removed AS BIGINT) AS removed,
+       avg_price_per_sqm,
+       published / avg(published) OVER () AS published_index,
+       removed / avg(removed) OVER () AS removed_index,
+       CAST(row_number() OVER (ORDER BY published DESC, month) AS INTEGER) AS published_rank,
+       CAST(row_number() OVER (ORDER BY removed DESC, month) AS INTEGER) AS removed_rank
+FROM grid
+"""
+
+SETTLEMENT_YEAR_REPORT_SQL = r"""
+WITH r AS (
+  SELECT translate(regexp_replace(l.locality_name, '^[\s\x{00A0}\x{2007}\x{202F}\x{FEFF}]+|[\s\x{00A0}\x{2007}\x{202F}\x{FEFF}]+$', '', 'g'), 'ёЁ', 'еЕ') AS locality_name,
+         a.last_price / nullif(f.total_area, 0) AS ppsqm, a.days_exposition IS NULL AS is_open
+  FROM flat_ads a JOIN flats f ON f.flat_id = a.flat_id JOIN localities l ON l.locality_id = f.locality_id
+  WHERE a.last_price > 0 AND year(a.first_day_exposition) = 2018 AND lower(trim(l.settlement_type)) = 'город')
+SELECT locality_name, count(*) AS ads, quantile_cont(ppsqm, 0.5) AS median_price_per_sqm,
+       count(*) FILTER (WHERE is_open) AS open_ads
+FROM r GROUP BY 1
+"""
+
+FLAT_VALIDITY_SQL = r"""
+WITH r AS (
+  SELECT flat_id,
+         CASE WHEN NOT coalesce(total_area > 0, false) THEN 'area_positive'
+              WHEN NOT coalesce(living_area IS NULL OR living_area <= total_area, false) THEN 'living_fits'
+              WHEN NOT coalesce(kitchen_area IS NULL OR kitchen_area <= total_area, false) THEN 'kitchen_fits'
+              WHEN NOT coalesce(living_area IS NULL OR kitchen_area IS NULL OR living_area + kitchen_area <= total_area, false) THEN 'living_kitchen_fit'
+              WHEN NOT coalesce(floors_total IS NULL OR floor <= floors_total, false) THEN 'floor_fits'
+              WHEN NOT coalesce(ceiling_height IS NULL OR ceiling_height BETWEEN 1.8 AND 6.0, false) THEN 'ceiling_plausible'
+         END AS failed_rule
+  FROM flats)
+SELECT flat_id, failed_rule IS NULL AS passed, failed_rule FROM r
+"""
+
+CEILING_FILL_SQL = r"""
+WITH ok AS (SELECT locality_id, ceiling_height FROM flats WHERE ceiling_height BETWEEN 1.8 AND 6.0),
+g AS (SELECT locality_id, quantile_cont(ceiling_height, 0.5) AS m FROM ok GROUP BY 1),
+a AS (SELECT quantile_cont(ceiling_height, 0.5) AS m FROM ok)
+SELECT f.flat_id, f.ceiling_height,
+       CASE WHEN f.ceiling_height BETWEEN 1.8 AND 6.0 THEN f.ceiling_height ELSE coalesce(g.m, a.m) END AS ceiling_filled,
+       NOT coalesce(f.ceiling_height BETWEEN 1.8 AND 6.0, false) AS was_filled
+FROM flats f LEFT JOIN g ON g.locality_id IS NOT DISTINCT FROM f.locality_id CROSS JOIN a
+"""
+
+PRICE_OUTLIERS_SQL = r"""
+WITH v AS (
+  SELECT a.ad_id, CASE WHEN f.locality_id = 1 THEN 'capital' ELSE 'region' END AS area_group,
+         a.last_price / f.total_area AS p
+  FROM flat_ads a JOIN flats f ON f.flat_id = a.flat_id WHERE f.total_area > 0),
+q AS (SELECT area_group, quantile_cont(p, 0.25) AS q1, quantile_cont(p, 0.75) AS q3 FROM v GROUP BY 1),
+b AS (SELECT v.*, q.q1 - 1.5 * (q.q3 - q.q1) AS lo, q.q3 + 1.5 * (q.q3 - q.q1) AS hi FROM v JOIN q USING (area_group))
+SELECT ad_id, area_group, p AS price_per_sqm, lo AS lower_fence, hi AS upper_fence,
+       CASE WHEN p IS NULL THEN NULL ELSE p < lo OR p > hi END AS is_outlier,
+       CASE WHEN p IS NULL THEN NULL ELSE least(greatest(p, lo), hi) END AS clipped
+FROM b
+"""
+
+PRICE_BANDS_SQL = r"""
+WITH b AS (
+  SELECT CASE WHEN last_price IS NULL THEN NULL WHEN last_price < 3000000 THEN 'under_3m'
+              WHEN last_price < 5000000 THEN '3m_5m' WHEN last_price < 8000000 THEN '5m_8m'
+              WHEN last_price < 15000000 THEN '8m_15m' ELSE '15m_plus' END AS band, last_price
+  FROM flat_ads),
+names AS (SELECT * FROM (VALUES ('under_3m'), ('3m_5m'), ('5m_8m'), ('8m_15m'), ('15m_plus')) t(band)
+          UNION ALL SELECT DISTINCT band FROM b WHERE band IS NULL),
+agg AS (SELECT band, count(*) AS ads, quantile_cont(last_price, 0.5) AS median_price FROM b GROUP BY 1)
+SELECT n.band, coalesce(agg.ads, 0) AS ads, coalesce(agg.ads, 0) / (SELECT count(*) FROM b) AS share, agg.median_price
+FROM names n LEFT JOIN agg ON agg.band IS NOT DISTINCT FROM n.band
+"""
+
+FLAT_AREAS_LONG_SQL = r"""
+SELECT flat_id, measure, area
+FROM (SELECT flat_id, total_area, living_area, kitchen_area FROM flats)
+UNPIVOT INCLUDE NULLS (area FOR measure IN (total_area, living_area, kitchen_area))
+"""
+
+LOCALITY_SUMMARY_SQL = r"""
+WITH v AS (
+  SELECT a.last_price, a.days_exposition, f.total_area,
+         translate(regexp_replace(l.locality_name, '^[\s\x{00A0}\x{2007}\x{202F}\x{FEFF}]+|[\s\x{00A0}\x{2007}\x{202F}\x{FEFF}]+$', '', 'g'), 'ёЁ', 'еЕ') AS locality_name
+  FROM flat_ads a JOIN flats f ON f.flat_id = a.flat_id LEFT JOIN localities l ON l.locality_id = f.locality_id
+  WHERE a.last_price > 0 AND f.total_area > 0)
+SELECT locality_name, count(*) AS ads, sum(last_price) AS total_price, avg(last_price) AS mean_price,
+       quantile_cont(last_price, 0.5) AS median_price, count(*) / sum(count(*)) OVER () AS market_share,
+       sum(last_price) / sum(total_area) AS price_per_sqm,
+       count(*) FILTER (WHERE days_exposition IS NULL) / count(*) AS open_share
+FROM v GROUP BY 1
+"""
+
+MONTHLY_ADS_GROWTH_SQL = r"""
+WITH v AS (
+  SELECT CASE WHEN f.locality_id = 1 THEN 'capital' ELSE 'region' END AS area_group,
+         CAST(date_trunc('month', a.first_day_exposition) AS DATE) AS month, a.last_price
+  FROM flat_ads a JOIN flats f ON f.flat_id = a.flat_id WHERE a.last_price > 0 AND f.total_area > 0),
+months AS (SELECT CAST(unnest(generate_series(CAST((SELECT min(month) FROM v) AS TIMESTAMP),
+                                             CAST((SELECT max(month) FROM v) AS TIMESTAMP), INTERVAL 1 MONTH)) AS DATE) AS month),
+agg AS (SELECT area_group, month, count(*) AS ads, sum(last_price) AS total_price FROM v GROUP BY 1, 2),
+g AS (SELECT gr.area_group, m.month, coalesce(agg.ads, 0) AS ads, coalesce(agg.total_price, 0.0) AS total_price
+      FROM (SELECT DISTINCT area_group FROM v) gr CROSS JOIN months m
+      LEFT JOIN agg ON agg.area_group = gr.area_group AND agg.month = m.month)
+SELECT area_group, month, ads, total_price,
+       ads - lag(ads) OVER w AS change,
+       (ads - lag(ads) OVER w) / nullif(lag(ads) OVER w, 0) AS growth
+FROM g WINDOW w AS (PARTITION BY area_group ORDER BY month)
+"""
+
+TIME_ON_MARKET_SQL = r"""
+WITH v AS (
+  SELECT CASE WHEN f.locality_id = 1 THEN 'capital' ELSE 'region' END AS area_group,
+         CASE WHEN a.days_exposition IS NULL THEN 'open' WHEN a.days_exposition < 31 THEN '1-30'
+              WHEN a.days_exposition < 91 THEN '31-90' WHEN a.days_exposition < 181 THEN '91-180'
+              WHEN a.days_exposition < 366 THEN '181-365' ELSE '366+' END AS band,
+         a.days_exposition, a.last_price / f.total_area AS ppsqm
+  FROM flat_ads a JOIN flats f ON f.flat_id = a.flat_id WHERE a.last_price > 0 AND f.total_area > 0)
+SELECT area_group, band, count(*) AS ads, count(*) / sum(count(*)) OVER (PARTITION BY area_group) AS share,
+       quantile_cont(days_exposition, 0.5) AS median_days, quantile_cont(ppsqm, 0.5) AS median_price_per_sqm
+FROM v GROUP BY 1, 2
+"""
+
+TOP_LOCALITIES_SQL = r"""
+WITH v AS (
+  SELECT translate(regexp_replace(l.locality_name, '^[\s\x{00A0}\x{2007}\x{202F}\x{FEFF}]+|[\s\x{00A0}\x{2007}\x{202F}\x{FEFF}]+$', '', 'g'), 'ёЁ', 'еЕ') AS locality_name,
+         a.last_price / f.total_area AS ppsqm, f.total_area
+  FROM flat_ads a JOIN flats f ON f.flat_id = a.flat_id LEFT JOIN localities l ON l.locality_id = f.locality_id
+  WHERE a.last_price > 0 AND f.total_area > 0),
+s AS (SELECT locality_name, count(*) AS ads, quantile_cont(ppsqm, 0.5) AS m, quantile_cont(total_area, 0.5) AS a
+      FROM v GROUP BY 1 HAVING count(*) >= 100)
+SELECT CAST(row_number() OVER (ORDER BY m DESC, locality_name ASC NULLS LAST) AS INTEGER) AS rank,
+       locality_name, ads, m AS median_price_per_sqm, a AS median_total_area
+FROM s QUALIFY rank <= 10
+"""
+
+FEATURE_CORRELATIONS_SQL = r"""
+WITH v AS (
+  SELECT a.last_price AS y, CASE WHEN f.locality_id = 1 THEN 'capital' ELSE 'region' END AS area_group,
+         f.total_area, f.living_area, f.kitchen_area, CAST(f.rooms AS DOUBLE) AS rooms, f.ceiling_height,
+         CAST(f.floor AS DOUBLE) AS floor, f.airports_nearest
+  FROM flat_ads a JOIN flats f ON f.flat_id = a.flat_id WHERE a.last_price > 0),
+s AS (SELECT 'all' AS scope, * EXCLUDE (area_group) FROM v UNION ALL SELECT area_group AS scope, * EXCLUDE (area_group) FROM v),
+l AS (SELECT * FROM s UNPIVOT INCLUDE NULLS
+      (x FOR feature IN (total_area, living_area, kitchen_area, rooms, ceiling_height, floor, airports_nearest)))
+SELECT scope, feature, regr_count(y, x) AS n,
+       CASE WHEN regr_count(y, x) >= 2 THEN regr_sxy(y, x) / nullif(sqrt(regr_sxx(y, x) * regr_syy(y, x)), 0) END AS r
+FROM l GROUP BY 1, 2
+"""
+
+PRICE_HISTOGRAM_SQL = r"""
+WITH v AS (
+  SELECT CASE WHEN f.locality_id = 1 THEN 'capital' ELSE 'region' END AS area_group, a.last_price / f.total_area AS value
+  FROM flat_ads a JOIN flats f ON f.flat_id = a.flat_id WHERE a.last_price > 0 AND f.total_area > 0),
+r AS (SELECT area_group, min(value) AS mn, count(*) AS n, (max(value) - min(value)) / 20 AS w FROM v GROUP BY 1),
+b AS (SELECT v.area_group,
+             CASE WHEN r.w = 0 THEN 1 ELSE least(CAST(floor((v.value - r.mn) / r.w) AS BIGINT) + 1, 20) END AS bin
+      FROM v JOIN r ON r.area_group = v.area_group),
+c AS (SELECT area_group, bin, count(*) AS ads FROM b GROUP BY 1, 2)
+SELECT r.area_group, CAST(k.bin AS INTEGER) AS bin, r.mn + (k.bin - 1) * r.w AS lo, r.mn + k.bin * r.w AS hi,
+       coalesce(c.ads, 0) AS ads, coalesce(c.ads, 0) / r.n AS share
+FROM r CROSS JOIN (SELECT range AS bin FROM range(1, 21)) k
+LEFT JOIN c ON c.area_group = r.area_group AND c.bin = k.bin
+"""
+
+EXPOSITION_BOX_SQL = r"""
+WITH v AS (
+  SELECT CASE WHEN f.locality_id = 1 THEN 'capital' ELSE 'region' END AS area_group, a.days_exposition AS d
+  FROM flat_ads a JOIN flats f ON f.flat_id = a.flat_id WHERE a.days_exposition IS NOT NULL),
+q AS (SELECT area_group, count(*) AS ads, min(d) AS mn, max(d) AS mx, quantile_cont(d, 0.25) AS q1,
+             quantile_cont(d, 0.5) AS med, quantile_cont(d, 0.75) AS q3 FROM v GROUP BY 1),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lf, q3 + 1.5 * (q3 - q1) AS uf FROM q)
+SELECT f.area_group, f.ads, f.mn AS min_days, f.q1, f.med AS median, f.q3,
+       min(v.d) FILTER (WHERE v.d >= f.lf) AS whisker_low, max(v.d) FILTER (WHERE v.d <= f.uf) AS whisker_high,
+       f.mx AS max_days, count(*) FILTER (WHERE v.d < f.lf OR v.d > f.uf) AS outliers
+FROM f JOIN v ON v.area_group = f.area_group
+GROUP BY f.area_group, f.ads, f.mn, f.q1, f.med, f.q3, f.mx
+"""

@@ -31,6 +31,13 @@ from marketlens.sources.database import read_database
 from marketlens.sources.tables import load
 
 FIRST_YEAR, LAST_YEAR = 1996, 2013
+# Order of round versions: the newest updated_at wins. Versions sharing it should be
+# identical; if they are not, the one with non-null and larger values wins, so the
+# choice never depends on row order.
+ROUND_VERSION_ORDER = [
+    "updated_at", "funded_at", "raised_amount", "company_id", "funding_round_type", "currency_code",
+    "participants", "pre_money_valuation",
+]
 
 
 def disclosed_usd(currency: str = "currency_code", amount: str = "raised_amount"):
@@ -45,7 +52,7 @@ def current_rounds(spark: SparkSession, base: str) -> DataFrame:
     versions map-side instead of sorting each round's versions.
     """
     rounds = load(spark, base, "funding_rounds")
-    current = deduplicate(rounds, ["funding_round_id"], [F.col("updated_at")])
+    current = deduplicate(rounds, ["funding_round_id"], [F.col(c) for c in ROUND_VERSION_ORDER])
     return current.withColumn("disclosed_usd", disclosed_usd())
 
 
@@ -349,3 +356,252 @@ __all__ = [
     "startup_company_dataset",
     "startup_funding_report",
 ]
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what
+# each job returns; the test suite compares the Spark jobs with it.
+
+# Shared pieces: normalised category, normalised round type and the current round versions.
+_WS = r"[\s\x{00A0}\x{2007}\x{202F}\x{FEFF}]"
+_CATEGORY = (
+    rf"nullif(regexp_replace(lower(regexp_replace(category_code, '^{_WS}+|{_WS}+$', '', 'g')), '(?:{_WS}|_)+', '_', 'g'), '')"
+)
+_ROUND_TYPE = (
+    rf"regexp_replace(lower(regexp_replace(funding_round_type, '^{_WS}+|{_WS}+$', '', 'g')), '{_WS}+', '-', 'g')"
+)
+CURRENT_ROUNDS_CTE = r"""
+cur AS (
+  SELECT *, CASE WHEN upper(currency_code) = 'USD' AND raised_amount > 0 THEN raised_amount END AS usd
+  FROM funding_rounds
+  QUALIFY row_number() OVER (PARTITION BY funding_round_id ORDER BY updated_at DESC NULLS LAST,
+    funded_at DESC NULLS LAST, raised_amount DESC NULLS LAST, company_id DESC NULLS LAST,
+    funding_round_type DESC NULLS LAST, currency_code DESC NULLS LAST, participants DESC NULLS LAST,
+    pre_money_valuation DESC NULLS LAST) = 1),
+cat AS (SELECT company_id, """ + _CATEGORY + r""" AS category, status FROM companies)"""
+
+CATEGORY_VALUE_COUNTS_SQL = r"""
+SELECT category_code, count(*) AS companies, count(*) / sum(count(*)) OVER () AS share
+FROM companies GROUP BY 1
+"""
+
+CATEGORY_NORMALIZE_SQL = "SELECT company_id, category_code AS raw_category, " + _CATEGORY + " AS category FROM companies"
+
+COMPANY_FIELDS_SQL = r"""
+WITH c AS (
+  SELECT company_id,
+         regexp_replace(founded_at, '^""" + _WS + "+|" + _WS + r"""+$', '', 'g') AS f,
+         regexp_replace(funding_total, '^""" + _WS + "+|" + _WS + r"""+$', '', 'g') AS t
+  FROM companies),
+p AS (
+  SELECT company_id,
+         f IS NULL OR lower(f) IN ('', 'n/a') AS f_missing,
+         t IS NULL OR lower(t) IN ('', 'n/a') AS t_missing,
+         CAST(coalesce(try_strptime(f, '%Y-%m-%d'), try_strptime(f, '%d.%m.%Y'), try_strptime(f, '%Y/%m/%d')) AS DATE) AS fd,
+         TRY_CAST(round(TRY_CAST(regexp_replace(t, '(?:""" + _WS + r"""|,)+', '', 'g') AS DECIMAL(38, 8)), 2) AS DECIMAL(18, 2)) AS td
+  FROM c)
+SELECT company_id,
+       CASE WHEN NOT f_missing THEN fd END AS founded_on, NOT f_missing AND fd IS NULL AS founded_failed,
+       CASE WHEN NOT t_missing THEN td END AS funding_total_usd, NOT t_missing AND td IS NULL AS total_failed
+FROM p
+"""
+
+ROUND_KEY_CHECK_SQL = r"""
+SELECT count(*) AS rows,
+       count(*) FILTER (WHERE funding_round_id IS NULL) AS null_keys,
+       count(DISTINCT funding_round_id) AS distinct_keys,
+       (SELECT count(*) FROM (SELECT funding_round_id FROM funding_rounds WHERE funding_round_id IS NOT NULL
+                              GROUP BY 1 HAVING count(*) > 1)) AS duplicated_keys,
+       count(*) - count(DISTINCT funding_round_id) - count(*) FILTER (WHERE funding_round_id IS NULL) AS surplus_rows,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM funding_rounds)) AS exact_copies
+FROM funding_rounds
+"""
+
+REFERENCE_CHECK_SQL = r"""
+WITH refs AS (
+  SELECT 'funding_rounds.company_id' AS reference, company_id AS id FROM funding_rounds
+  UNION ALL SELECT 'acquisitions.acquiring_company_id', acquiring_company_id FROM acquisitions
+  UNION ALL SELECT 'acquisitions.acquired_company_id', acquired_company_id FROM acquisitions),
+parents AS (SELECT DISTINCT company_id FROM companies WHERE company_id IS NOT NULL),
+names AS (SELECT * FROM (VALUES ('funding_rounds.company_id'), ('acquisitions.acquiring_company_id'),
+                                ('acquisitions.acquired_company_id')) t(reference))
+SELECT n.reference,
+  (SELECT count(*) FROM refs r WHERE r.reference = n.reference) AS child_rows,
+  (SELECT count(*) FROM refs r WHERE r.reference = n.reference AND r.id IN (SELECT company_id FROM parents)) AS matched_rows,
+  (SELECT count(*) FROM refs r WHERE r.reference = n.reference AND r.id IS NOT NULL
+     AND r.id NOT IN (SELECT company_id FROM parents)) AS orphan_rows,
+  (SELECT count(DISTINCT r.id) FROM refs r WHERE r.reference = n.reference AND r.id IS NOT NULL
+     AND r.id NOT IN (SELECT company_id FROM parents)) AS orphan_ids,
+  (SELECT count(*) FROM refs r WHERE r.reference = n.reference AND r.id IS NULL) AS null_refs,
+  (SELECT count(*) FROM parents p WHERE p.company_id NOT IN
+     (SELECT r.id FROM refs r WHERE r.reference = n.reference AND r.id IS NOT NULL)) AS childless_parents
+FROM names n
+"""
+
+FUNDING_TIERS_SQL = "WITH " + CURRENT_ROUNDS_CTE + r""",
+t AS (SELECT cat.category, sum(cur.usd) AS raised_usd FROM cur JOIN cat ON cat.company_id = cur.company_id
+      WHERE cur.usd IS NOT NULL GROUP BY 1 HAVING sum(cur.usd) > 0),
+s AS (SELECT *, raised_usd / sum(raised_usd) OVER () AS share FROM t),
+c AS (SELECT *, coalesce(sum(share) OVER (ORDER BY raised_usd DESC, category ASC NULLS LAST
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS cum_share_before,
+             row_number() OVER (ORDER BY raised_usd DESC, category ASC NULLS LAST) AS rnk FROM s)
+SELECT category, raised_usd, share, cum_share_before,
+       CASE WHEN cum_share_before < 0.8 THEN 'A' WHEN cum_share_before < 0.95 THEN 'B' ELSE 'C' END AS tier,
+       CAST(rnk AS INTEGER) AS rank
+FROM c
+"""
+
+_YEARLY_TOTALS = r""",
+r AS (SELECT cat.category, year(cur.funded_at) AS y, cur.usd FROM cur JOIN cat ON cat.company_id = cur.company_id
+      WHERE cur.usd IS NOT NULL AND cur.funded_at IS NOT NULL AND year(cur.funded_at) BETWEEN {lo} AND {hi}),
+yrs AS (SELECT range AS y FROM range({lo}, {hi} + 1)),
+g AS (SELECT cs.category, yrs.y, coalesce(sum(r.usd), 0.0) AS total
+      FROM (SELECT DISTINCT category FROM r) cs CROSS JOIN yrs
+      LEFT JOIN r ON r.category IS NOT DISTINCT FROM cs.category AND r.y = yrs.y GROUP BY 1, 2)"""
+
+FUNDING_TREND_SQL = "WITH " + CURRENT_ROUNDS_CTE + _YEARLY_TOTALS.format(lo=1996, hi=2013) + r""",
+pos AS (SELECT category, min(y) FILTER (WHERE total > 0) AS y0, max(y) FILTER (WHERE total > 0) AS y1 FROM g GROUP BY 1)
+SELECT g.category, sum(g.total) AS total_usd,
+       regr_sxy(g.total, g.y) / nullif(regr_sxx(g.total, g.y), 0) AS slope,
+       regr_sxy(g.total, g.y) * regr_sxy(g.total, g.y) / nullif(regr_sxx(g.total, g.y) * regr_syy(g.total, g.y), 0) AS r2,
+       CASE WHEN p.y1 > p.y0 THEN pow(max(g.total) FILTER (WHERE g.y = p.y1) / max(g.total) FILTER (WHERE g.y = p.y0),
+                                      1.0 / (p.y1 - p.y0)) - 1 END AS cagr
+FROM g JOIN pos p ON p.category IS NOT DISTINCT FROM g.category
+GROUP BY g.category, p.y0, p.y1
+"""
+
+PROMISING_CATEGORIES_SQL = "WITH " + CURRENT_ROUNDS_CTE + _YEARLY_TOTALS.format(lo=2004, hi=2013) + r""",
+big AS (SELECT cat.category FROM cur JOIN cat ON cat.company_id = cur.company_id WHERE cur.usd IS NOT NULL
+        GROUP BY 1 HAVING count(*) >= 30),
+gb AS (SELECT g.*, CASE WHEN g.total > lag(g.total) OVER (PARTITION BY g.category ORDER BY g.y) THEN 1.0
+                        WHEN lag(g.total) OVER (PARTITION BY g.category ORDER BY g.y) IS NULL THEN NULL ELSE 0.0 END AS grew
+       FROM g WHERE g.category IS NOT DISTINCT FROM g.category AND EXISTS
+         (SELECT 1 FROM big WHERE big.category IS NOT DISTINCT FROM g.category)),
+st AS (SELECT category, sum(total) AS total_usd,
+              (regr_sxy(total, y) / nullif(regr_sxx(total, y), 0)) / nullif(avg(total), 0) AS momentum,
+              avg(grew) AS consistency FROM gb GROUP BY 1),
+rk AS (SELECT *, percent_rank() OVER (ORDER BY total_usd ASC NULLS FIRST) AS size_rank,
+              percent_rank() OVER (ORDER BY momentum ASC NULLS FIRST) AS momentum_rank,
+              percent_rank() OVER (ORDER BY consistency ASC NULLS FIRST) AS consistency_rank FROM st),
+sc AS (SELECT *, (size_rank * 1.0 + momentum_rank * 1.0 + consistency_rank * 1.0) / 3.0 AS score FROM rk)
+SELECT category, total_usd, momentum, consistency, size_rank, momentum_rank, consistency_rank, score,
+       CAST(row_number() OVER (ORDER BY score DESC, category ASC NULLS LAST) AS INTEGER) AS rank
+FROM sc QUALIFY rank <= 5
+"""
+
+FUNDING_BY_YEAR_TYPE_SQL = "WITH " + CURRENT_ROUNDS_CTE + r"""
+SELECT CAST(year(funded_at) AS INTEGER) AS year, """ + _ROUND_TYPE + r""" AS funding_round_type,
+       count(*) AS rounds, count(DISTINCT company_id) AS companies, count(usd) AS disclosed,
+       sum(usd) AS raised_usd, quantile_cont(usd, 0.5) AS median_usd
+FROM cur WHERE funded_at IS NOT NULL GROUP BY 1, 2
+"""
+
+COMPANY_FUNDING_PROFILE_SQL = "WITH " + CURRENT_ROUNDS_CTE + r"""
+SELECT company_id, count(*) AS rounds, coalesce(sum(usd), 0.0) AS disclosed_usd, max(usd) AS largest_usd,
+       min(funded_at) AS first_funded, max(funded_at) AS last_funded,
+       CAST(max(funded_at) - min(funded_at) AS INTEGER) AS span_days
+FROM cur GROUP BY 1
+"""
+
+ROUND_NUMBER_PATTERNS_SQL = "WITH " + CURRENT_ROUNDS_CTE + r""",
+s AS (SELECT company_id, funded_at, usd,
+             row_number() OVER w AS n, lag(funded_at) OVER w AS prev_at, lag(usd) OVER w AS prev_usd,
+             lead(funding_round_id) OVER w IS NOT NULL AS has_next
+      FROM cur WHERE funded_at IS NOT NULL
+      WINDOW w AS (PARTITION BY company_id ORDER BY funded_at, funding_round_id))
+SELECT CAST(n AS INTEGER) AS round_number, count(*) AS companies,
+       avg(CASE WHEN has_next THEN 1.0 ELSE 0.0 END) AS raised_again_share,
+       quantile_cont(CAST(funded_at - prev_at AS DOUBLE), 0.5) AS median_gap_days,
+       quantile_cont(usd / prev_usd, 0.5) AS median_step_up
+FROM s GROUP BY 1
+"""
+
+ROUND_TRANSITIONS_SQL = "WITH " + CURRENT_ROUNDS_CTE + r""",
+s AS (SELECT """ + _ROUND_TYPE + r""" AS t,
+             lead(""" + _ROUND_TYPE + r""") OVER (PARTITION BY company_id ORDER BY funded_at, funding_round_id) AS nt,
+             lead(funding_round_id) OVER (PARTITION BY company_id ORDER BY funded_at, funding_round_id) AS nid
+      FROM cur WHERE funded_at IS NOT NULL)
+SELECT t AS from_type, nt AS to_type, count(*) AS moves,
+       count(*) / sum(count(*)) OVER (PARTITION BY t) AS probability
+FROM s WHERE nid IS NOT NULL GROUP BY 1, 2
+"""
+
+ACQUISITION_MULTIPLES_SQL = "WITH " + CURRENT_ROUNDS_CTE + r""",
+inv AS (SELECT company_id, coalesce(sum(usd), 0.0) AS invested FROM cur GROUP BY 1),
+deals AS (SELECT * FROM acquisitions WHERE price_amount > 1
+          QUALIFY row_number() OVER (PARTITION BY acquired_company_id ORDER BY acquired_at DESC NULLS LAST, acquisition_id DESC) = 1),
+d AS (SELECT cat.category, inv.invested, deals.price_amount, deals.price_amount / inv.invested AS m
+      FROM deals JOIN cat ON cat.company_id = deals.acquired_company_id
+      JOIN inv ON inv.company_id = deals.acquired_company_id WHERE inv.invested > 0)
+SELECT category, count(*) AS deals, sum(invested) AS invested_usd, sum(price_amount) AS returned_usd,
+       sum(price_amount) / sum(invested) AS multiple, sum(price_amount) / sum(invested) - 1 AS roi,
+       quantile_cont(m, 0.5) AS median_multiple
+FROM d GROUP BY 1
+"""
+
+CASHFLOW_PAYBACK_SQL = "WITH " + CURRENT_ROUNDS_CTE + r""",
+flows AS (
+  SELECT cat.category, year(cur.funded_at) AS y, -cur.usd AS f FROM cur JOIN cat ON cat.company_id = cur.company_id
+  WHERE cur.usd IS NOT NULL AND cur.funded_at IS NOT NULL
+  UNION ALL
+  SELECT cat.category, year(a.acquired_at), a.price_amount FROM acquisitions a JOIN cat ON cat.company_id = a.acquired_company_id
+  WHERE a.price_amount > 1 AND a.acquired_at IS NOT NULL),
+net AS (SELECT category, y, sum(f) AS net FROM flows GROUP BY 1, 2),
+b AS (SELECT category, min(y) AS lo, max(y) AS hi FROM net GROUP BY 1),
+g AS (SELECT b.category, unnest(range(b.lo, b.hi + 1)) AS y FROM b),
+s AS (SELECT g.category, g.y, coalesce(net.net, 0.0) AS net FROM g
+      LEFT JOIN net ON net.category IS NOT DISTINCT FROM g.category AND net.y = g.y),
+bal AS (SELECT *, sum(net) OVER (PARTITION BY category ORDER BY y ROWS UNBOUNDED PRECEDING) AS balance FROM s),
+c2 AS (SELECT *, balance >= 0 AND coalesce(min(balance) OVER (PARTITION BY category ORDER BY y
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) < 0, false) AS cand FROM bal)
+SELECT category, CAST(y AS INTEGER) AS year, net, balance,
+       cand AND sum(CAST(cand AS INTEGER)) OVER (PARTITION BY category ORDER BY y ROWS UNBOUNDED PRECEDING) = 1 AS payback
+FROM c2
+"""
+
+OWNERSHIP_ROOTS_SQL = r"""
+WITH RECURSIVE own AS (
+  SELECT acquired_company_id AS company_id, acquiring_company_id AS owner_id FROM acquisitions
+  QUALIFY row_number() OVER (PARTITION BY acquired_company_id ORDER BY acquired_at DESC NULLS LAST, acquisition_id DESC) = 1),
+walk(company_id, cur, depth, seen) AS (
+  SELECT company_id, owner_id, 1, [company_id] FROM own
+  UNION ALL
+  SELECT w.company_id, o.owner_id, w.depth + 1, list_append(w.seen, w.cur)
+  FROM walk w JOIN own o ON o.company_id = w.cur WHERE NOT list_contains(w.seen, w.cur))
+SELECT own.company_id, own.owner_id,
+       CASE WHEN list_contains(w.seen, w.cur) THEN NULL ELSE w.cur END AS root_id,
+       CAST(CASE WHEN list_contains(w.seen, w.cur) THEN len(w.seen) ELSE w.depth END AS INTEGER) AS depth
+FROM walk w JOIN own ON own.company_id = w.company_id
+WHERE list_contains(w.seen, w.cur) OR w.cur NOT IN (SELECT company_id FROM own)
+"""
+
+COMPANY_DATASET_SQL = "WITH " + CURRENT_ROUNDS_CTE + r""",
+fields AS (""" + COMPANY_FIELDS_SQL.replace("\n", "\n  ") + r"""),
+rnd AS (SELECT company_id, count(*) AS rounds, coalesce(sum(usd), 0.0) AS raised_usd,
+               min(funded_at) AS first_funded, max(funded_at) AS last_funded FROM cur GROUP BY 1),
+latest AS (SELECT acquired_company_id AS company_id, price_amount FROM acquisitions
+           QUALIFY row_number() OVER (PARTITION BY acquired_company_id ORDER BY acquired_at DESC NULLS LAST, acquisition_id DESC) = 1),
+cnt AS (SELECT acquired_company_id AS company_id, count(*) AS n FROM acquisitions GROUP BY 1),
+made AS (SELECT acquiring_company_id AS company_id, count(*) AS n FROM acquisitions GROUP BY 1)
+SELECT co.company_id, cat.category, co.status, fields.founded_on, fields.funding_total_usd,
+       coalesce(rnd.rounds, 0) AS rounds, coalesce(rnd.raised_usd, 0.0) AS raised_usd, rnd.first_funded, rnd.last_funded,
+       coalesce(cnt.n, 0) AS times_acquired,
+       CASE WHEN latest.price_amount != 0 THEN latest.price_amount END AS last_acquired_price,
+       coalesce(made.n, 0) AS acquisitions_made
+FROM companies co JOIN cat ON cat.company_id = co.company_id JOIN fields ON fields.company_id = co.company_id
+LEFT JOIN rnd ON rnd.company_id = co.company_id LEFT JOIN latest ON latest.company_id = co.company_id
+LEFT JOIN cnt ON cnt.company_id = co.company_id LEFT JOIN made ON made.company_id = co.company_id
+"""
+
+FUNDING_REPORT_SQL = "WITH " + CURRENT_ROUNDS_CTE + r""",
+fr AS (SELECT DISTINCT company_id FROM cur),
+aq AS (SELECT DISTINCT acquired_company_id AS company_id FROM acquisitions),
+base AS (SELECT cat.category, count(*) AS companies, count(fr.company_id) AS funded,
+                count(aq.company_id) / count(*) AS acquired_share,
+                count(*) FILTER (WHERE cat.status = 'closed') / count(*) AS closed_share
+         FROM cat LEFT JOIN fr ON fr.company_id = cat.company_id LEFT JOIN aq ON aq.company_id = cat.company_id GROUP BY 1),
+m AS (SELECT cat.category, sum(cur.usd) AS raised_usd, quantile_cont(cur.usd, 0.5) AS median_round_usd
+      FROM cur JOIN cat ON cat.company_id = cur.company_id WHERE cur.usd IS NOT NULL GROUP BY 1)
+SELECT base.category, companies, funded, coalesce(m.raised_usd, 0.0) AS raised_usd, m.median_round_usd,
+       acquired_share, closed_share
+FROM base LEFT JOIN m ON m.category IS NOT DISTINCT FROM base.category
+"""

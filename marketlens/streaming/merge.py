@@ -34,7 +34,10 @@ def normalize_round_versions(df: DataFrame) -> DataFrame:
 
 def merge_versions(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Newest version per round id over the current table and a batch of versions."""
-    return deduplicate(current.unionByName(normalize_round_versions(batch)), ["funding_round_id"], [F.col("updated_at")])
+    from marketlens.plans.startups import ROUND_VERSION_ORDER
+
+    merged = current.unionByName(normalize_round_versions(batch))
+    return deduplicate(merged, ["funding_round_id"], [F.col(c) for c in ROUND_VERSION_ORDER])
 
 
 def _snapshot(out_dir: str, n: int) -> str:

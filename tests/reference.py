@@ -1,0 +1,71 @@
+"""Compare a Spark job with DuckDB reference SQL over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import glob
+import math
+import os
+
+import duckdb
+
+
+def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    for path in glob.glob(os.path.join(folder, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        return None if math.isnan(v) else v
+    if isinstance(v, decimal.Decimal):
+        return float(v)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    return v
+
+
+def _key(row):
+    out = []
+    for v in row:
+        if v is None:
+            out.append((0, ""))
+        elif isinstance(v, float):
+            out.append((1, f"{v:.6g}"))
+        else:
+            out.append((2, str(v)))
+    return tuple(out)
+
+
+def _close(a, b, rel=1e-6) -> bool:
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, float) or isinstance(b, float):
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=1e-9)
+    return a == b
+
+
+def assert_same(spark_df, sql: str, folder: str, float_cols_sort_last: bool = True) -> None:
+    cols = spark_df.columns
+    got = [tuple(_norm(r[c]) for c in cols) for r in spark_df.collect()]
+    ref_cols, ref = duckdb_rows(sql, folder)
+    assert [c.lower() for c in ref_cols] == [c.lower() for c in cols], (ref_cols, cols)
+    ref = [tuple(_norm(v) for v in r) for r in ref]
+    assert len(got) == len(ref), f"{len(got)} rows from Spark, {len(ref)} from the reference"
+    exact = [i for i, v in enumerate(got[0] if got else []) if not isinstance(v, float)]
+
+    def sort_key(row):
+        return tuple(_key([row[i] for i in exact])) + _key([row[i] for i in range(len(row)) if i not in exact])
+
+    got.sort(key=sort_key)
+    ref.sort(key=sort_key)
+    for g, r in zip(got, ref):
+        assert all(_close(a, b) for a, b in zip(g, r)), f"\nspark: {g}\nref:   {r}"

@@ -1,0 +1,32 @@
+"""Real-estate jobs against their reference SQL, on the regular and the odd tables."""
+
+import pytest
+
+from marketlens.plans import realty
+from tests.reference import assert_same
+
+CASES = [
+    (realty.realty_ads_ingest, realty.CLEAN_ADS_SQL),
+    (realty.realty_segment_report, realty.SEGMENT_REPORT_SQL),
+    (realty.realty_seasonal_peaks, realty.MONTHLY_SEASONALITY_SQL),
+    (realty.parameterised_sql_query, realty.SETTLEMENT_YEAR_REPORT_SQL),
+    (realty.flat_validity_filter, realty.FLAT_VALIDITY_SQL),
+    (realty.ceiling_height_fill, realty.CEILING_FILL_SQL),
+    (realty.ad_price_outliers, realty.PRICE_OUTLIERS_SQL),
+    (realty.price_bands, realty.PRICE_BANDS_SQL),
+    (realty.flat_areas_long, realty.FLAT_AREAS_LONG_SQL),
+    (realty.locality_summary, realty.LOCALITY_SUMMARY_SQL),
+    (realty.monthly_ads_growth, realty.MONTHLY_ADS_GROWTH_SQL),
+    (realty.time_on_market_bands, realty.TIME_ON_MARKET_SQL),
+    (realty.price_per_sqm_top_localities, realty.TOP_LOCALITIES_SQL),
+    (realty.flat_feature_correlations, realty.FEATURE_CORRELATIONS_SQL),
+    (realty.price_per_sqm_histogram, realty.PRICE_HISTOGRAM_SQL),
+    (realty.exposition_box_summary, realty.EXPOSITION_BOX_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference(spark, data_root, folder, job, sql):
+    base = f"{data_root}/{folder}"
+    assert_same(job(spark, base), sql, base)

@@ -29,9 +29,11 @@ def popular_categories(
     out = df.groupBy(*by, category).agg(*[m.alias(n) for n, m in measures.items()])
     ranked = list(rank_on or measures.keys())
     for name in ranked:
-        w = (Window.partitionBy(*by) if by else Window.partitionBy(F.lit(1))).orderBy(
-            F.col(name).desc_nulls_last(), F.col(category).asc_nulls_last()
-        )
+        # Ties share a rank under rank and dense_rank; row_number breaks them by category.
+        order = [F.col(name).desc_nulls_last()]
+        if ties == "row_number":
+            order.append(F.col(category).asc_nulls_last())
+        w = (Window.partitionBy(*by) if by else Window.partitionBy(F.lit(1))).orderBy(*order)
         out = out.withColumn(f"{name}_rank", rank_expr(ties).over(w))
     if k is not None:
         out = out.where(F.col(f"{ranked[0]}_rank") <= k)

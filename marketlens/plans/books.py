@@ -173,3 +173,92 @@ __all__ = [
     "hours_by_format",
     "user_group_samples",
 ]
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what
+# each job returns; the test suite compares the Spark jobs with it.
+_WS = r"[\s\x{00A0}\x{2007}\x{202F}\x{FEFF}]"
+
+CITY_METRICS_SQL = r"""
+WITH u AS (SELECT DISTINCT * FROM book_usage)
+SELECT city, count(DISTINCT user_id) AS users, count(DISTINCT (user_id, usage_date)) AS active_days, sum(hours) AS hours,
+       sum(hours) / count(DISTINCT user_id) AS hours_per_user,
+       CASE WHEN sum(hours) != 0 THEN coalesce(sum(hours) FILTER (WHERE format = 'audio'), 0) / sum(hours) END AS audio_hours_share,
+       count(DISTINCT (user_id, usage_date)) / count(DISTINCT user_id) AS avg_days_per_user,
+       count(DISTINCT content_id) AS titles
+FROM u GROUP BY 1
+"""
+
+TOPIC_WEIGHTS_SQL = r"""
+WITH p AS (
+  SELECT content_id,
+         list_distinct(list_filter(list_transform(string_split(topics, ';'),
+                       lambda x: regexp_replace(x, '^""" + _WS + "+|" + _WS + r"""+$', '', 'g')), lambda x: x != '')) AS ts
+  FROM books)
+SELECT content_id, unnest(CASE WHEN len(ts) > 0 THEN ts ELSE [NULL] END) AS topic,
+       CASE WHEN len(ts) > 0 THEN 1.0 / len(ts) ELSE 1.0 END AS weight
+FROM p
+"""
+
+FORMAT_HOURS_SQL = r"""
+WITH u AS (SELECT DISTINCT * FROM book_usage)
+SELECT format, count(*) AS rows, count(DISTINCT user_id) AS users, sum(hours) AS hours,
+       sum(hours) / count(DISTINCT user_id) AS hours_per_user, sum(hours) / sum(sum(hours)) OVER () AS hours_share
+FROM u GROUP BY 1
+"""
+
+FORMAT_OVERLAP_SQL = r"""
+WITH u AS (SELECT user_id, format, strftime(usage_date, '%Y-%m') AS m FROM book_usage WHERE hours > 0),
+s AS (SELECT 'all' AS scope, user_id, format FROM u UNION ALL SELECT m, user_id, format FROM u),
+f AS (SELECT scope, user_id, bool_or(format = 'text') AS t, bool_or(format = 'audio') AS a FROM s GROUP BY 1, 2),
+g AS (SELECT scope, CASE WHEN t AND a THEN 'both' WHEN t THEN 'text_only' ELSE 'audio_only' END AS segment, count(*) AS users
+      FROM f WHERE t OR a GROUP BY 1, 2)
+SELECT scope, segment, users, users / sum(users) OVER (PARTITION BY scope) AS share FROM g
+"""
+
+ACTIVE_USERS_SQL = r"""
+WITH d AS (SELECT DISTINCT user_id, usage_date FROM book_usage WHERE hours > 0),
+dau AS (SELECT usage_date AS day, count(*) AS dau FROM d GROUP BY 1),
+wau AS (SELECT date_trunc('week', usage_date) AS w, count(DISTINCT user_id) AS wau FROM d GROUP BY 1),
+mau AS (SELECT date_trunc('month', usage_date) AS m, count(DISTINCT user_id) AS mau FROM d GROUP BY 1)
+SELECT dau.day, dau.dau, wau.wau, mau.mau, dau.dau / mau.mau AS stickiness
+FROM dau JOIN wau ON wau.w = date_trunc('week', dau.day) JOIN mau ON mau.m = date_trunc('month', dau.day)
+"""
+
+TITLE_POPULARITY_SQL = r"""
+WITH u AS (SELECT DISTINCT * FROM book_usage),
+p AS (SELECT format, content_id, count(DISTINCT user_id) AS users, sum(hours) AS hours FROM u WHERE hours > 0 GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY format ORDER BY users DESC, hours DESC, content_id) AS rk FROM p QUALIFY rk <= 10)
+SELECT r.format, CAST(r.rk AS INTEGER) AS rank, r.content_id, b.title, b.author_name, r.users, r.hours
+FROM r LEFT JOIN books b ON b.content_id = r.content_id
+"""
+
+AUTHOR_SHARE_SQL = r"""
+WITH u AS (SELECT DISTINCT * FROM book_usage),
+j AS (SELECT u.*, regexp_replace(b.author_name, '^""" + _WS + "+|" + _WS + r"""+$', '', 'g') AS author
+      FROM u LEFT JOIN books b ON b.content_id = u.content_id)
+SELECT author AS author_name, count(DISTINCT user_id) AS users, sum(hours) AS hours,
+       sum(hours) / sum(sum(hours)) OVER () AS hours_share,
+       CASE WHEN sum(hours) != 0 THEN sum(CASE WHEN format = 'audio' THEN hours ELSE 0 END) / sum(hours) END AS audio_share
+FROM j GROUP BY 1
+"""
+
+USER_CITY_SAMPLES_SQL = r"""
+WITH u AS (SELECT DISTINCT * FROM book_usage),
+o AS (SELECT user_id, city, count(*) AS rows, sum(hours) AS hours, sum(sessions) AS sessions,
+             count(DISTINCT usage_date) AS days FROM u WHERE city IS NOT NULL GROUP BY 1, 2)
+SELECT user_id, city, rows, hours, CAST(sessions AS BIGINT) AS sessions, days,
+       count(*) OVER (PARTITION BY user_id) AS cities, count(*) OVER (PARTITION BY user_id) > 1 AS overlap
+FROM o
+"""
+
+PLATFORM_ACTIVITY_SQL = r"""
+WITH u AS (SELECT * EXCLUDE (platform), lower(regexp_replace(platform, '^""" + _WS + "+|" + _WS + r"""+$', '', 'g')) AS platform
+           FROM (SELECT DISTINCT * FROM book_usage)),
+g AS (SELECT platform, CASE WHEN grouping(format) = 1 THEN 'all' ELSE format END AS format,
+             count(*) AS rows, count(DISTINCT user_id) AS users, sum(hours) AS hours, sum(sessions) AS sessions
+      FROM u GROUP BY GROUPING SETS ((platform, format), (platform)))
+SELECT platform, format, rows, users, hours, CAST(sessions AS BIGINT) AS sessions, hours / users AS hours_per_user,
+       hours / nullif(sum(hours) OVER (PARTITION BY format), 0) AS hours_share
+FROM g
+"""

@@ -486,3 +486,241 @@ __all__ = [
     "ticket_revenue_moving_average",
     "user_favourite_type",
 ]
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what
+# each job returns; the test suite compares the Spark jobs with it.
+_WS = r"[\s\x{00A0}\x{2007}\x{202F}\x{FEFF}]"
+_DEVICE = r"lower(regexp_replace(device_type, '^" + _WS + "+|" + _WS + r"+$', '', 'g'))"
+# Distinct orders with the rouble rate valid on the order date (as-of join on fx_rates).
+RUB_ORDERS_CTE = r"""
+fx AS (SELECT DISTINCT lower(currency_code) AS cur, rate_date, rate_rub / nominal AS r FROM fx_rates),
+od AS (SELECT *, lower(currency_code) AS cur, CAST(created_ts AS DATE) AS d FROM (SELECT DISTINCT * FROM ticket_orders)),
+orub AS (SELECT od.* EXCLUDE (cur, d), """ + _DEVICE + r""" AS device, CAST(od.created_ts AS DATE) AS order_date,
+                CASE WHEN od.cur = 'rub' THEN 1.0 ELSE fx.r END AS rate,
+                od.revenue * CASE WHEN od.cur = 'rub' THEN 1.0 ELSE fx.r END AS revenue_rub,
+                od.total * CASE WHEN od.cur = 'rub' THEN 1.0 ELSE fx.r END AS total_rub
+         FROM od ASOF LEFT JOIN fx ON od.cur = fx.cur AND od.d >= fx.rate_date)"""
+TYPED_ORDERS_CTE = r"""
+typed AS (SELECT o.*, """ + _DEVICE + r""" AS device, e.event_type_main, e.region_name
+          FROM (SELECT DISTINCT * FROM ticket_orders) o JOIN show_events e ON e.event_id = o.event_id
+          WHERE e.event_type_main IS NOT NULL)"""
+
+RUB_RATES_SQL = r"""
+WITH fx AS (SELECT DISTINCT lower(currency_code) AS cur, rate_date, rate_rub / nominal AS r FROM fx_rates),
+o AS (SELECT *, lower(currency_code) AS cur, CAST(created_ts AS DATE) AS d FROM ticket_orders)
+SELECT o.order_id, o.currency_code,
+       CASE WHEN o.cur = 'rub' THEN NULL ELSE fx.rate_date END AS rate_date,
+       CASE WHEN o.cur = 'rub' THEN 1.0 ELSE fx.r END AS rate,
+       o.revenue * CASE WHEN o.cur = 'rub' THEN 1.0 ELSE fx.r END AS revenue_rub,
+       o.total * CASE WHEN o.cur = 'rub' THEN 1.0 ELSE fx.r END AS total_rub
+FROM o ASOF LEFT JOIN fx ON o.cur = fx.cur AND o.d >= fx.rate_date
+"""
+
+ORDER_EVENTS_SQL = r"""
+SELECT o.order_id, o.event_id, e.event_type_main, e.region_name, e.city_name, e.venue_id, e.age_limit,
+       e.event_id IS NOT NULL AS matched
+FROM ticket_orders o LEFT JOIN show_events e ON e.event_id = o.event_id
+"""
+
+DISTINCT_ORDERS_SQL = "SELECT DISTINCT * FROM ticket_orders"
+
+INGESTED_ORDERS_SQL = "WITH " + RUB_ORDERS_CTE + r"""
+SELECT orub.order_id, user_id, created_ts, order_date, device, currency_code, revenue_rub, total_rub, tickets_count,
+       service_name, orub.event_id, e.event_type_main, e.region_name, e.city_name
+FROM orub LEFT JOIN show_events e ON e.event_id = orub.event_id
+"""
+
+DASHBOARD_SQL = "WITH " + RUB_ORDERS_CTE + r""",
+i AS (SELECT orub.*, e.event_type_main, e.region_name FROM orub LEFT JOIN show_events e ON e.event_id = orub.event_id),
+g AS (SELECT order_date, event_type_main, device, region_name, count(*) AS orders, count(DISTINCT user_id) AS buyers,
+             sum(tickets_count) AS tickets, sum(revenue_rub) AS revenue_rub,
+             grouping(order_date, event_type_main, device, region_name) AS gid
+      FROM i GROUP BY GROUPING SETS ((order_date), (order_date, event_type_main), (order_date, device),
+                                     (order_date, region_name), (order_date, event_type_main, device)))
+SELECT CASE gid WHEN 7 THEN 'day' WHEN 3 THEN 'day_type' WHEN 5 THEN 'day_device' WHEN 6 THEN 'day_region'
+                WHEN 1 THEN 'day_type_device' END AS level,
+       order_date, event_type_main, device, region_name, orders, buyers, CAST(tickets AS BIGINT) AS tickets,
+       revenue_rub, revenue_rub / orders AS avg_revenue
+FROM g
+"""
+
+PREFERENCE_SHIFT_SQL = r"""
+WITH j AS (SELECT o.created_ts, e.event_type_main, """ + _DEVICE.replace("device_type", "o.device_type") + r""" AS device
+           FROM (SELECT DISTINCT * FROM ticket_orders) o JOIN show_events e ON e.event_id = o.event_id),
+s AS (SELECT 'all' AS scope, event_type_main, created_ts FROM j UNION ALL SELECT device, event_type_main, created_ts FROM j),
+c AS (SELECT scope, event_type_main,
+             count(*) FILTER (WHERE created_ts >= TIMESTAMP '2024-06-01' AND created_ts < TIMESTAMP '2024-09-01') AS n_s,
+             count(*) FILTER (WHERE created_ts >= TIMESTAMP '2024-09-01' AND created_ts < TIMESTAMP '2024-11-01') AS n_a
+      FROM s GROUP BY 1, 2),
+k AS (SELECT *, coalesce(n_s / nullif(sum(n_s) OVER (PARTITION BY scope), 0), 0) AS share_summer,
+              coalesce(n_a / nullif(sum(n_a) OVER (PARTITION BY scope), 0), 0) AS share_autumn,
+              CASE WHEN n_s > 0 THEN rank() OVER (PARTITION BY scope ORDER BY n_s DESC, event_type_main ASC NULLS LAST) END AS rank_summer,
+              CASE WHEN n_a > 0 THEN rank() OVER (PARTITION BY scope ORDER BY n_a DESC, event_type_main ASC NULLS LAST) END AS rank_autumn
+      FROM c WHERE n_s > 0 OR n_a > 0)
+SELECT scope, event_type_main, n_s AS orders_summer, n_a AS orders_autumn, share_summer, share_autumn,
+       CAST(rank_summer AS INTEGER) AS rank_summer, CAST(rank_autumn AS INTEGER) AS rank_autumn,
+       share_autumn - share_summer AS share_change, CAST(rank_summer - rank_autumn AS INTEGER) AS rank_change
+FROM k
+"""
+
+DAILY_MART_SQL = r"""
+SELECT CAST(created_ts AS DATE) AS order_date, """ + _DEVICE + r""" AS device, count(*) AS orders,
+       count(DISTINCT user_id) AS buyers, sum(revenue) AS revenue
+FROM (SELECT DISTINCT * FROM ticket_orders) GROUP BY 1, 2
+"""
+
+DAY_COVERAGE_SQL = r"""
+WITH d AS (SELECT CAST(created_ts AS DATE) AS day, count(*) AS orders, min(created_ts) AS first_ts, max(created_ts) AS last_ts
+           FROM ticket_orders WHERE created_ts IS NOT NULL GROUP BY 1),
+r AS (SELECT min(day) AS lo, max(day) AS hi FROM d),
+days AS (SELECT CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day FROM r)
+SELECT days.day, coalesce(d.orders, 0) AS orders, d.first_ts, d.last_ts, coalesce(d.orders, 0) = 0 AS is_empty,
+       days.day = r.lo OR days.day = r.hi AS is_edge
+FROM days CROSS JOIN r LEFT JOIN d ON d.day = days.day
+"""
+
+SELLER_CONCENTRATION_SQL = r"""
+WITH j AS (SELECT e.region_name, o.service_name, o.revenue FROM (SELECT DISTINCT * FROM ticket_orders) o
+           JOIN show_events e ON e.event_id = o.event_id WHERE o.revenue > 0),
+p AS (SELECT region_name, service_name, sum(revenue) AS v FROM j GROUP BY 1, 2),
+s AS (SELECT *, v / sum(v) OVER (PARTITION BY region_name) AS sh,
+             row_number() OVER (PARTITION BY region_name ORDER BY v DESC, service_name ASC NULLS LAST) AS r FROM p)
+SELECT region_name, count(service_name) AS sellers, sum(v) AS revenue, sum(sh * sh) AS hhi,
+       sum(sh) FILTER (WHERE r <= 3) AS top3_share, max(service_name) FILTER (WHERE r = 1) AS top_seller
+FROM s GROUP BY 1
+"""
+
+REVENUE_MOVING_AVERAGE_SQL = "WITH " + RUB_ORDERS_CTE + r""",
+d AS (SELECT order_date AS day, sum(coalesce(revenue_rub, 0)) AS rev FROM orub GROUP BY 1),
+r AS (SELECT min(day) AS lo, max(day) AS hi FROM d),
+days AS (SELECT CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day FROM r),
+s AS (SELECT days.day, coalesce(d.rev, 0.0) AS revenue_rub FROM days LEFT JOIN d ON d.day = days.day),
+m AS (SELECT day, revenue_rub, CASE WHEN count(*) OVER w = 7 THEN avg(revenue_rub) OVER w END AS ma7
+      FROM s WINDOW w AS (ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW))
+SELECT day, revenue_rub, ma7, revenue_rub / nullif(ma7, 0) AS ratio FROM m
+"""
+
+_COHORTS = r"""
+up AS (SELECT DISTINCT user_id AS u, CAST(date_trunc('week', created_ts) AS DATE) AS p FROM (SELECT DISTINCT * FROM ticket_orders)),
+c AS (SELECT u, min(p) AS cohort FROM up GROUP BY 1),
+sizes AS (SELECT cohort, count(*) AS n FROM c GROUP BY 1),
+grid AS (SELECT cohort, n, unnest(range(0, (SELECT max(p) FROM up) - cohort + 1, 7)) // 7 AS age FROM sizes)"""
+
+COHORT_RETENTION_SQL = "WITH " + _COHORTS + r""",
+act AS (SELECT c.cohort, (up.p - c.cohort) // 7 AS age, count(*) AS active FROM up JOIN c ON c.u = up.u GROUP BY 1, 2)
+SELECT grid.cohort AS cohort_week, CAST(grid.age AS INTEGER) AS age, grid.n AS cohort_size,
+       coalesce(act.active, 0) AS active, coalesce(act.active, 0) / grid.n AS retention
+FROM grid LEFT JOIN act ON act.cohort = grid.cohort AND act.age = grid.age
+"""
+
+LIFETIME_VALUE_SQL = "WITH " + RUB_ORDERS_CTE + "," + _COHORTS + r""",
+money AS (SELECT user_id AS u, CAST(date_trunc('week', created_ts) AS DATE) AS p, sum(revenue_rub) AS v
+          FROM orub WHERE revenue_rub IS NOT NULL GROUP BY 1, 2),
+rev AS (SELECT c.cohort, (money.p - c.cohort) // 7 AS age, sum(v) AS revenue FROM money JOIN c ON c.u = money.u GROUP BY 1, 2),
+g AS (SELECT grid.cohort, grid.age, grid.n, coalesce(rev.revenue, 0.0) AS revenue
+      FROM grid LEFT JOIN rev ON rev.cohort = grid.cohort AND rev.age = grid.age)
+SELECT cohort AS cohort_week, CAST(age AS INTEGER) AS age, n AS cohort_size, revenue,
+       sum(revenue) OVER (PARTITION BY cohort ORDER BY age ROWS UNBOUNDED PRECEDING) AS cum_revenue,
+       sum(revenue) OVER (PARTITION BY cohort ORDER BY age ROWS UNBOUNDED PRECEDING) / n AS ltv
+FROM g
+"""
+
+MONTHLY_REVENUE_SQL = "WITH " + RUB_ORDERS_CTE + r"""
+SELECT CAST(date_trunc('month', created_ts) AS DATE) AS month,
+       CASE WHEN grouping(device) = 1 THEN 'all' ELSE device END AS device,
+       sum(revenue_rub) AS revenue, count(*) AS orders, count(DISTINCT user_id) AS buyers,
+       sum(revenue_rub) / count(*) AS aov, sum(revenue_rub) / count(DISTINCT user_id) AS revenue_per_buyer,
+       count(*) / count(DISTINCT user_id) AS orders_per_buyer, avg(tickets_count) AS tickets_per_order
+FROM orub GROUP BY GROUPING SETS ((CAST(date_trunc('month', created_ts) AS DATE), device), (CAST(date_trunc('month', created_ts) AS DATE)))
+"""
+
+PURCHASE_SESSIONS_SQL = r"""
+WITH o AS (SELECT DISTINCT user_id, order_id, created_ts FROM ticket_orders),
+g AS (SELECT *, CASE WHEN lag(created_ts) OVER w IS NULL OR created_ts - lag(created_ts) OVER w > INTERVAL 30 MINUTE
+                     THEN 1 ELSE 0 END AS st
+      FROM o WINDOW w AS (PARTITION BY user_id ORDER BY created_ts, order_id)),
+n AS (SELECT *, sum(st) OVER (PARTITION BY user_id ORDER BY created_ts, order_id ROWS UNBOUNDED PRECEDING) AS sn FROM g)
+SELECT user_id, CAST(sn AS INTEGER) AS session_no, min(created_ts) AS session_start, max(created_ts) AS session_end,
+       count(*) AS orders
+FROM n GROUP BY 1, 2
+"""
+
+POPULAR_TYPES_SQL = "WITH " + RUB_ORDERS_CTE + r""",
+j AS (SELECT e.region_name, e.event_type_main, orub.user_id, orub.revenue_rub FROM orub JOIN show_events e ON e.event_id = orub.event_id),
+g AS (SELECT region_name, event_type_main, count(*) AS orders, count(DISTINCT user_id) AS buyers, sum(revenue_rub) AS revenue
+      FROM j GROUP BY 1, 2)
+SELECT region_name, event_type_main, orders, buyers, revenue,
+       CAST(dense_rank() OVER (PARTITION BY region_name ORDER BY orders DESC NULLS LAST) AS INTEGER) AS order_rank,
+       CAST(dense_rank() OVER (PARTITION BY region_name ORDER BY buyers DESC NULLS LAST) AS INTEGER) AS buyer_rank,
+       CAST(dense_rank() OVER (PARTITION BY region_name ORDER BY revenue DESC NULLS LAST) AS INTEGER) AS revenue_rank
+FROM g
+"""
+
+_FAVOURITES = r"""
+fav_{name} AS (
+  SELECT user_id, event_type_main AS fav FROM (
+    SELECT user_id, event_type_main, row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, event_type_main) AS rk
+    FROM typed WHERE {cond} GROUP BY 1, 2) WHERE rk = 1)"""
+
+FAVOURITE_TYPE_SQL = "WITH " + TYPED_ORDERS_CTE + r""",
+c AS (SELECT user_id, event_type_main, count(*) AS n FROM typed GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, event_type_main) AS rk,
+             sum(n) OVER (PARTITION BY user_id) AS tot, count(*) OVER (PARTITION BY user_id) AS types FROM c)
+SELECT user_id, event_type_main AS favourite, n / tot AS favourite_share, types, CAST(tot AS BIGINT) AS orders FROM r WHERE rk = 1
+"""
+
+FAVOURITE_SWITCHING_SQL = "WITH " + TYPED_ORDERS_CTE + "," + _FAVOURITES.format(
+    name="s", cond="created_ts >= TIMESTAMP '2024-06-01' AND created_ts < TIMESTAMP '2024-09-01'"
+) + "," + _FAVOURITES.format(
+    name="a", cond="created_ts >= TIMESTAMP '2024-09-01' AND created_ts < TIMESTAMP '2024-11-01'"
+) + r"""
+SELECT fav_s.fav AS summer_favourite, fav_a.fav AS autumn_favourite, count(*) AS users,
+       count(*) / sum(count(*)) OVER () AS share
+FROM fav_s FULL OUTER JOIN fav_a ON fav_s.user_id = fav_a.user_id GROUP BY 1, 2
+"""
+
+DEVICE_ACTIVITY_SQL = "WITH " + RUB_ORDERS_CTE + r"""
+SELECT device, count(DISTINCT order_id) AS orders, count(DISTINCT user_id) AS buyers,
+       count(DISTINCT order_id) / count(DISTINCT user_id) AS orders_per_buyer, sum(revenue_rub) AS revenue,
+       count(DISTINCT order_id) / sum(count(DISTINCT order_id)) OVER () AS order_share,
+       sum(revenue_rub) / sum(sum(revenue_rub)) OVER () AS revenue_share
+FROM orub GROUP BY 1
+"""
+
+ACTIVITY_CALENDAR_SQL = r"""
+WITH o AS (SELECT DISTINCT * FROM ticket_orders),
+c AS (SELECT isodow(created_ts) AS weekday, hour(created_ts) AS hour, count(*) AS orders, count(DISTINCT user_id) AS buyers
+      FROM o GROUP BY 1, 2),
+grid AS (SELECT w.range AS weekday, h.range AS hour FROM range(1, 8) w CROSS JOIN range(0, 24) h)
+SELECT CAST(grid.weekday AS INTEGER) AS weekday, CAST(grid.hour AS INTEGER) AS hour, grid.weekday >= 6 AS is_weekend,
+       coalesce(c.orders, 0) AS orders, coalesce(c.buyers, 0) AS buyers,
+       coalesce(c.orders, 0) / sum(coalesce(c.orders, 0)) OVER () AS order_share
+FROM grid LEFT JOIN c ON c.weekday = grid.weekday AND c.hour = grid.hour
+"""
+
+PROMOTION_LIFT_SQL = "WITH " + TYPED_ORDERS_CTE + r""",
+cells AS (SELECT region_name, event_type_main, count(*) AS n FROM typed GROUP BY 1, 2),
+s AS (SELECT *, n / sum(n) OVER (PARTITION BY region_name) AS region_share,
+             sum(n) OVER (PARTITION BY event_type_main) / sum(n) OVER () AS overall_share FROM cells),
+q AS (SELECT *, region_share / overall_share AS lift FROM s WHERE n >= 50)
+SELECT region_name, CAST(row_number() OVER (PARTITION BY region_name ORDER BY lift DESC, n DESC, event_type_main) AS INTEGER) AS rank,
+       event_type_main, n AS cell_orders, region_share, overall_share, lift
+FROM q QUALIFY rank <= 3
+"""
+
+MONTH_DEVICE_PIVOT_SQL = "WITH " + RUB_ORDERS_CTE + r"""
+SELECT CAST(date_trunc('month', created_ts) AS DATE) AS month,
+       count(*) FILTER (WHERE device = 'mobile') AS mobile_orders, count(*) FILTER (WHERE device = 'desktop') AS desktop_orders,
+       coalesce(sum(revenue_rub) FILTER (WHERE device = 'mobile'), 0.0) AS mobile_revenue,
+       coalesce(sum(revenue_rub) FILTER (WHERE device = 'desktop'), 0.0) AS desktop_revenue
+FROM orub WHERE device IN ('mobile', 'desktop') GROUP BY 1
+"""
+
+LATE_ORDERS_SQL = r"""
+WITH d AS (SELECT *, (epoch_us(loaded_at) - epoch_us(created_ts)) / 3.6e9 AS delay FROM (SELECT DISTINCT * FROM ticket_orders))
+SELECT CAST(created_ts AS DATE) AS order_date, count(*) AS orders, count(*) FILTER (WHERE delay > 24) AS late_orders,
+       count(*) FILTER (WHERE delay > 24) / count(*) AS late_share, max(delay) AS max_delay_hours,
+       coalesce(sum(revenue) FILTER (WHERE delay > 24 AND lower(currency_code) = 'rub'), 0.0) AS late_revenue
+FROM d GROUP BY 1
+"""

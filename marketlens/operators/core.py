@@ -23,9 +23,13 @@ def ratio(num, den) -> Column:
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
 
-    Meant for dimension tables and aggregated summaries. Above the limit the
-    frame is returned unchanged, and the join planner falls back to a
-    shuffled (sort-merge) join, so growth never overloads executors.
+    Meant for stored dimension tables, where the check is one small scan.
+    Above the limit the frame is returned unchanged, and the join planner
+    falls back to a shuffled (sort-merge) join, so growth never overloads
+    executors. Frames derived from fact tables (per-group statistics,
+    sketches) are joined plainly instead: adaptive execution measures their
+    real size after the shuffle that produces them and broadcasts only when
+    small, without computing them twice.
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.operators.core import broadcast_if_small, join_null_safe, ratio
+from marketlens.operators.core import join_null_safe, ratio
 from marketlens.operators.ordered import quantiles
 from marketlens.sources.sinks import overwrite_partitions
 
@@ -103,7 +103,7 @@ def histogram(
     vals = df.where(F.col(column).isNotNull())
     rng = vals.groupBy(*by).agg(F.min(column).alias("_min"), F.max(column).alias("_max"), F.count("*").alias("_n"))
     rng = rng.withColumn("_w", (F.col("_max") - F.col("_min")) / bins)
-    keyed = join_null_safe(vals, broadcast_if_small(rng), by)
+    keyed = join_null_safe(vals, rng, by)
     raw_bin = F.floor((F.col(column) - F.col("_min")) / F.col("_w")) + 1
     keyed = keyed.withColumn("bin", F.when(F.col("_w") == 0, F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins))).cast("int"))
     counts = keyed.groupBy(*by, "bin").agg(F.count("*").alias(count_name))
@@ -126,7 +126,7 @@ def box_summary(df: DataFrame, column: str, by: Sequence[str] = (), count_name:
     q = quantiles(vals, by, column, {"q1": 0.25, "median": 0.5, "q3": 0.75})
     iqr = F.col("q3") - F.col("q1")
     q = q.withColumn("_lf", F.col("q1") - k * iqr).withColumn("_uf", F.col("q3") + k * iqr)
-    keyed = join_null_safe(vals, broadcast_if_small(q.select(*by, "_lf", "_uf")), by)
+    keyed = join_null_safe(vals, q.select(*by, "_lf", "_uf"), by)
     v = F.col(column)
     stats = keyed.groupBy(*by).agg(
         F.count("*").alias(count_name),

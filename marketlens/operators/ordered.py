@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.operators.core import broadcast_if_small, join_null_safe
+from marketlens.operators.core import join_null_safe
 
 _UNBOUNDED = Window.unboundedPreceding
 
@@ -59,7 +59,7 @@ def quantiles(
     counts = base.groupBy(*by, "_qv").agg(F.count("*").alias("_qc"))
     edges = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
     sketch = counts.groupBy(*by).agg(F.percentile_approx("_qv", edges, 20 * buckets).alias("_qe"))
-    keyed = join_null_safe(counts, broadcast_if_small(sketch), by)
+    keyed = join_null_safe(counts, sketch, by)
     keyed = keyed.withColumn("_qb", F.size(F.filter("_qe", lambda e: e < F.col("_qv")))).drop("_qe")
 
     within = Window.partitionBy(*by, "_qb").orderBy("_qv").rowsBetween(_UNBOUNDED, -1)
@@ -176,7 +176,7 @@ def ordered_prefix(
     by = list(by)
     edges = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
     sketch = df.groupBy(*by).agg(F.percentile_approx(F.col(order).cast("double"), edges, 20 * buckets).alias("_pe"))
-    keyed = join_null_safe(df, broadcast_if_small(sketch), by)
+    keyed = join_null_safe(df, sketch, by)
     keyed = keyed.withColumn("_pb", F.size(F.filter("_pe", lambda e: e < F.col(order).cast("double")))).drop("_pe")
     within = Window.partitionBy(*by, "_pb").orderBy(order).rowsBetween(_UNBOUNDED, -1)
     for s in sums:

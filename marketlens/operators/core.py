@@ -60,18 +60,18 @@ def join_null_safe(
 def with_total(df: DataFrame, value: str, by: Sequence[str], name: str) -> DataFrame:
     """Attach the total of ``value`` over each ``by`` group (all rows when empty).
 
-    The totals are aggregated first and joined back, so no window collects a
-    whole group into one task.
+    Meant for aggregated frames (one row per category, device, band...). The
+    total is a window sum over those rows, so the upstream plan runs once;
+    a separate aggregate joined back would scan and shuffle the facts again.
     """
-    by = list(by)
-    totals = df.groupBy(*by).agg(F.sum(value).alias(name))
-    if not by:
-        return df.crossJoin(F.broadcast(totals))
-    return join_null_safe(df, totals, by, "left")
+    from pyspark.sql import Window
+
+    w = Window.partitionBy(*by) if by else Window.partitionBy()
+    return df.withColumn(name, F.sum(value).over(w))
 
 
 def with_share(df: DataFrame, value: str, by: Sequence[str] = (), name: str = "share") -> DataFrame:
-    """Add ``name`` = value / total of value within ``by`` (null when the total is 0)."""
+    """Add ``name`` = value / total of value within ``by`` (null when the total is 0); for aggregated frames."""
     tmp = f"__total_{name}"
     return with_total(df, value, by, tmp).withColumn(name, ratio(value, tmp)).drop(tmp)
 

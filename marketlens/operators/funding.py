@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.core import join_null_safe, ratio
-from marketlens.operators.ordered import quantiles, sequence_within
+from marketlens.operators.ordered import quantiles, quantiles_of, sequence_within
 
 
 def funding_summary(df: DataFrame, company: str, amount: str, by: Sequence[str], disclosed: Column | None = None) -> DataFrame:
@@ -56,9 +56,11 @@ def funding_patterns(df: DataFrame, company: str, time: str, tie: str, amount: s
     agg = seq.groupBy(F.col("seq").alias("round_number")).agg(
         F.count("*").alias("companies"), F.avg((~F.col("is_last")).cast("double")).alias("raised_again_share")
     )
-    med = quantiles(seq.withColumnRenamed("seq", "round_number"), ["round_number"], "_gap", {"median_gap_days": 0.5})
-    step = quantiles(seq.withColumnRenamed("seq", "round_number"), ["round_number"], "_step", {"median_step_up": 0.5})
-    return agg.join(med, "round_number", "left").join(step, "round_number", "left")
+    meds = quantiles_of(
+        seq.withColumnRenamed("seq", "round_number"), ["round_number"],
+        {"gap": F.col("_gap"), "step": F.col("_step")}, {"median": 0.5},
+    ).select("round_number", F.col("gap_median").alias("median_gap_days"), F.col("step_median").alias("median_step_up"))
+    return agg.join(meds, "round_number", "left")
 
 
 def stage_transitions(df: DataFrame, company: str, time: str, stage: str, tie: str) -> DataFrame:

@@ -89,6 +89,31 @@ def quantiles(
     return out.select(*cols)
 
 
+def quantiles_of(
+    df: DataFrame,
+    by: Sequence[str],
+    measures: Mapping[str, Column],
+    probs: Mapping[str, float],
+    count_name: str | None = None,
+) -> DataFrame:
+    """Exact interpolated percentiles of several measures in one pass.
+
+    Each row is stacked into one (measure, value) entry per measure, so the
+    input is read and shuffled once however many measures are asked for.
+    Output columns are ``<measure>_<prob name>`` (and ``<measure>_<count_name>``).
+    """
+    by = list(by)
+    names = list(measures)
+    stacked = df.select(
+        *by,
+        F.inline(F.array(*[F.struct(F.lit(n).alias("_m"), measures[n].cast("double").alias("_mv")) for n in names])),
+    )
+    q = quantiles(stacked, by + ["_m"], "_mv", probs, count_name=count_name)
+    cols = list(probs) + ([count_name] if count_name else [])
+    wide = [F.max(F.when(F.col("_m") == n, F.col(c))).alias(f"{n}_{c}") for n in names for c in cols]
+    return q.groupBy(*by).agg(*wide)
+
+
 def median(df: DataFrame, by: Sequence[str], value: str | Column, name: str = "median", approx: bool = False) -> DataFrame:
     """Interpolated median per group; see ``quantiles``."""
     return quantiles(df, by, value, {name: 0.5}, approx=approx)

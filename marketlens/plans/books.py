@@ -175,7 +175,7 @@ __all__ = [
 ]
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating what
+# Equivalent SQL (DuckDB dialect, tables as views under their names) stating what
 # each job returns; the test suite compares the Spark jobs with it.
 _WS = r"[\s\x{00A0}\x{2007}\x{202F}\x{FEFF}]"
 

@@ -15,9 +15,9 @@ from marketlens.functions.text import locality_key
 from marketlens.operators.clean import bucketize, fill_missing, filter_rows, handle_outliers, to_long
 from marketlens.operators.core import broadcast_if_small, join_null_safe, ratio, top_k, with_share
 from marketlens.operators.explore import profile_columns
-from marketlens.operators.market import dense_series, duration_band, seasonal_peaks
+from marketlens.operators.market import dense_series, duration_band, seasonal_indices
 from marketlens.operators.marts import box_summary, histogram
-from marketlens.operators.ordered import quantiles
+from marketlens.operators.ordered import quantiles, quantiles_of
 from marketlens.session import new_work_dir
 from marketlens.sources.sql import run_sql
 from marketlens.sources.tables import SCHEMAS, load, table_path, validate_schema
@@ -147,24 +147,26 @@ def realty_segment_report(spark: SparkSession, base: str, out_dir: str | None =
 
 
 def realty_seasonal_peaks(spark: SparkSession, base: str, first_year: int = 2015, last_year: int = 2018) -> DataFrame:
-    """Publications and removals per calendar month over complete years, with seasonal indices and ranks."""
+    """Publications and removals per calendar month over complete years, with seasonal indices and ranks.
+
+    Both series come from one pass over the ads: each ad contributes its
+    publication month and, when closed, its removal month.
+    """
     ads = _ads_flats(spark, base, ["total_area"]).where(F.col("last_price") > 0)
     start, end = f"{first_year}-01-01", f"{last_year + 1}-01-01"
-    ads = ads.withColumn("_ppsqm", ratio("last_price", "total_area"))
-    published = seasonal_peaks(ads, "first_day_exposition", None, [], start, end, name="published")
-    price = (
-        ads.where((F.col("first_day_exposition") >= F.lit(start).cast("date")) & (F.col("first_day_exposition") < F.lit(end).cast("date")))
-        .groupBy(F.month("first_day_exposition").alias("month"))
-        .agg(F.avg("_ppsqm").alias("avg_price_per_sqm"))
-    )
     removal = F.date_add("first_day_exposition", F.col("days_exposition").cast("int"))
-    removed = seasonal_peaks(ads.withColumn("_removed_on", removal), "_removed_on", None, [], start, end, name="removed")
-    out = published.join(removed, "month").join(price, "month", "left")
+    out = seasonal_indices(
+        ads,
+        {"published": F.col("first_day_exposition"), "removed": removal},
+        start,
+        end,
+        values={"published": ratio("last_price", "total_area")},
+    )
     return out.select(
         F.col("month").cast("int").alias("month"),
         F.col("published").cast("bigint").alias("published"),
         F.col("removed").cast("bigint").alias("removed"),
-        "avg_price_per_sqm",
+        F.col("avg_published").alias("avg_price_per_sqm"),
         "published_index",
         "removed_index",
         F.col("published_rank").cast("int").alias("published_rank"),
@@ -297,22 +299,27 @@ def time_on_market_bands(spark: SparkSession, base: str) -> DataFrame:
     )
     keys = ["area_group", "band"]
     counts = with_share(ads.groupBy(*keys).agg(F.count("*").alias("ads")), "ads", ["area_group"])
-    med = quantiles(ads, keys, "days_exposition", {"median_days": 0.5})
-    med_p = quantiles(ads, keys, "_ppsqm", {"median_price_per_sqm": 0.5})
-    out = counts.join(med, keys, "left").join(med_p, keys, "left")
-    return out.select("area_group", "band", "ads", "share", "median_days", "median_price_per_sqm")
+    meds = quantiles_of(ads, keys, {"days": F.col("days_exposition"), "price_per_sqm": F.col("_ppsqm")}, {"median": 0.5})
+    out = counts.join(meds, keys, "left")
+    return out.select(
+        "area_group", "band", "ads", "share", F.col("days_median").alias("median_days"),
+        F.col("price_per_sqm_median").alias("median_price_per_sqm"),
+    )
 
 
 def price_per_sqm_top_localities(spark: SparkSession, base: str, min_ads: int = 100, k: int = 10) -> DataFrame:
     """The ``k`` localities with the highest median price per square metre among those with ``min_ads`` ads."""
     ads = valid_ads(spark, base)
     ads = ads.join(broadcast_if_small(_localities(spark, base).select("locality_id", "locality_name")), "locality_id", "left")
-    ads = ads.withColumn("_ppsqm", ratio("last_price", "total_area"))
-    stats = quantiles(
-        ads, ["locality_name"], "_ppsqm", {"median_price_per_sqm": 0.5}, count_name="ads"
+    meds = quantiles_of(
+        ads, ["locality_name"],
+        {"price": ratio("last_price", "total_area"), "area": F.col("total_area")},
+        {"median": 0.5}, count_name="n",
     )
-    area = quantiles(ads, ["locality_name"], "total_area", {"median_total_area": 0.5})
-    stats = join_null_safe(stats.where(F.col("ads") >= min_ads), area, ["locality_name"], "left")
+    stats = meds.select(
+        "locality_name", F.col("price_n").alias("ads"), F.col("price_median").alias("median_price_per_sqm"),
+        F.col("area_median").alias("median_total_area"),
+    ).where(F.col("ads") >= min_ads)
     ranked = top_k(stats, [], [F.col("median_price_per_sqm").desc(), F.col("locality_name").asc_nulls_last()], k)
     return ranked.select(F.col("rank").cast("int"), "locality_name", F.col("ads").cast("bigint"), "median_price_per_sqm", "median_total_area")
 
@@ -437,7 +444,7 @@ __all__ = [
 ]
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating what
+# Equivalent SQL (DuckDB dialect, tables as views under their names) stating what
 # each job returns; the test suite compares the Spark jobs with it.
 
 CLEAN_ADS_SQL = r"""

@@ -358,7 +358,7 @@ __all__ = [
 ]
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating what
+# Equivalent SQL (DuckDB dialect, tables as views under their names) stating what
 # each job returns; the test suite compares the Spark jobs with it.
 
 # Shared pieces: normalised category, normalised round type and the current round versions.

@@ -1,4 +1,4 @@
-"""Compare a Spark job with DuckDB reference SQL over the same Parquet tables."""
+"""Compare a Spark job with equivalent DuckDB SQL over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -59,7 +59,7 @@ def assert_same(spark_df, sql: str, folder: str, float_cols_sort_last: bool = Tr
     ref_cols, ref = duckdb_rows(sql, folder)
     assert [c.lower() for c in ref_cols] == [c.lower() for c in cols], (ref_cols, cols)
     ref = [tuple(_norm(v) for v in r) for r in ref]
-    assert len(got) == len(ref), f"{len(got)} rows from Spark, {len(ref)} from the reference"
+    assert len(got) == len(ref), f"{len(got)} rows from Spark, {len(ref)} from DuckDB"
     exact = [i for i, v in enumerate(got[0] if got else []) if not isinstance(v, float)]
 
     def sort_key(row):

@@ -1,9 +1,9 @@
-"""Book usage jobs against their reference SQL, on the regular and the odd tables."""
+"""Book usage jobs against equivalent SQL, on the regular and the odd tables."""
 
 import pytest
 
 from marketlens.plans import books
-from tests.reference import assert_same
+from tests.duckdb_check import assert_same
 
 CASES = [
     (books.book_usage_metrics, books.CITY_METRICS_SQL),
@@ -20,6 +20,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference(spark, data_root, folder, job, sql):
+def test_matches_sql(spark, data_root, folder, job, sql):
     base = f"{data_root}/{folder}"
     assert_same(job(spark, base), sql, base)

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against brute-force pandas versions on whole tables.
+"""Jobs without equivalent SQL, checked against brute-force pandas versions on whole tables.
 
 Tail probabilities are recomputed independently of the library: the normal
 tail with math.erfc, Student's t and chi-square tails by numerical

@@ -192,6 +192,28 @@ def promising_categories(
     )
 
 
+def category_founding_cohorts(spark: SparkSession, base: str) -> DataFrame:
+    """Outcomes of startups per category and founding year: how many were funded, acquired, closed or listed.
+
+    Companies without a parseable founding date are left out. Shares are over
+    the companies of the (category, founding year) cohort.
+    """
+    companies = companies_with_category(spark, base).withColumn("founded_year", F.year(parse_date("founded_at")))
+    funded = current_rounds(spark, base).select("company_id").distinct().withColumn("_funded", F.lit(True))
+    acquired = load(spark, base, "acquisitions").select(F.col("acquired_company_id").alias("company_id")).distinct()
+    acquired = acquired.withColumn("_acquired", F.lit(True))
+    c = companies.where(F.col("founded_year").isNotNull()).join(funded, "company_id", "left").join(acquired, "company_id", "left")
+    n = F.count("*")
+    out = c.groupBy("category", "founded_year").agg(
+        n.alias("companies"),
+        ratio(F.count_if(F.col("_funded")), n).alias("funded_share"),
+        ratio(F.count_if(F.col("_acquired")), n).alias("acquired_share"),
+        ratio(F.count_if(F.col("status") == "closed"), n).alias("closed_share"),
+        ratio(F.count_if(F.col("status") == "ipo"), n).alias("ipo_share"),
+    )
+    return out.select("category", F.col("founded_year").cast("int"), "companies", "funded_share", "acquired_share", "closed_share", "ipo_share")
+
+
 def _latest_acquisitions(acq: DataFrame) -> DataFrame:
     """The latest acquisition of each acquired company (acquired_at, nulls earliest, then id)."""
     return deduplicate(acq, ["acquired_company_id"], [F.col("acquired_at"), F.col("acquisition_id")])
@@ -343,6 +365,7 @@ __all__ = [
     "category_abc_tiers",
     "category_cashflow_payback",
     "category_code_normalize",
+    "category_founding_cohorts",
     "category_funding_trend",
     "category_value_counts",
     "company_fields_parse",
@@ -605,3 +628,20 @@ SELECT base.category, companies, funded, coalesce(m.raised_usd, 0.0) AS raised_u
        acquired_share, closed_share
 FROM base LEFT JOIN m ON m.category IS NOT DISTINCT FROM base.category
 """
+
+FOUNDING_COHORTS_SQL = "WITH " + CURRENT_ROUNDS_CTE + r""",
+f AS (""" + COMPANY_FIELDS_SQL.replace("\n", "\n  ") + r"""),
+fr AS (SELECT DISTINCT company_id FROM cur),
+aq AS (SELECT DISTINCT acquired_company_id AS company_id FROM acquisitions),
+c AS (SELECT cat.category, year(f.founded_on) AS y, cat.status, fr.company_id IS NOT NULL AS funded,
+             aq.company_id IS NOT NULL AS acquired
+      FROM cat JOIN f ON f.company_id = cat.company_id
+      LEFT JOIN fr ON fr.company_id = cat.company_id LEFT JOIN aq ON aq.company_id = cat.company_id
+      WHERE f.founded_on IS NOT NULL)
+SELECT category, CAST(y AS INTEGER) AS founded_year, count(*) AS companies,
+       count(*) FILTER (WHERE funded) / count(*) AS funded_share,
+       count(*) FILTER (WHERE acquired) / count(*) AS acquired_share,
+       count(*) FILTER (WHERE status = 'closed') / count(*) AS closed_share,
+       count(*) FILTER (WHERE status = 'ipo') / count(*) AS ipo_share
+FROM c GROUP BY 1, 2
+"""

@@ -294,6 +294,17 @@ def favourite_type_switching(spark: SparkSession, base: str) -> DataFrame:
     return s.select(F.col("fav_before").alias("summer_favourite"), F.col("fav_after").alias("autumn_favourite"), "users", "share")
 
 
+def buyer_device_switching(spark: SparkSession, base: str) -> DataFrame:
+    """Buyers moving between their most used devices from summer to autumn, new and lapsed buyers included.
+
+    A buyer's device in a period is the one with most orders (ties: first
+    alphabetically); a buyer without orders in a period has no device there.
+    """
+    o = with_device(distinct_orders(spark, base))
+    s = preference_switching(o, "user_id", "device", "created_ts", SUMMER, AUTUMN)
+    return s.select(F.col("fav_before").alias("summer_device"), F.col("fav_after").alias("autumn_device"), "users", "share")
+
+
 def device_activity(spark: SparkSession, base: str) -> DataFrame:
     """Orders, buyers, orders per buyer, rouble revenue and shares per device."""
     d = device_activity_op(with_device(_rub_orders(spark, base)), "user_id", "device", "order_id", "revenue_rub")
@@ -460,6 +471,7 @@ __all__ = [
     "approx_daily_buyers",
     "buyer_cohort_retention",
     "buyer_lifetime_value",
+    "buyer_device_switching",
     "device_activity",
     "device_event_type_independence",
     "device_order_count_rank_test",
@@ -724,3 +736,15 @@ SELECT CAST(created_ts AS DATE) AS order_date, count(*) AS orders, count(*) FILT
        coalesce(sum(revenue) FILTER (WHERE delay > 24 AND lower(currency_code) = 'rub'), 0.0) AS late_revenue
 FROM d GROUP BY 1
 """
+
+DEVICE_SWITCHING_SQL = r"""
+WITH o AS (SELECT user_id, created_ts, """ + _DEVICE + r""" AS device FROM (SELECT DISTINCT * FROM ticket_orders)),
+fav_s AS (SELECT user_id, device AS fav FROM (
+  SELECT user_id, device, row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, device) AS rk
+  FROM o WHERE created_ts >= TIMESTAMP '2024-06-01' AND created_ts < TIMESTAMP '2024-09-01' GROUP BY 1, 2) WHERE rk = 1),
+fav_a AS (SELECT user_id, device AS fav FROM (
+  SELECT user_id, device, row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, device) AS rk
+  FROM o WHERE created_ts >= TIMESTAMP '2024-09-01' AND created_ts < TIMESTAMP '2024-11-01' GROUP BY 1, 2) WHERE rk = 1)
+SELECT fav_s.fav AS summer_device, fav_a.fav AS autumn_device, count(*) AS users, count(*) / sum(count(*)) OVER () AS share
+FROM fav_s FULL OUTER JOIN fav_a ON fav_s.user_id = fav_a.user_id GROUP BY 1, 2
+"""

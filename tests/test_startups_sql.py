@@ -8,6 +8,7 @@ from tests.duckdb_check import assert_same
 CASES = [
     (startups.category_value_counts, startups.CATEGORY_VALUE_COUNTS_SQL),
     (startups.category_code_normalize, startups.CATEGORY_NORMALIZE_SQL),
+    (startups.category_founding_cohorts, startups.FOUNDING_COHORTS_SQL),
     (startups.company_fields_parse, startups.COMPANY_FIELDS_SQL),
     (startups.round_key_check, startups.ROUND_KEY_CHECK_SQL),
     (startups.round_reference_check, startups.REFERENCE_CHECK_SQL),

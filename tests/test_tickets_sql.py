@@ -24,6 +24,7 @@ CASES = [
     (tickets.user_favourite_type, tickets.FAVOURITE_TYPE_SQL),
     (tickets.favourite_type_switching, tickets.FAVOURITE_SWITCHING_SQL),
     (tickets.device_activity, tickets.DEVICE_ACTIVITY_SQL),
+    (tickets.buyer_device_switching, tickets.DEVICE_SWITCHING_SQL),
     (tickets.order_activity_calendar, tickets.ACTIVITY_CALENDAR_SQL),
     (tickets.promotion_targets, tickets.PROMOTION_LIFT_SQL),
     (tickets.revenue_month_device_pivot, tickets.MONTH_DEVICE_PIVOT_SQL),

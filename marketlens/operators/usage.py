@@ -121,9 +121,10 @@ def sessions(df: DataFrame, user: str, time: str, tie: str, gap_seconds: int, bu
 
     Returns per session: ``session_no`` (1, 2, ... in time order),
     ``session_start``, ``session_end`` and ``events``. Events are ordered by
-    time, then ``tie``; both passes sort only within (user, day) sub-ranges.
+    time, then ``tie``; both passes sort only within (user, hour) sub-ranges,
+    so an account with a large share of all events is spread over many tasks.
     """
-    bucket = F.to_date(time) if bucket is None else bucket
+    bucket = F.date_trunc("hour", F.col(time)) if bucket is None else bucket
     first = sequence_within(df.select(user, time, tie), [user], [time, tie], bucket, carry=[time])
     gap = F.unix_micros(F.col(time).cast("timestamp")) - F.unix_micros(F.col(f"prev_{time}").cast("timestamp"))
     starts = first.withColumn("_start", (F.col(f"prev_{time}").isNull() | (gap > gap_seconds * 1_000_000)).cast("long"))

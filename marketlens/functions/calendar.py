@@ -30,3 +30,18 @@ def dense_periods(bounds: DataFrame, lo: str, hi: str, grain: str, name: str = "
     """
     others = [c for c in bounds.columns if c not in (lo, hi)]
     return bounds.select(*others, F.explode(period_sequence(F.col(lo), F.col(hi), grain)).alias(name))
+
+
+def _second_of_day(c: Column) -> Column:
+    return F.hour(c) * 3600 + F.minute(c) * 60 + F.extract(F.lit("SECOND"), c).cast("double")
+
+
+def seconds_between(start, end) -> Column:
+    """``end`` − ``start`` in (fractional) seconds, from wall-clock fields.
+
+    Works on timestamps without time zone and never consults the session
+    time zone, so a daylight-saving change cannot shift the result.
+    """
+    s = F.col(start) if isinstance(start, str) else start
+    e = F.col(end) if isinstance(end, str) else end
+    return F.datediff(F.to_date(e), F.to_date(s)) * 86400.0 + _second_of_day(e) - _second_of_day(s)

@@ -126,8 +126,9 @@ def sessions(df: DataFrame, user: str, time: str, tie: str, gap_seconds: int, bu
     """
     bucket = F.date_trunc("hour", F.col(time)) if bucket is None else bucket
     first = sequence_within(df.select(user, time, tie), [user], [time, tie], bucket, carry=[time])
-    gap = F.unix_micros(F.col(time).cast("timestamp")) - F.unix_micros(F.col(f"prev_{time}").cast("timestamp"))
-    starts = first.withColumn("_start", (F.col(f"prev_{time}").isNull() | (gap > gap_seconds * 1_000_000)).cast("long"))
+    # Interval arithmetic keeps wall-clock semantics for timestamps without zone.
+    later = F.col(time) > F.col(f"prev_{time}") + F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
+    starts = first.withColumn("_start", (F.col(f"prev_{time}").isNull() | later).cast("long"))
     numbered = sequence_within(
         starts.select(user, time, tie, "_start"), [user], [time, tie], bucket, sums=["_start"], prefix="n_"
     )

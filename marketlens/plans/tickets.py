@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.calendar import period_start
+from marketlens.functions.calendar import period_start, seconds_between
 from marketlens.functions.text import clean_lower
 from marketlens.operators.assemble import asof_lookup, enrich
 from marketlens.operators.core import broadcast_if_small, ratio
@@ -417,7 +417,7 @@ def approx_daily_buyers(spark: SparkSession, base: str, rsd: float = 0.01) -> Da
 
 def late_orders(spark: SparkSession, base: str) -> DataFrame:
     o = distinct_orders(spark, base)
-    delay = (F.unix_micros(F.col("loaded_at").cast("timestamp")) - F.unix_micros(F.col("created_ts").cast("timestamp"))) / 3.6e9
+    delay = seconds_between("created_ts", "loaded_at") / 3600.0
     o = o.withColumn("_delay", delay).withColumn("_late", F.col("_delay") > LATE_HOURS)
     home = F.lower("currency_code") == HOME_CURRENCY
     out = o.groupBy(F.to_date("created_ts").alias("order_date")).agg(

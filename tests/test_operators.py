@@ -283,3 +283,21 @@ def test_deduplicate_keeps_latest_and_is_idempotent(spark):
     twice = deduplicate(once, ["k"], [F.col("ts")])
     assert sorted(once.collect()) == sorted(twice.collect())
     assert math.isclose(df.distinct().count(), 3)
+
+
+def test_durations_ignore_the_session_time_zone(spark):
+    from marketlens.functions.calendar import seconds_between
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        # made-up events on the night the clocks change
+        t0 = dt.datetime(2024, 3, 31, 1, 50)
+        rows = [("u", 1, t0), ("u", 2, t0 + dt.timedelta(minutes=70))]
+        df = spark.createDataFrame(rows, "u string, id int, t timestamp_ntz")
+        pair = spark.createDataFrame([(t0, t0 + dt.timedelta(minutes=70))], "a timestamp_ntz, b timestamp_ntz")
+        assert pair.select(seconds_between("a", "b")).first()[0] == 4200.0
+        got = sorted((r.session_no, r.events) for r in sessions(df, "u", "t", "id", 30 * 60).collect())
+        assert got == [(1, 1), (2, 1)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

@@ -10,11 +10,22 @@ _STEP = {"day": "1 day", "week": "7 days", "month": "1 month", "quarter": "3 mon
 
 
 def period_start(c, grain: str) -> Column:
-    """Start date of the ``grain`` period holding ``c``; weeks start on Monday."""
+    """Start date of the ``grain`` period holding ``c``; weeks start on Monday.
+
+    Pure date arithmetic on the calendar date, so the session time zone
+    plays no part.
+    """
     if grain not in GRAINS:
         raise ValueError(f"grain must be one of {GRAINS}")
     col = F.col(c) if isinstance(c, str) else c
-    return F.date_trunc(grain, col).cast("date")
+    day = F.to_date(col)
+    return day if grain == "day" else F.trunc(day, grain)
+
+
+def hour_start(c) -> Column:
+    """The hour holding ``c`` as a timestamp without zone, built from its wall-clock fields."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.make_timestamp_ntz(F.year(col), F.month(col), F.dayofmonth(col), F.hour(col), F.lit(0), F.lit(0))
 
 
 def period_sequence(lo: Column, hi: Column, grain: str) -> Column:

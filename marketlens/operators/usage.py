@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.calendar import period_start
+from marketlens.functions.calendar import hour_start, period_start
 from marketlens.operators.core import ratio, with_share
 from marketlens.operators.ordered import sequence_within
 
@@ -124,7 +124,7 @@ def sessions(df: DataFrame, user: str, time: str, tie: str, gap_seconds: int, bu
     time, then ``tie``; both passes sort only within (user, hour) sub-ranges,
     so an account with a large share of all events is spread over many tasks.
     """
-    bucket = F.date_trunc("hour", F.col(time)) if bucket is None else bucket
+    bucket = hour_start(time) if bucket is None else bucket
     first = sequence_within(df.select(user, time, tie), [user], [time, tie], bucket, carry=[time])
     # Interval arithmetic keeps wall-clock semantics for timestamps without zone.
     later = F.col(time) > F.col(f"prev_{time}") + F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")

@@ -60,9 +60,14 @@ def join_null_safe(
 def with_total(df: DataFrame, value: str, by: Sequence[str], name: str) -> DataFrame:
     """Attach the total of ``value`` over each ``by`` group (all rows when empty).
 
-    Meant for aggregated frames (one row per category, device, band...). The
-    total is a window sum over those rows, so the upstream plan runs once;
-    a separate aggregate joined back would scan and shuffle the facts again.
+    Meant for aggregated frames (one row per category, device, band, author
+    or locality), whose size is the number of such keys, not the number of
+    facts. The total is a window sum over those rows, so the upstream plan
+    runs once. A grand total (empty ``by``) passes the aggregated rows through
+    one task as an unordered running sum; that is cheap even for millions of
+    keys, while a separate aggregate (joined back or as a scalar subquery)
+    is pruned to a different plan, cannot share the upstream exchange and
+    scans and shuffles the facts a second time.
     """
     from pyspark.sql import Window
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators.core import ratio
+from marketlens.operators.core import ratio, with_share, with_total
 from marketlens.operators.marts import recommend
 from marketlens.plans import books, realty, startups, tickets
 
@@ -20,11 +20,10 @@ OUTPUT = ["project", "segment", "rule", "action", "priority", "metric_value"]
 
 
 def _realty(spark: SparkSession, base: str) -> DataFrame:
-    seg = realty.segment_report(spark, base)
-    avg = seg.groupBy("area_group").agg(
-        ratio(F.sum(F.col("avg_price_per_sqm") * F.col("ads")), F.sum("ads")).alias("_group_price")
-    )
-    m = seg.join(avg, "area_group").withColumn("segment", F.concat_ws(" / ", "area_group", "band"))
+    seg = realty.segment_report(spark, base).withColumn("_weighted", F.col("avg_price_per_sqm") * F.col("ads"))
+    # Ad-weighted mean price per m² of the segment's area group, as window sums over the segment rows.
+    seg = with_total(with_total(seg, "_weighted", ["area_group"], "_gw"), "ads", ["area_group"], "_ga")
+    m = seg.withColumn("_group_price", ratio("_gw", "_ga")).withColumn("segment", F.concat_ws(" / ", "area_group", "band"))
     rules = [
         ("fast_seller", (F.col("band") == "1-30") & (F.col("share") >= 0.15), "promote listings in this segment: ads sell within a month", 2, F.col("share")),
         ("slow_seller", (F.col("band") == "366+") & (F.col("share") >= 0.05), "review pricing: many ads stay listed over a year", 1, F.col("share")),
@@ -35,10 +34,7 @@ def _realty(spark: SparkSession, base: str) -> DataFrame:
 
 def _startups(spark: SparkSession, base: str) -> DataFrame:
     rep = startups.funding_report(spark, base)
-    total = rep.agg(F.sum("raised_usd").alias("_all"))
-    m = rep.crossJoin(F.broadcast(total)).withColumn("_share", ratio("raised_usd", "_all")).withColumn(
-        "segment", F.coalesce("category", F.lit("(unknown)"))
-    )
+    m = with_share(rep, "raised_usd", [], "_share").withColumn("segment", F.coalesce("category", F.lit("(unknown)")))
     rules = [
         ("core_market", F.col("_share") >= 0.1, "keep as core investment focus: large share of funding", 2, F.col("_share")),
         ("exit_friendly", F.col("acquired_share") >= 0.2, "favour for exit-oriented investors: frequent acquisitions", 2, F.col("acquired_share")),
@@ -48,9 +44,8 @@ def _startups(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _books(spark: SparkSession, base: str) -> DataFrame:
-    met = books.usage_metrics(spark, base)
-    overall = met.agg(ratio(F.sum("hours"), F.sum("users")).alias("_hpu"))
-    m = met.crossJoin(F.broadcast(overall)).withColumn("segment", F.coalesce("city", F.lit("(unknown)")))
+    met = with_total(with_total(books.usage_metrics(spark, base), "hours", [], "_all_hours"), "users", [], "_all_users")
+    m = met.withColumn("_hpu", ratio("_all_hours", "_all_users")).withColumn("segment", F.coalesce("city", F.lit("(unknown)")))
     rules = [
         ("audio_heavy", F.col("audio_hours_share") >= 0.4, "expand the audiobook catalogue and promote it", 2, F.col("audio_hours_share")),
         ("low_engagement", F.col("hours_per_user") < 0.8 * F.col("_hpu"), "run an engagement campaign: time per user below average", 1, F.col("hours_per_user")),

@@ -23,7 +23,9 @@ def ratio(num, den) -> Column:
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
 
-    Meant for stored dimension tables, where the check is one small scan.
+    Meant for stored dimension tables and the short key lists that steer
+    incremental writes (the periods a batch touches), where the check is one
+    small job.
     Above the limit the frame is returned unchanged, and the join planner
     falls back to a shuffled (sort-merge) join, so growth never overloads
     executors. Frames derived from fact tables (per-group statistics,

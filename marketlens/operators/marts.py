@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.operators.core import join_null_safe, ratio
+from marketlens.operators.core import broadcast_if_small, join_null_safe, ratio
 from marketlens.operators.ordered import quantiles
 from marketlens.sources.sinks import overwrite_partitions
 
@@ -53,18 +53,12 @@ def refresh_mart(
     has input and therefore rows after the rebuild. Returns the touched
     periods.
     """
-    touched = changed.select(period).distinct()
-    if _small(touched):
-        touched = F.broadcast(touched)
+    touched = broadcast_if_small(changed.select(period).distinct())
     rebuilt = build(source.join(touched, period, "left_semi"))
     overwrite_partitions(rebuilt, path, [period])
     return touched
 
 
-def _small(df: DataFrame, limit: int = 100_000) -> bool:
-    return df.limit(limit + 1).count() <= limit
-
-
 def pivot_table(
     df: DataFrame,
     rows: Sequence[str],

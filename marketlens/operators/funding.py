@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.operators.core import join_null_safe, ratio
+from marketlens.operators.core import join_null_safe, ratio, with_share
 from marketlens.operators.ordered import quantiles, quantiles_of, sequence_within
 
 
@@ -69,9 +69,8 @@ def stage_transitions(df: DataFrame, company: str, time: str, stage: str, tie: s
     moves = seq.where(~F.col("is_last")).groupBy(
         F.col(stage).alias("from_type"), F.col(f"next_{stage}").alias("to_type")
     ).agg(F.count("*").alias("moves"))
-    totals = moves.groupBy("from_type").agg(F.sum("moves").alias("_out"))
-    out = join_null_safe(moves, totals, ["from_type"])
-    return out.withColumn("probability", ratio("moves", "_out")).drop("_out")
+    # Moves out of each stage are a window sum over the aggregated moves, so the sequence is built once.
+    return with_share(moves, "moves", ["from_type"], "probability")
 
 
 def correlations(df: DataFrame, y: str, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

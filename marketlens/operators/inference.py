@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.stats import chi2_upper, normal_two_sided, t_two_sided, t_upper
-from marketlens.operators.core import join_null_safe
 from marketlens.operators.ordered import ordered_prefix
 
 ALPHA = 0.05
@@ -24,10 +23,11 @@ def prepare_samples(df: DataFrame, unit: str, group: str, value: str, overlap: s
 
     Units seen in several groups break the independence the tests assume:
     ``overlap='flag'`` keeps them with ``overlap`` true, ``'drop'`` removes them.
+    Rows without a unit or group are left out.
     """
-    obs = df.where(F.col(group).isNotNull()).groupBy(unit, group).agg(F.sum(value).alias(value), *extra)
-    groups = obs.groupBy(unit).agg(F.count("*").alias("groups"))
-    out = obs.join(groups, unit).withColumn("overlap", F.col("groups") > 1)
+    obs = df.where(F.col(group).isNotNull() & F.col(unit).isNotNull()).groupBy(unit, group).agg(F.sum(value).alias(value), *extra)
+    # Groups per unit: a window over the aggregated rows (at most one per group for each unit).
+    out = obs.withColumn("groups", F.count("*").over(Window.partitionBy(unit))).withColumn("overlap", F.col("groups") > 1)
     if overlap == "drop":
         out = out.where(~F.col("overlap"))
     return out
@@ -129,15 +129,17 @@ def independence_test(df: DataFrame, row: str, col: str, by: Sequence[str] = (),
     """
     by = list(by)
     cells = df.groupBy(*by, row, col).agg(F.count("*").alias("_o"))
-    rows = cells.groupBy(*by, row).agg(F.sum("_o").alias("_r"))
-    cols = cells.groupBy(*by, col).agg(F.sum("_o").alias("_c"))
-    totals = cells.groupBy(*by).agg(
-        F.sum("_o").alias("n"), F.count_distinct(row).alias("rows"), F.count_distinct(col).alias("cols")
+    # Margins are window sums over the observed cells, so the facts are counted once.
+    cells = cells.withColumn("_r", F.sum("_o").over(Window.partitionBy(*by, row))).withColumn(
+        "_c", F.sum("_o").over(Window.partitionBy(*by, col))
     )
-    full = join_null_safe(join_null_safe(join_null_safe(cells, rows, by + [row]), cols, by + [col]), totals, by)
-    s = full.groupBy(*by, "n", "rows", "cols").agg(
-        F.sum(F.col("_o") * F.col("_o") * F.col("n") / (F.col("_r") * F.col("_c"))).alias("_s")
+    s = cells.groupBy(*by).agg(
+        F.sum("_o").alias("n"),
+        F.count_distinct(row).alias("rows"),
+        F.count_distinct(col).alias("cols"),
+        F.sum(F.col("_o") * F.col("_o") / (F.col("_r") * F.col("_c"))).alias("_s"),
     )
+    s = s.withColumn("_s", F.col("_s") * F.col("n"))
     ok = (F.col("rows") > 1) & (F.col("cols") > 1)
     s = s.withColumn("chi2", F.when(ok, F.col("_s") - F.col("n"))).withColumn(
         "dof", F.when(ok, (F.col("rows") - 1) * (F.col("cols") - 1))

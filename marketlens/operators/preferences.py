@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.operators.core import join_null_safe, rank_expr, ratio, with_share
+from marketlens.operators.core import join_null_safe, rank_expr, ratio, with_share, with_total
 
 
 def popular_categories(
@@ -141,9 +141,10 @@ def promotion_targets(df: DataFrame, audience: str, category: str, min_rows: int
     """
     cells = df.groupBy(audience, category).agg(F.count("*").alias("cell_rows"))
     cells = with_share(cells, "cell_rows", [audience], "audience_share")
-    overall = cells.groupBy(category).agg(F.sum("cell_rows").alias("_cat"))
-    overall = with_share(overall, "_cat", [], "overall_share").drop("_cat")
-    out = join_null_safe(cells, overall, [category]).withColumn("lift", ratio("audience_share", "overall_share"))
+    # The category's share of all rows, from window sums over the cells.
+    cells = with_total(with_total(cells, "cell_rows", [category], "_cat"), "cell_rows", [], "_all")
+    cells = cells.withColumn("overall_share", ratio("_cat", "_all")).drop("_cat", "_all")
+    out = cells.withColumn("lift", ratio("audience_share", "overall_share"))
     out = out.where(F.col("cell_rows") >= min_rows)
     w = Window.partitionBy(audience).orderBy(F.col("lift").desc(), F.col("cell_rows").desc(), F.col(category).asc())
     return out.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

@@ -6,12 +6,12 @@ distinct. Format ``text`` is reading and ``audio`` is listening.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.text import clean_lower, strip_ws
 from marketlens.operators.clean import split_values
-from marketlens.operators.core import broadcast_if_small, ratio, top_k, with_share
+from marketlens.operators.core import broadcast_if_small, ratio, top_k, with_share, with_total
 from marketlens.operators.inference import t_test
 from marketlens.operators.usage import active_users, format_overlap
 from marketlens.session import new_work_dir
@@ -134,13 +134,13 @@ def author_hours_share(spark: SparkSession, base: str) -> DataFrame:
 
 def user_group_samples(spark: SparkSession, base: str) -> DataFrame:
     """One summed observation per user and city, flagging users seen in several cities."""
-    u = distinct_usage(spark, base).where(F.col("city").isNotNull())
+    u = distinct_usage(spark, base).where(F.col("city").isNotNull() & F.col("user_id").isNotNull())
     obs = u.groupBy("user_id", "city").agg(
         F.count("*").alias("rows"), F.sum("hours").alias("hours"), F.sum("sessions").alias("sessions"),
         F.count_distinct("usage_date").alias("days"),
     )
-    cities = obs.groupBy("user_id").agg(F.count("*").alias("cities"))
-    out = obs.join(cities, "user_id").withColumn("overlap", F.col("cities") > 1)
+    # Cities per user: a window over the aggregated (user, city) rows.
+    out = obs.withColumn("cities", F.count("*").over(Window.partitionBy("user_id"))).withColumn("overlap", F.col("cities") > 1)
     return out.select("user_id", "city", "rows", "hours", F.col("sessions").cast("bigint"), "days", "cities", "overlap")
 
 
@@ -152,8 +152,7 @@ def book_platform_activity(spark: SparkSession, base: str) -> DataFrame:
         F.sum("sessions").alias("sessions"), F.grouping("format").alias("_all"),
     )
     g = g.withColumn("format", F.when(F.col("_all") == 1, F.lit("all")).otherwise(F.col("format")))
-    totals = g.groupBy("format").agg(F.sum("hours").alias("_fmt_hours"))
-    out = g.join(F.broadcast(totals), "format")
+    out = with_total(g, "hours", ["format"], "_fmt_hours")
     return out.select(
         "platform", "format", "rows", "users", "hours", F.col("sessions").cast("bigint"),
         ratio("hours", "users").alias("hours_per_user"),

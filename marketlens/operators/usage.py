@@ -50,10 +50,17 @@ def active_users(df: DataFrame, user: str, time: str | Column) -> DataFrame:
 
 
 def _user_periods(df: DataFrame, user: str, time: str | Column, grain: str, value: str | None = None) -> DataFrame:
-    """One row per user and active period (with the period's summed ``value``), aggregated map-side."""
+    """One row per user and active period (with the period's summed ``value``), aggregated map-side.
+
+    Rows without a user or time cannot be followed over periods and are left out.
+    """
     t = F.col(time) if isinstance(time, str) else time
-    aggs = [F.sum(value).alias("_value")] if value else [F.count("*").alias("_rows")]
-    return df.where(t.isNotNull()).groupBy(F.col(user).alias("_u"), period_start(t, grain).alias("_p")).agg(*aggs)
+    aggs = [F.sum(value).alias("_value")] if value else []
+    return (
+        df.where(t.isNotNull() & F.col(user).isNotNull())
+        .groupBy(F.col(user).alias("_u"), period_start(t, grain).alias("_p"))
+        .agg(F.count("*").alias("_rows"), *aggs)
+    )
 
 
 def _age(cohort: Column, period: Column, grain: str) -> Column:
@@ -65,37 +72,40 @@ def _age(cohort: Column, period: Column, grain: str) -> Column:
     return {"month": months, "quarter": (months / 3).cast("int"), "year": (months / 12).cast("int")}[grain]
 
 
-def _cohort_grid(user_periods: DataFrame, grain: str) -> tuple[DataFrame, DataFrame]:
-    """Per user cohort, and the dense (cohort, age) grid up to the last observed period."""
-    cohorts = user_periods.groupBy("_u").agg(F.min("_p").alias("cohort"))
-    sizes = cohorts.groupBy("cohort").agg(F.count("*").alias("cohort_size"))
-    last = user_periods.agg(F.max("_p").alias("_last"))
-    grid = sizes.crossJoin(F.broadcast(last)).withColumn(
-        "_ages", F.sequence(F.lit(0), _age(F.col("cohort"), F.col("_last"), grain))
-    ).select("cohort", "cohort_size", F.explode("_ages").alias("age"))
-    return cohorts, grid
+def _cohort_cells(user_periods: DataFrame, grain: str, aggs: Sequence[Column] = ()) -> DataFrame:
+    """Dense (cohort, age) cells with ``cohort_size``, ``active`` users and ``aggs`` of their user-periods.
+
+    A user's cohort is their first active period, taken as a window minimum
+    over that user's period rows (at most one row per period, so a busy
+    account stays small). Every user is active in their own cohort period,
+    so the age-0 cell gives the cohort size. The grid runs from age 0 to the
+    last period observed anywhere; cells without activity hold nulls.
+    """
+    up = user_periods.withColumn("cohort", F.min("_p").over(Window.partitionBy("_u")))
+    cells = up.groupBy("cohort", _age(F.col("cohort"), F.col("_p"), grain).alias("age")).agg(
+        F.count("*").alias("active"), F.max("_p").alias("_last"), *aggs
+    )
+    # One row per (cohort, age): the overall last period is a maximum over these few rows.
+    cells = cells.withColumn("_last", F.max("_last").over(Window.partitionBy()))
+    sizes = cells.where(F.col("age") == 0).select(
+        "cohort", F.col("active").alias("cohort_size"), F.explode(F.sequence(F.lit(0), _age(F.col("cohort"), F.col("_last"), grain))).alias("age")
+    )
+    return sizes.join(cells.drop("_last"), ["cohort", "age"], "left")
 
 
 def cohort_retention(df: DataFrame, user: str, time: str | Column, grain: str = "week") -> DataFrame:
     """Share of each first-activity cohort active exactly n periods later; observable empty cells are 0."""
-    up = _user_periods(df, user, time, grain)
-    cohorts, grid = _cohort_grid(up, grain)
-    active = up.join(cohorts, "_u").withColumn("age", _age(F.col("cohort"), F.col("_p"), grain)).groupBy(
-        "cohort", "age"
-    ).agg(F.count("*").alias("active"))
-    out = grid.join(active, ["cohort", "age"], "left").fillna({"active": 0})
+    out = _cohort_cells(_user_periods(df, user, time, grain), grain).fillna({"active": 0})
     return out.withColumn("retention", ratio("active", "cohort_size"))
 
 
 def lifetime_value(df: DataFrame, user: str, time: str | Column, revenue: str, grain: str = "week") -> DataFrame:
-    """Cohort revenue by age, its running sum and the running sum per original cohort member."""
-    activity = _user_periods(df, user, time, grain)
-    cohorts, grid = _cohort_grid(activity, grain)
-    money = _user_periods(df.where(F.col(revenue).isNotNull()), user, time, grain, revenue)
-    rev = money.join(cohorts, "_u").withColumn("age", _age(F.col("cohort"), F.col("_p"), grain)).groupBy(
-        "cohort", "age"
-    ).agg(F.sum("_value").alias("revenue"))
-    out = grid.join(rev, ["cohort", "age"], "left").fillna({"revenue": 0.0})
+    """Cohort revenue by age, its running sum and the running sum per original cohort member.
+
+    Cohorts count every active user; revenue sums the non-null amounts.
+    """
+    up = _user_periods(df, user, time, grain, revenue)
+    out = _cohort_cells(up, grain, [F.sum("_value").alias("revenue")]).drop("active").fillna({"revenue": 0.0})
     w = Window.partitionBy("cohort").orderBy("age").rowsBetween(Window.unboundedPreceding, 0)
     out = out.withColumn("cum_revenue", F.sum("revenue").over(w))
     return out.withColumn("ltv", ratio("cum_revenue", "cohort_size"))

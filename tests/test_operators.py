@@ -18,7 +18,7 @@ from marketlens.operators.market import market_concentration, period_growth, sea
 from marketlens.operators.marts import box_summary, histogram
 from marketlens.operators.ordered import quantiles, sequence_within
 from marketlens.operators.preferences import preference_shift, promotion_targets, user_preferences
-from marketlens.operators.usage import cohort_retention, sessions
+from marketlens.operators.usage import cohort_retention, lifetime_value, sessions
 
 
 def approx(a, b, tol=1e-6):
@@ -169,6 +169,46 @@ def test_cohort_retention_golden(spark):
     assert got == {0: 1.0, 1: 0.0, 2: 0.5}
 
 
+def test_cohorts_match_brute_force_with_a_heavy_user_and_odd_rows(spark):
+    rng = random.Random(11)
+    d0 = dt.date(2024, 1, 1)
+    rows = [(0, d0 + dt.timedelta(days=rng.randint(0, 60)), float(rng.randint(1, 9))) for _ in range(600)]
+    rows += [(u, d0 + dt.timedelta(days=rng.randint(0, 60)), rng.choice([None, float(rng.randint(1, 9))]))
+             for u in range(1, 40) for _ in range(rng.randint(1, 6))]
+    rows += [(None, d0, 5.0), (7, None, 3.0), (rows[0][0], rows[0][1], rows[0][2])]
+    df = spark.createDataFrame(rows, "u int, d date, r double")
+
+    kept = [(u, d, r) for u, d, r in rows if u is not None and d is not None]
+    week = {(u, (d - dt.timedelta(days=d.weekday()))) for u, d, _ in kept}
+    first = {}
+    for u, w in week:
+        first[u] = min(first.get(u, w), w)
+    last = max(w for _, w in week)
+    size, active, revenue = {}, {}, {}
+    for u, w in week:
+        c = first[u]
+        size[c] = size.get(c, 0) + (w == c)
+        active[(c, (w - c).days // 7)] = active.get((c, (w - c).days // 7), 0) + 1
+    for u, d, r in kept:
+        c, w = first[u], d - dt.timedelta(days=d.weekday())
+        if r is not None:
+            revenue[(c, (w - c).days // 7)] = revenue.get((c, (w - c).days // 7), 0.0) + r
+    expected = {(c, a) for c in size for a in range((last - c).days // 7 + 1)}
+
+    ret = {(r.cohort, r.age): r for r in cohort_retention(df, "u", "d", "week").collect()}
+    assert set(ret) == expected
+    for (c, a), r in ret.items():
+        assert r.cohort_size == size[c]
+        assert r.retention == pytest.approx(active.get((c, a), 0) / size[c])
+
+    ltv = {(r.cohort, r.age): r for r in lifetime_value(df, "u", "d", "r", "week").collect()}
+    assert set(ltv) == expected
+    for (c, a), r in ltv.items():
+        cum = sum(revenue.get((c, x), 0.0) for x in range(a + 1))
+        assert r.revenue == pytest.approx(revenue.get((c, a), 0.0))
+        assert r.ltv == pytest.approx(cum / size[c])
+
+
 def test_preference_shift_golden(spark):
     ts = dt.datetime
     rows = [("x", ts(2024, 1, 2))] * 3 + [("y", ts(2024, 1, 2))] + [("y", ts(2024, 2, 2))] * 2 + [("z", ts(2024, 2, 2))] * 2

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.calendar import hour_start, period_start
 from marketlens.operators.core import ratio, with_share
-from marketlens.operators.ordered import sequence_within
 
 
 def consumption_by_format(df: DataFrame, user: str, fmt: str, duration: str, by: Sequence[str] = ()) -> DataFrame:
@@ -131,18 +130,38 @@ def sessions(df: DataFrame, user: str, time: str, tie: str, gap_seconds: int, bu
 
     Returns per session: ``session_no`` (1, 2, ... in time order),
     ``session_start``, ``session_end`` and ``events``. Events are ordered by
-    time, then ``tie``; both passes sort only within (user, hour) sub-ranges,
-    so an account with a large share of all events is spread over many tasks.
+    time, then ``tie``; events without a user or time are left out.
+
+    One sort pass: events are sorted within (user, hour) sub-ranges only, so
+    an account with a large share of all events is spread over many tasks.
+    Inside a sub-range, every event but the first knows from its predecessor
+    whether it starts a session. A small summary per sub-range (first and
+    last time, starts counted) then settles each sub-range's first event
+    against the previous sub-range's last one and gives the number of
+    sessions begun before it; joined back, these turn the local running count
+    into the user's session number.
     """
     bucket = hour_start(time) if bucket is None else bucket
-    first = sequence_within(df.select(user, time, tie), [user], [time, tie], bucket, carry=[time])
     # Interval arithmetic keeps wall-clock semantics for timestamps without zone.
-    later = F.col(time) > F.col(f"prev_{time}") + F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
-    starts = first.withColumn("_start", (F.col(f"prev_{time}").isNull() | later).cast("long"))
-    numbered = sequence_within(
-        starts.select(user, time, tie, "_start"), [user], [time, tie], bucket, sums=["_start"], prefix="n_"
+    gap = F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
+    d = df.where(F.col(user).isNotNull() & F.col(time).isNotNull()).select(user, time, tie).withColumn("_sb", bucket)
+    w = Window.partitionBy(user, "_sb").orderBy(time, tie)
+    prev = F.lag(time).over(w)
+    d = d.withColumn("_f", F.coalesce((F.col(time) > prev + gap).cast("int"), F.lit(0)))
+    d = d.withColumn("_lcum", F.sum("_f").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+
+    summary = d.groupBy(user, "_sb").agg(
+        F.min(time).alias("_first"), F.max(time).alias("_last"), F.sum("_f").alias("_nf")
     )
-    return numbered.groupBy(user, F.col("n_cum__start").cast("int").alias("session_no")).agg(
+    ws = Window.partitionBy(user).orderBy("_sb")
+    prev_last = F.lag("_last").over(ws)
+    summary = summary.withColumn("_ff", F.when(prev_last.isNull() | (F.col("_first") > prev_last + gap), 1).otherwise(0))
+    summary = summary.withColumn(
+        "_off", F.coalesce(F.sum(F.col("_nf") + F.col("_ff")).over(ws.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    )
+    numbered = d.join(summary.select(user, "_sb", "_ff", "_off"), [user, "_sb"])
+    session_no = (F.col("_off") + F.col("_ff") + F.col("_lcum")).cast("int")
+    return numbered.groupBy(user, session_no.alias("session_no")).agg(
         F.min(time).alias("session_start"), F.max(time).alias("session_end"), F.count("*").alias("events")
     )
 

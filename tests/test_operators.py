@@ -249,6 +249,32 @@ def test_sessions_split_strictly_longer_than_gap(spark):
     assert got == [("u", 1, 2), ("u", 2, 2), ("v", 1, 1)]
 
 
+def test_sessions_match_brute_force_with_a_heavy_user(spark):
+    rng = random.Random(5)
+    t0 = dt.datetime(2024, 6, 1, 22, 0)
+    rows, i = [], 0
+    for u, n in (("heavy", 800), ("a", 30), ("b", 5)):
+        for _ in range(n):
+            i += 1
+            rows.append((u, i, t0 + dt.timedelta(minutes=rng.choice([0, 1, 29, 30, 31, 45]) * rng.randint(0, 40))))
+    rows += [(None, 10_001, t0), ("a", 10_002, None)]
+    df = spark.createDataFrame(rows, "u string, id int, t timestamp_ntz")
+
+    expected = {}
+    for u in ("heavy", "a", "b"):
+        events = sorted((t, k) for uu, k, t in rows if uu == u and t is not None)
+        no, prev = 0, None
+        for t, _ in events:
+            if prev is None or t - prev > dt.timedelta(minutes=30):
+                no += 1
+                expected[(u, no)] = [t, t, 0]
+            s = expected[(u, no)]
+            s[1], s[2] = t, s[2] + 1
+            prev = t
+    got = {(r.u, r.session_no): [r.session_start, r.session_end, r.events] for r in sessions(df, "u", "t", "id", 30 * 60).collect()}
+    assert got == expected
+
+
 def test_ultimate_parents_chains_and_cycles(spark):
     edges = [(1, 2), (2, 3), (3, 10), (4, 5), (5, 4), (6, 4), (7, 7)]
     df = spark.createDataFrame(edges, "c long, o long")

@@ -28,6 +28,7 @@ from marketlens.operators.market import dense_series, promising_segments, segmen
 from marketlens.operators.ordered import quantiles
 from marketlens.session import new_work_dir
 from marketlens.sources.database import read_database
+from marketlens.sources.sinks import write_dataset
 from marketlens.sources.tables import load
 
 FIRST_YEAR, LAST_YEAR = 1996, 2013
@@ -308,7 +309,8 @@ def company_dataset_job(spark: SparkSession, base: str, out_dir: str) -> str:
     """Write the company dataset partitioned by category, with parse-failure flags."""
     path = f"{out_dir}/company_dataset"
     ds = _company_dataset(spark, base).select(*COMPANY_DATASET_COLUMNS, "founded_failed", "total_failed")
-    ds.repartition("category").write.mode("overwrite").partitionBy("category").parquet(path)
+    # Rebalanced by category: a large category is split over several writers, small ones are merged.
+    write_dataset(ds, path, partition_by=["category"])
     return path
 
 

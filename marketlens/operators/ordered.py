@@ -34,6 +34,7 @@ def quantiles(
     approx: bool = False,
     count_name: str | None = None,
     buckets: int = QUANTILE_BUCKETS,
+    sums: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Interpolated percentiles of ``value`` per ``by`` group, nulls skipped.
 
@@ -47,16 +48,23 @@ def quantiles(
     distinct value, split into value sub-ranges by a sketch of the distinct
     values, ranked within each sub-range, and offset by the counts of the
     lower sub-ranges.
+
+    ``sums`` maps output names to columns summed over the same rows (those
+    with a non-null value). They ride along in the per-value counts, so a
+    report needing plain totals next to its percentiles reads its input once.
     """
     by = list(by)
+    sums = dict(sums or {})
     v = F.col(value) if isinstance(value, str) else value
-    base = df.select(*by, v.cast("double").alias("_qv")).where(F.col("_qv").isNotNull())
+    carried = [c.alias(f"_qx{i}") for i, c in enumerate(sums.values())]
+    base = df.select(*by, v.cast("double").alias("_qv"), *carried).where(F.col("_qv").isNotNull())
     n_out = [F.count("*").alias(count_name)] if count_name else []
+    sum_out = [F.sum(f"_qx{i}").alias(name) for i, name in enumerate(sums)]
     if approx:
         aggs = [F.percentile_approx("_qv", float(p), APPROX_ACCURACY).alias(n) for n, p in probs.items()]
-        return base.groupBy(*by).agg(*n_out, *aggs)
+        return base.groupBy(*by).agg(*n_out, *sum_out, *aggs)
 
-    counts = base.groupBy(*by, "_qv").agg(F.count("*").alias("_qc"))
+    counts = base.groupBy(*by, "_qv").agg(F.count("*").alias("_qc"), *[F.sum(f"_qx{i}").alias(f"_qx{i}") for i in range(len(sums))])
     edges = F.array(*[F.lit(i / buckets) for i in range(1, buckets)])
     sketch = counts.groupBy(*by).agg(F.percentile_approx("_qv", edges, 20 * buckets).alias("_qe"))
     keyed = join_null_safe(counts, sketch, by)
@@ -72,7 +80,7 @@ def quantiles(
     ranked = join_null_safe(keyed, per_bucket, by + ["_qb"])
     start = F.col("_qoff") + F.col("_qw")
 
-    aggs = [F.max("_qn").alias("_qn")]
+    aggs = [F.max("_qn").alias("_qn")] + [F.sum(f"_qx{i}").alias(f"_qx{i}") for i in range(len(sums))]
     for name, p in probs.items():
         pos = F.lit(float(p)) * (F.col("_qn") - 1)
         for side, idx in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
@@ -82,6 +90,7 @@ def quantiles(
     cols = [F.col(c) for c in by]
     if count_name:
         cols.append(F.col("_qn").alias(count_name))
+    cols += [F.col(f"_qx{i}").alias(name) for i, name in enumerate(sums)]
     for name, p in probs.items():
         pos = F.lit(float(p)) * (F.col("_qn") - 1)
         lo, hi = F.col(f"_q_{name}_lo"), F.col(f"_q_{name}_hi")

@@ -254,17 +254,20 @@ def locality_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per-locality volume, prices, market share, unit price and open share of valid ads."""
     ads = valid_ads(spark, base)
     ads = ads.join(broadcast_if_small(_localities(spark, base).select("locality_id", "locality_name")), "locality_id", "left")
-    agg = ads.groupBy("locality_name").agg(
-        F.count("*").alias("ads"),
-        F.sum("last_price").alias("total_price"),
-        F.avg("last_price").alias("mean_price"),
-        ratio(F.sum("last_price"), F.sum("total_area")).alias("price_per_sqm"),
-        ratio(F.count_if(F.col("days_exposition").isNull()), F.count("*")).alias("open_share"),
+    # Valid ads all have a price, so one percentile pass over them also yields the counts and totals.
+    agg = quantiles(
+        ads, ["locality_name"], "last_price", {"median_price": 0.5}, count_name="ads",
+        sums={
+            "total_price": F.col("last_price"),
+            "_area": F.col("total_area"),
+            "_open": F.col("days_exposition").isNull().cast("long"),
+        },
     )
     agg = with_share(agg, "ads", [], "market_share")
-    med = quantiles(ads, ["locality_name"], "last_price", {"median_price": 0.5})
-    out = join_null_safe(agg, med, ["locality_name"], "left")
-    return out.select("locality_name", "ads", "total_price", "mean_price", "median_price", "market_share", "price_per_sqm", "open_share")
+    return agg.select(
+        "locality_name", "ads", "total_price", ratio("total_price", "ads").alias("mean_price"), "median_price",
+        "market_share", ratio("total_price", "_area").alias("price_per_sqm"), ratio("_open", "ads").alias("open_share"),
+    )
 
 
 def monthly_ads_growth(spark: SparkSession, base: str) -> DataFrame:

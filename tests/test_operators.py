@@ -161,6 +161,21 @@ def test_cashflow_payback_golden(spark):
     assert [got[y].payback for y in (2001, 2002, 2003)] == [False, False, True]
 
 
+def test_quantile_sums_cover_the_rows_with_a_value(spark):
+    rng = random.Random(3)
+    rows = [(rng.choice(["a", "b", None]), rng.choice([None, float(rng.randint(1, 30))]), rng.choice([None, rng.randint(0, 5)]))
+            for _ in range(1500)]
+    df = spark.createDataFrame(rows, "g string, v double, w int")
+    got = {r.g: r for r in quantiles(df, ["g"], "v", {"med": 0.5}, count_name="n",
+                                     sums={"w_sum": F.col("w"), "w_n": F.col("w").isNotNull().cast("long")}).collect()}
+    for g in ["a", "b", None]:
+        kept = [(v, w) for k, v, w in rows if k == g and v is not None]
+        assert got[g].n == len(kept)
+        assert got[g].med == pytest.approx(float(np.percentile([v for v, _ in kept], 50)))
+        assert got[g].w_sum == sum(w for _, w in kept if w is not None)
+        assert got[g].w_n == sum(1 for _, w in kept if w is not None)
+
+
 def test_cohort_retention_golden(spark):
     d0 = dt.date(2024, 1, 1)
     rows = [(1, d0), (1, d0 + dt.timedelta(days=2)), (2, d0)]

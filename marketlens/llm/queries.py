@@ -7,19 +7,70 @@ Each function takes a Spark session and the folder that holds
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.decontamination import find_contamination
+from marketlens.llm.mixing import mix_sources
 from marketlens.llm.quality_rules import judge_documents, measure_documents
+from marketlens.llm.sharding import shuffle_into_shards
 from marketlens.llm.simhash import add_fingerprints, link_near_duplicates
-from marketlens.session import reliable_checkpoint
+from marketlens.llm.token_counts import count_tokens
+from marketlens.llm.token_files import read_token_files, write_token_files
+from marketlens.session import new_work_dir, reliable_checkpoint
+
+SHARDS = 24
+CONTEXT_TOKENS = 2048
+END_OF_TEXT = 1
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def _tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def uniform_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A uniform shuffle of the documents into 24 shards, with the size and checksum of each text."""
+    placed = shuffle_into_shards(_table(spark, sf_dir, "documents"), SHARDS)
+    text = F.coalesce("text", F.lit(""))
+    return placed.select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tokens of each document, and whether they exceed a context of 2048."""
+    return count_tokens(_table(spark, sf_dir, "documents"), _tokenizer()).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens",
+        (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
+    )
+
+
+def write_and_read_tokens(docs: DataFrame) -> DataFrame:
+    """Write the documents' token ids below the shared folder and tell what the files hold for each."""
+    path = new_work_dir(docs.sparkSession, "token-files")
+    write_token_files(docs, path, _tokenizer(), END_OF_TEXT)
+    return read_token_files(docs.sparkSession, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Place, length and checksum of each document's token ids, read back from packed files."""
+    return write_and_read_tokens(_table(spark, sf_dir, "documents"))
+
+
+def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words a mix of all sources takes from each document."""
+    return mix_sources(_table(spark, sf_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).cast("long").alias("taken"), "source",
+    )
+
+
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document lie in benchmark passages, and in which items."""
     found = find_contamination(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))

@@ -19,6 +19,7 @@ from marketlens.llm.sharding import shuffle_into_shards
 from marketlens.llm.simhash import add_fingerprints, link_near_duplicates
 from marketlens.llm.token_counts import count_tokens
 from marketlens.llm.token_files import read_token_files, write_token_files
+from marketlens.llm.warc import read_warc, write_warc
 from marketlens.session import new_work_dir, reliable_checkpoint
 
 SHARDS = 24
@@ -92,3 +93,15 @@ def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     prints = add_fingerprints(_table(spark, sf_dir, "documents")).select("doc_id", "fingerprint")
     linked = link_near_duplicates(reliable_checkpoint(prints))
     return linked.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def page_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the pages as WARC files below the shared folder and tell what the files hold for each page."""
+    path = new_work_dir(spark, "page-archive")
+    write_warc(_table(spark, sf_dir, "pages"), path)
+    return read_warc(spark, path).select(
+        F.col("page_id").cast("long").alias("page_id"),
+        F.coalesce(F.octet_length("payload"), "payload_bytes").cast("long").alias("payload_bytes"),
+        F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest"),
+        "record_type", F.col("refers_to").cast("long").alias("refers_to"),
+    )

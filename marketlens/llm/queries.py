@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.decontamination import find_contamination
+from marketlens.llm.licenses import find_notices
 from marketlens.llm.mixing import mix_sources
+from marketlens.llm.quality_model import fit_quality, score_quality
 from marketlens.llm.quality_rules import judge_documents, measure_documents
 from marketlens.llm.sharding import shuffle_into_shards
 from marketlens.llm.simhash import add_fingerprints, link_near_duplicates
@@ -105,3 +107,20 @@ def page_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest"),
         "record_type", F.col("refers_to").cast("long").alias("refers_to"),
     )
+
+
+def document_quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A quality score for each document, learned from labels of two thirds of them; the others are held out."""
+    docs, labels = _table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    scored = score_quality(docs, fit_quality(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The license notices found in each document, how many there are and how well the best one is covered."""
+    return find_notices(_table(spark, sf_dir, "documents")).select(
+        "doc_id", F.size("notices").cast("long").alias("n_notices"),
+        F.array_join(F.array_sort(F.array_distinct("notices.license")), ",").alias("licenses"),
+        F.coalesce(F.array_max("notices.coverage"), F.lit(0.0)).alias("coverage"), "notices",
+    )

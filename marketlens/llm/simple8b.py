@@ -30,24 +30,26 @@ def encode(values: np.ndarray) -> Packed:
     """Pack unsigned integers of up to 64 bits."""
     values = np.asarray(values, np.uint64)
     n = len(values)
-    block_end = np.minimum((np.arange(n) // BLOCK + 1) * BLOCK, n)
-    escaped = values >> np.uint64(PAYLOAD) > 0
-    selector = np.where(escaped, ESCAPE, 1)
+    width = np.frexp(values.astype(np.float64))[1].astype(np.uint8)  # in bits; rounding may only add one
+    block_end = np.minimum((np.arange(0, n, BLOCK) + BLOCK), n)
+    left = (np.repeat(block_end, np.diff(np.append(np.arange(0, n, BLOCK), n))) - np.arange(n)).astype(np.int16)
+    selector = np.where(width > PAYLOAD, ESCAPE, 1).astype(np.uint8)
     for s in range(2, 15):  # a word that holds more values needs a run that also fits with fewer
         count = int(COUNTS[s])
         if count > n:
             break
-        wide = np.concatenate([[0], np.cumsum(values >> np.uint64(PAYLOAD // count) > 0)])
-        at = np.flatnonzero((wide[count:] == wide[:-count]) & (np.arange(count, n + 1) <= block_end[: n - count + 1]))
-        if not len(at):
+        wide = np.zeros(n + 1, np.int32)
+        np.cumsum(width > PAYLOAD // count, out=wide[1:])
+        fits = (wide[count:] == wide[:-count]) & (left[: n - count + 1] >= count)
+        if not fits.any():
             break
-        selector[at] = s
+        selector[: n - count + 1][fits] = s
     # Follow the words of all blocks at once, one word of each block at a time.
-    at, starts = np.arange(0, n, BLOCK), []
+    at, ends, starts = np.arange(0, n, BLOCK), block_end, []
     while len(at):
         starts.append(at)
-        after = at + COUNTS[selector[at]]
-        at = after[after < block_end[at]]
+        at = at + COUNTS[selector[at]]
+        at, ends = at[at < ends], ends[at < ends]
     starts = np.sort(np.concatenate(starts)) if starts else np.empty(0, np.int64)
     kind = selector[starts]
     words = kind.astype(np.uint64) << np.uint64(PAYLOAD)

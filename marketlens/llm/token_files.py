@@ -20,7 +20,7 @@ from marketlens.llm.simple8b import Packed, decode, encode
 from marketlens.llm.words import pieces, word_tokens
 from marketlens.operators.core import broadcast_if_small
 
-GROUP_BYTES = 4 << 20  # of text in a group
+GROUP_BYTES = 8 << 20  # of text in a group
 FORMAT = "part int, start long, doc_ids array<long>, lengths array<long>, words binary, offsets array<long>, escapes binary"
 
 

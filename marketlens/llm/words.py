@@ -11,30 +11,44 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 PIECE_BYTES = 16 << 20  # of text that is split at a time
-REMEMBERED_WORDS = 500_000
-PROBE = ("a b", "Ab,\tc d's\n\n12 e", " é  <x> ", "a|> <| b")
+REMEMBERED_WORDS = 2_000_000
+PROBE = ("a b", "Ab,\tc d's\n\n12 e.", " éA!?  <x>. ", "a|> <| b; B")
+# Stops after a Latin letter or digit at the end of a word.
+STOP = r"([0-9A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{24F}])([.,;:!?]+)([ \t\n\r\f\v]|$)"
 
 
 @lru_cache(maxsize=2)
 def load_tokenizer(path: str):
-    """The tokenizer in ``path``; raises if white space matters to it."""
+    """The tokenizer in ``path``; raises if white space or the case of A-Z matters to it."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a process for every core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    for text in PROBE:
+    for text, tidy in zip(PROBE, tidy_texts(pa.array(PROBE), tokenizer).to_pylist(), strict=True):
         whole = tokenizer.encode(text, add_special_tokens=False).ids
-        if whole != [i for word in text.split() for i in tokenizer.encode(word, add_special_tokens=False).ids]:
-            raise ValueError(f"{path}: tokens depend on white space, so words can't be tokenized one by one")
+        if whole != [i for word in tidy.split() for i in tokenizer.encode(word, add_special_tokens=False).ids]:
+            raise ValueError(f"{path}: tokens depend on white space or case, so words can't be tokenized one by one")
     return tokenizer
 
 
+def tidy_texts(texts: pa.Array, tokenizer) -> pa.Array:
+    """The texts with fewer distinct words and the same tokens: lower case, and stops as words of their own.
+
+    Texts in which a change of case might make or break a special token stay as they are.
+    """
+    tidy = pc.ascii_lower(pc.replace_substring_regex(texts, pattern=STOP, replacement=r"\1 \2\3"))
+    for token in tokenizer.get_added_tokens_decoder().values():
+        tidy = pc.if_else(pc.match_substring(texts, token.content, ignore_case=True), texts, tidy)
+    return tidy
+
+
 def pieces(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[pa.Array]:
     """Runs of rows of about ``limit`` bytes, longer only for a single text; null is an empty text."""
     texts = pc.fill_null(texts, "")
@@ -55,27 +69,42 @@ class WordTokens:
     """Token ids of words, remembered up to a number of words."""
 
     def __init__(self, path: str):
-        self.tokenizer, self.known = load_tokenizer(path), {}
-
-    def ids(self, words: list[str]) -> list[np.ndarray]:
+        self.tokenizer = load_tokenizer(path)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}  # number of each word
+        self.ends, self.flat = np.zeros(1, np.int64), np.empty(0, np.uint32)
+
+    def _new_ids(self, words: list[str]) -> list[list[int]]:
+        # A lower-case ASCII word is left alone by every step before the model.
+        plain, model = [w.isascii() and w.isalpha() and w.islower() for w in words], self.tokenizer.model
+        others = iter(self.tokenizer.encode_batch_fast([w for w, p in zip(words, plain, strict=True) if not p], add_special_tokens=False))
+        return [[t.id for t in model.tokenize(w)] if p else next(others).ids for w, p in zip(words, plain, strict=True)]
+
+    def _numbers(self, words: list[str]) -> np.ndarray:
+        if len(self.known) > REMEMBERED_WORDS:
+            self._forget()
         known = self.known
-        if new := [w for w in words if w not in known]:
-            if len(known) + len(new) > REMEMBERED_WORDS:
-                known = {w: known[w] for w in words if w in known}
-                self.known = known if len(words) <= REMEMBERED_WORDS else {}
-            encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            known.update((w, np.array(e.ids, np.uint32)) for w, e in zip(new, encoded, strict=True))
-        return [known[w] for w in words]
+        numbers = np.fromiter((known.get(w, -1) for w in words), np.int64, len(words))
+        missing = np.flatnonzero(numbers < 0)
+        if len(missing):
+            new = [words[i] for i in missing]
+            ids = self._new_ids(new)
+            numbers[missing] = np.arange(len(known), len(known) + len(new))
+            known.update(zip(new, numbers[missing].tolist(), strict=True))
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(i) for i in ids])])
+            self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(ids), np.uint32)])
+        return numbers
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts, how many each text has)."""
-        starts, numbers, words = split_words(texts)
-        ids = self.ids(words.to_pylist())
-        length = np.fromiter(map(len, ids), np.int64, len(ids))
-        begin, flat = np.cumsum(length) - length, np.concatenate([*ids, np.empty(0, np.uint32)])
-        each = length[numbers]
+        starts, numbers, words = split_words(tidy_texts(texts, self.tokenizer))
+        numbers = self._numbers(words.to_pylist())[numbers]
+        begin, each = self.ends[numbers], self.ends[numbers + 1] - self.ends[numbers]
         end = np.cumsum(each)
-        out = flat[np.repeat(begin[numbers] - (end - each), each) + np.arange(int(each.sum()))]
+        total = int(end[-1]) if len(end) else 0
+        out = self.flat[np.repeat(begin - (end - each), each) + np.arange(total)]
         return out, np.diff(np.concatenate([[0], end])[starts])
 
 

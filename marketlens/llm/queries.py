@@ -49,10 +49,10 @@ def uniform_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tokens of each document, and whether they exceed a context of 2048."""
-    return count_tokens(_table(spark, sf_dir, "documents"), _tokenizer()).select(
-        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens",
-        (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
-    )
+    # The size is taken first, so that the counts are not joined to the texts.
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    counted = count_tokens(_table(spark, sf_dir, "documents").withColumn("n_bytes", size), _tokenizer())
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
 
 def write_and_read_tokens(docs: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Counts tokens without materialising their ids.
 
-Documents are reduced to how often each pre-token (a word between white space)
-occurs. The pieces of a pre-token are counted once: the most frequent ones go
+Documents are reduced to how often each pre-token (a word between white space,
+or the stops after it) occurs. The pieces of a pre-token are counted once: the most frequent ones go
 to every task as a table of bounded size, and all others meet their documents
 in a join.
 """
@@ -16,18 +16,26 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.words import load_tokenizer, pieces, split_words
+from marketlens.llm.words import load_tokenizer, pieces, split_words, tidy_texts
 from marketlens.session import reliable_checkpoint
 
-FREQUENT_WORDS = 200_000
+FREQUENT_WORDS = 400_000
 LONGEST_FREQUENT = 40  # characters; with the number above, this bounds what every task receives
 
 
-def _word_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for texts in pieces(batch.column(0)):
-            _, numbers, words = split_words(texts)
-            yield pa.RecordBatch.from_arrays([words, pa.array(np.bincount(numbers, minlength=len(words)))], ["word", "times"])
+def _repeated_words(path: str) -> Callable:
+    """How often words occur in a piece of text, without those that occur once: they are not among the frequent ones."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = load_tokenizer(path)
+        for batch in batches:
+            for texts in pieces(batch.column(0)):
+                _, numbers, words = split_words(tidy_texts(texts, tokenizer))
+                times = np.bincount(numbers, minlength=len(words))
+                often = np.flatnonzero(times > 1)
+                yield pa.RecordBatch.from_arrays([words.take(pa.array(often)), pa.array(times[often])], ["word", "times"])
+
+    return count
 
 
 def _count_pieces(path: str) -> Callable:
@@ -40,17 +48,17 @@ def _count_pieces(path: str) -> Callable:
     return count
 
 
-def _known_tokens(table) -> Callable:
+def _known_tokens(path: str, table) -> Callable:
     """Per row: the tokens of frequent words, and the other words with their frequencies."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, counts = table.value
+        tokenizer, (words, counts) = load_tokenizer(path), table.value
         words = pa.array(words, pa.string())
         counts = np.append(counts, 0)  # the last one is for words outside the table
         for batch in batches:
             at = 0
             for texts in pieces(batch.column("text")):
-                starts, numbers, own = split_words(texts)
+                starts, numbers, own = split_words(tidy_texts(texts, tokenizer))
                 place = pc.index_in(own, words)
                 tokens = np.concatenate([[0], np.cumsum(counts[pc.fill_null(place, -1).to_numpy()][numbers])])
                 row = np.repeat(np.arange(len(texts)), np.diff(starts))
@@ -77,7 +85,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFra
     numbered twice.
     """
     spark = docs.sparkSession
-    words = docs.select(F.col(text).cast("string")).mapInArrow(_word_frequencies, "word string, times long")
+    words = docs.select(F.col(text).cast("string")).mapInArrow(_repeated_words(tokenizer), "word string, times long")
     frequent = (
         words.where((F.length("word") <= LONGEST_FREQUENT) & (F.col("word") != ""))
         .groupBy("word").agg(F.sum("times").alias("times"))
@@ -89,7 +97,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFra
     numbered = docs.withColumn("__row", F.monotonically_increasing_id())
     rows = numbered.select(F.col("__row").alias("row"), F.col(text).cast("string").alias("text"))
     rows = reliable_checkpoint(
-        rows.mapInArrow(_known_tokens(table), "row long, known long, others array<struct<word: string, times: long>>")
+        rows.mapInArrow(_known_tokens(tokenizer, table), "row long, known long, others array<struct<word: string, times: long>>")
     )
     others = rows.select("row", F.inline("others")).where("word != ''")
     pieces_of = others.select("word").distinct().mapInArrow(_count_pieces(tokenizer), "word string, pieces long")

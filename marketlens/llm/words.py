@@ -17,8 +17,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 16 << 20  # of text that is split at a time
-REMEMBERED_WORDS = 2_000_000
+PIECE_BYTES = 8 << 20  # of text that is split at a time
+REMEMBERED_WORDS = 1_000_000
 PROBE = ("a b", "Ab,\tc d's\n\n12 e.", " éA!?  <x>. ", "a|> <| b; B")
 # Stops after a Latin letter or digit at the end of a word.
 STOP = r"([0-9A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{24F}])([.,;:!?]+)([ \t\n\r\f\v]|$)"

@@ -69,7 +69,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, text: str = "text", doc: str
     known = known.orderBy(F.xxhash64(doc), doc).limit(LABELLED_ROWS)
     rows = docs.select(doc, F.col(text).alias("__text")).join(F.broadcast(known), doc)
     rows = rows.select(_statistics("__text").alias("x"), F.col("__label").alias("y")).orderBy("x", "y").toPandas()
-    return fit(np.array(rows["x"].tolist()).reshape(len(rows), -1), rows["y"].to_numpy(float))
+    return fit(np.array(rows["x"].tolist(), float), rows["y"].to_numpy(float))
 
 
 def score_quality(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:

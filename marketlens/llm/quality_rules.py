@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.arrays import covered, grams, hashes, let, words
 from marketlens.operators.core import broadcast_if_small
+from marketlens.session import reliable_checkpoint
 
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 20
@@ -85,6 +86,7 @@ def host_failure_rates(measured: DataFrame, host: str = "source") -> DataFrame:
         .groupBy(F.col(host).alias("host"))
         .agg(F.count("*").alias("documents"), F.sum(F.col("base_failed").cast("long")).alias("failed"))
     )
+    hosts = reliable_checkpoint(hosts)  # the documents are measured once for it
     rate = F.col("failed") / F.col("documents")
     n, failed, squares, spread, k = hosts.agg(
         F.coalesce(F.sum("documents"), F.lit(0)),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -57,7 +58,8 @@ def parse_types(df: DataFrame, spec: Mapping[str, tuple[str, str]]) -> DataFrame
         elif kind in ("double", "long", "int"):
             parsed = F.regexp_replace(strip_ws(raw), rf"(?:{WHITESPACE}|,)+", "").try_cast(kind)
         elif kind.startswith("json:"):
-            parsed = F.from_json(F.col(raw), kind[5:], {"mode": "PERMISSIVE"})
+            # Malformed text would give a struct of nulls instead of null.
+            parsed = F.when(F.try_parse_json(F.col(raw)).isNotNull(), F.from_json(F.col(raw), kind[5:]))
         else:
             raise ValueError(f"unknown kind {kind}")
         out = out.withColumn(target, parsed).withColumn(f"{target}_failed", parse_failed(raw, F.col(target)))
@@ -188,7 +190,7 @@ def split_values(df: DataFrame, column: str, separator: str = ";", name: str = "
     row always sum to 1.
     """
     pieces = F.array_distinct(
-        F.filter(F.transform(F.split(F.col(column), separator), lambda p: strip_ws(p)), lambda p: p != "")
+        F.filter(F.transform(F.split(F.col(column), re.escape(separator)), lambda p: strip_ws(p)), lambda p: p != "")
     )
     tmp = df.withColumn("_pieces", F.coalesce(pieces, F.array().cast("array<string>")))
     n = F.size("_pieces")

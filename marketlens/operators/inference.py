@@ -91,10 +91,12 @@ def rank_sum_test(df: DataFrame, group: str, value: str, a, b, by: Sequence[str]
         F.sum(F.col("_na") * midrank).alias("_ra"),
         F.sum(F.pow(F.col("_t").cast("double"), 3) - F.col("_t")).alias("_ties"),
     )
-    n = F.col("n_a") + F.col("n_b")
-    u = F.col("_ra") - F.col("n_a") * (F.col("n_a") + 1) / 2.0
-    mu = F.col("n_a") * F.col("n_b") / 2.0
-    sigma2 = F.col("n_a") * F.col("n_b") / 12.0 * ((n + 1) - F.try_divide(F.col("_ties"), n * (n - 1)))
+    # Products of large counts exceed whole numbers.
+    n_a, n_b = F.col("n_a").cast("double"), F.col("n_b").cast("double")
+    n = n_a + n_b
+    u = F.col("_ra") - n_a * (n_a + 1) / 2.0
+    mu = n_a * n_b / 2.0
+    sigma2 = n_a * n_b / 12.0 * ((n + 1) - F.try_divide(F.col("_ties"), n * (n - 1)))
     ok = (F.col("n_a") > 0) & (F.col("n_b") > 0) & (sigma2 > 0)
     s = s.withColumn("u", F.when(ok, u)).withColumn(
         "z", F.when(ok, (u - mu - 0.5 * F.signum(u - mu)) / F.sqrt(sigma2))
@@ -137,7 +139,7 @@ def independence_test(df: DataFrame, row: str, col: str, by: Sequence[str] = (),
         F.sum("_o").alias("n"),
         F.count_distinct(row).alias("rows"),
         F.count_distinct(col).alias("cols"),
-        F.sum(F.col("_o") * F.col("_o") / (F.col("_r") * F.col("_c"))).alias("_s"),
+        F.sum(F.col("_o") / F.col("_r") * (F.col("_o") / F.col("_c"))).alias("_s"),
     )
     s = s.withColumn("_s", F.col("_s") * F.col("n"))
     ok = (F.col("rows") > 1) & (F.col("cols") > 1)

@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.text import locality_key
+from marketlens.functions.text import clean_lower, locality_key
 from marketlens.operators.clean import bucketize, fill_missing, filter_rows, handle_outliers, to_long
-from marketlens.operators.core import broadcast_if_small, join_null_safe, ratio, top_k, with_share
+from marketlens.operators.core import broadcast_if_small, join_null_safe, ratio, top_k, with_share, with_total
 from marketlens.operators.explore import profile_columns
 from marketlens.operators.market import dense_series, duration_band, seasonal_indices
 from marketlens.operators.marts import box_summary, histogram
 from marketlens.operators.ordered import quantiles, quantiles_of
 from marketlens.session import new_work_dir
+from marketlens.sources.sinks import write_dataset
 from marketlens.sources.sql import run_sql
 from marketlens.sources.tables import SCHEMAS, load, table_path, validate_schema
 
@@ -174,6 +175,78 @@ def realty_seasonal_peaks(spark: SparkSession, base: str, first_year: int = 2015
     )
 
 
+def realty_segment_peaks(
+    spark: SparkSession, base: str, first_year: int = 2015, last_year: int = 2018, k: int = 3
+) -> DataFrame:
+    """The ``k`` busiest calendar months of ad publication and of removal per region and settlement type.
+
+    Shows when to advertise in each segment. Only complete years count, so
+    every calendar month occurs equally often. An ad whose flat has no known
+    locality belongs to the segment without region and type.
+    """
+    ads = _ads_flats(spark, base, ["locality_id"]).where(F.col("last_price") > 0)
+    published = F.col("first_day_exposition")
+    removed = F.date_add(published, F.col("days_exposition").cast("int"))
+    dated = ads.select("locality_id", F.inline(F.array(
+        F.struct(F.lit("published").alias("activity"), published.alias("day")),
+        F.struct(F.lit("removed").alias("activity"), removed.alias("day")),
+    ))).where(F.year("day").between(first_year, last_year))
+    places = load(spark, base, "localities").select(
+        "locality_id", "region_name", clean_lower("settlement_type").alias("settlement_type")
+    )
+    segment = ["region_name", "settlement_type", "activity"]
+    months = dated.join(broadcast_if_small(places), "locality_id", "left").groupBy(*segment, F.month("day").alias("month"))
+    months = with_total(months.agg(F.count("*").alias("ads")), "ads", segment, "_year")
+    top = top_k(months, segment, [F.col("ads").desc(), F.col("month").asc()], k)
+    return top.select(
+        "region_name", "settlement_type", "activity", F.col("rank").cast("int"), F.col("month").cast("int"), "ads",
+        (F.col("ads") * 12 / F.col("_year")).alias("season_index"),
+    )
+
+
+# Levels of the dashboard mart: the columns, besides the month, that each of them is broken down by.
+DASHBOARD_LEVELS = {
+    "month": [], "month_area": ["area_group"], "month_type": ["settlement_type"], "month_area_rooms": ["area_group", "rooms"],
+}
+
+
+def dashboard(spark: SparkSession, base: str) -> DataFrame:
+    """Ads, flats, prices and time on market per month at each dashboard level.
+
+    Every ad counts once at each level, so distinct flats and medians are
+    computed there instead of being derived from finer levels.
+    """
+    ads = _labelled_ads(spark, base).where("passed")
+    types = load(spark, base, "localities").select("locality_id", clean_lower("settlement_type").alias("settlement_type"))
+    ads = ads.join(broadcast_if_small(types), "locality_id", "left").withColumn("area_group", area_group())
+    parts = {"area_group": "string", "settlement_type": "string", "rooms": "int"}
+    levels = F.array(*[
+        F.struct(F.lit(level).alias("level"), *[(F.col(c) if c in used else F.lit(None).cast(t)).alias(c) for c, t in parts.items()])
+        for level, used in DASHBOARD_LEVELS.items()
+    ])
+    rows = ads.select(
+        F.trunc("first_day_exposition", "month").alias("month"), "flat_id", "last_price", "total_area", "days_exposition",
+        F.inline(levels),
+    )
+    keys = ["level", "month", *parts]
+    counts = rows.groupBy(*keys).agg(
+        F.count("*").alias("ads"), F.count_distinct("flat_id").alias("flats"), F.count("days_exposition").alias("closed_ads")
+    )
+    measures = {"price": F.col("last_price"), "sqm": ratio("last_price", "total_area"), "days": F.col("days_exposition")}
+    medians = quantiles_of(rows, keys, measures, {"median": 0.5})
+    return join_null_safe(counts, medians, keys).select(
+        *keys, "ads", "flats", "closed_ads", F.col("price_median").alias("median_price"),
+        F.col("sqm_median").alias("median_price_per_sqm"), F.col("days_median").alias("median_days"),
+    )
+
+
+def realty_dashboard_mart(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Monthly real-estate dashboard table with subtotals, written partitioned by month and read back."""
+    path, mart = f"{out_dir or new_work_dir(spark, 'realty_dashboard_mart')}/dashboard", dashboard(spark, base)
+    write_dataset(mart, path, partition_by=["month"])
+    return spark.read.parquet(path).select(*mart.columns)
+
+
 def flats_profile(spark: SparkSession, base: str) -> DataFrame:
     """Profile of every flats column."""
     return profile_columns(load(spark, base, "flats"))
@@ -441,7 +514,9 @@ __all__ = [
     "price_per_sqm_histogram",
     "price_per_sqm_top_localities",
     "realty_ads_ingest",
+    "realty_dashboard_mart",
     "realty_seasonal_peaks",
+    "realty_segment_peaks",
     "realty_segment_report",
     "time_on_market_bands",
 ]
@@ -508,6 +583,45 @@ SELECT CAST(month AS INTEGER) AS month, CAST(published AS BIGINT) AS published,
 FROM grid
 """
 
+_PLACES = r"""places AS (
+  SELECT locality_id, region_name,
+         lower(regexp_replace(settlement_type, '^[\s\x{00A0}\x{2007}\x{202F}\x{FEFF}]+|[\s\x{00A0}\x{2007}\x{202F}\x{FEFF}]+$', '', 'g')) AS settlement_type
+  FROM localities)"""
+
+SEGMENT_PEAKS_SQL = "WITH " + _PLACES + r""",
+ads AS (
+  SELECT p.region_name, p.settlement_type, a.first_day_exposition AS pub,
+         CAST(a.first_day_exposition + CAST(trunc(a.days_exposition) AS INTEGER) AS DATE) AS rem
+  FROM flat_ads a JOIN flats f ON f.flat_id = a.flat_id LEFT JOIN places p ON p.locality_id = f.locality_id
+  WHERE a.last_price > 0),
+dated AS (SELECT region_name, settlement_type, 'published' AS activity, pub AS day FROM ads
+          UNION ALL SELECT region_name, settlement_type, 'removed', rem FROM ads),
+months AS (SELECT region_name, settlement_type, activity, CAST(month(day) AS INTEGER) AS month, count(*) AS ads
+           FROM dated WHERE year(day) BETWEEN 2015 AND 2018 GROUP BY ALL)
+SELECT region_name, settlement_type, activity,
+       CAST(row_number() OVER (PARTITION BY region_name, settlement_type, activity ORDER BY ads DESC, month) AS INTEGER) AS rank,
+       month, ads, ads / (sum(ads) OVER (PARTITION BY region_name, settlement_type, activity) / 12.0) AS season_index
+FROM months QUALIFY rank <= 3
+"""
+
+REALTY_DASHBOARD_SQL = "WITH " + _PLACES + r""",
+ads AS (
+  SELECT CAST(date_trunc('month', a.first_day_exposition) AS DATE) AS month, a.flat_id, a.last_price, a.days_exposition,
+         a.last_price / f.total_area AS sqm, CASE WHEN f.locality_id = 1 THEN 'capital' ELSE 'region' END AS area_group,
+         p.settlement_type, f.rooms
+  FROM flat_ads a JOIN flats f ON f.flat_id = a.flat_id LEFT JOIN places p ON p.locality_id = f.locality_id
+  WHERE a.last_price > 0 AND f.total_area > 0
+    AND (f.living_area IS NULL OR f.living_area <= f.total_area) AND (f.floors_total IS NULL OR f.floor <= f.floors_total)),
+levels AS (SELECT unnest(['month', 'month_area', 'month_type', 'month_area_rooms']) AS level)
+SELECT level, month, CASE WHEN level LIKE 'month_area%' THEN area_group END AS area_group,
+       CASE WHEN level = 'month_type' THEN settlement_type END AS settlement_type,
+       CASE WHEN level = 'month_area_rooms' THEN rooms END AS rooms,
+       count(*) AS ads, count(DISTINCT flat_id) AS flats, count(days_exposition) AS closed_ads,
+       quantile_cont(last_price, 0.5) AS median_price, quantile_cont(sqm, 0.5) AS median_price_per_sqm,
+       quantile_cont(days_exposition, 0.5) AS median_days
+FROM ads CROSS JOIN levels GROUP BY 1, 2, 3, 4, 5
+"""
+
 SETTLEMENT_YEAR_REPORT_SQL = r"""
 WITH r AS (
   SELECT translate(regexp_replace(l.locality_name, '^[\s\x{00A0}\x{2007}\x{202F}\x{FEFF}]+|[\s\x{00A0}\x{2007}\x{202F}\x{FEFF}]+$', '', 'g'), 'ёЁ', 'еЕ') AS locality_name,

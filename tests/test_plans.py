@@ -11,7 +11,7 @@ WRITING = {
     "realty_ads_ingest", "realty_segment_report", "flat_validity_filter", "startup_company_dataset",
     "startup_funding_report", "book_usage_metrics", "book_city_hours_test", "ticket_orders_ingest",
     "ticket_dashboard_mart", "ticket_preference_report", "ticket_mart_refresh", "late_orders_report",
-    "acquisition_roots",
+    "acquisition_roots", "realty_dashboard_mart",
 }
 JOBS = [(m, n) for m in (realty, startups, books, tickets) for n in m.__all__ if n not in WRITING]
 

@@ -9,6 +9,8 @@ CASES = [
     (realty.realty_ads_ingest, realty.CLEAN_ADS_SQL),
     (realty.realty_segment_report, realty.SEGMENT_REPORT_SQL),
     (realty.realty_seasonal_peaks, realty.MONTHLY_SEASONALITY_SQL),
+    (realty.realty_segment_peaks, realty.SEGMENT_PEAKS_SQL),
+    (realty.realty_dashboard_mart, realty.REALTY_DASHBOARD_SQL),
     (realty.parameterised_sql_query, realty.SETTLEMENT_YEAR_REPORT_SQL),
     (realty.flat_validity_filter, realty.FLAT_VALIDITY_SQL),
     (realty.ceiling_height_fill, realty.CEILING_FILL_SQL),

@@ -47,12 +47,13 @@ def _p_value(stat: Column, dist_df: Column | None, alternative: str) -> Column:
 
 
 def t_test(
-    df: DataFrame, group: str, value: str, a, b, by: Sequence[str] = (), alternative: str = "two-sided", alpha: float = ALPHA
+    df: DataFrame, group: str, value: str, a, b, by: Sequence[str] = (), alternative: str = "two-sided", alpha: float = ALPHA,
+    both_vary: bool = False,
 ) -> DataFrame:
     """Welch's two-sample t test of group ``a`` against ``b`` (t > 0 when a's mean is larger).
 
     Statistics are null when a group has fewer than 2 observations or both
-    variances are 0.
+    variances are 0; with ``both_vary``, also when only one of them is.
     """
     by = list(by)
     v = F.col(value).cast("double")
@@ -63,7 +64,7 @@ def t_test(
         F.var_samp(F.when(ga, v)).alias("_var_a"), F.var_samp(F.when(gb, v)).alias("_var_b"),
     )
     va, vb = F.col("_var_a") / F.col("n_a"), F.col("_var_b") / F.col("n_b")
-    ok = (F.col("n_a") >= 2) & (F.col("n_b") >= 2) & ((va + vb) > 0)
+    ok = (F.col("n_a") >= 2) & (F.col("n_b") >= 2) & ((F.least(va, vb) if both_vary else va + vb) > 0)
     t = F.when(ok, (F.col("mean_a") - F.col("mean_b")) / F.sqrt(va + vb))
     dof = F.when(ok, (va + vb) * (va + vb) / (va * va / (F.col("n_a") - 1) + vb * vb / (F.col("n_b") - 1)))
     s = s.withColumn("t", t).withColumn("df", dof)

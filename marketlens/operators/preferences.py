@@ -106,10 +106,13 @@ def preference_switching(
 
 
 def device_activity(df: DataFrame, user: str, device: str, order: str, revenue: str, by: Sequence[str] = ()) -> DataFrame:
-    """Per device: orders, buyers, orders per buyer, revenue and shares of orders and revenue."""
+    """Per device: orders, buyers, orders per buyer, revenue and shares of orders and revenue.
+
+    ``df`` holds one row per order.
+    """
     by = list(by)
     out = df.groupBy(*by, device).agg(
-        F.count_distinct(order).alias("orders"), F.count_distinct(user).alias("buyers"), F.sum(revenue).alias("revenue")
+        F.count(order).alias("orders"), F.count_distinct(user).alias("buyers"), F.sum(revenue).alias("revenue")
     )
     out = out.withColumn("orders_per_buyer", ratio("orders", "buyers"))
     return with_share(with_share(out, "orders", by, "order_share"), "revenue", by, "revenue_share")

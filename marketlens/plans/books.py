@@ -21,12 +21,13 @@ from marketlens.sources.tables import load
 CITY_A, CITY_B = "Стольноград", "Северопольск"
 
 
-def distinct_usage(spark: SparkSession, base: str) -> DataFrame:
-    return load(spark, base, "book_usage").distinct()
+def distinct_usage(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    """One row per usage_id with the named ``columns``; re-sent rows are exact copies."""
+    return load(spark, base, "book_usage").select("usage_id", *columns).distinct()
 
 
 def usage_metrics(spark: SparkSession, base: str) -> DataFrame:
-    u = distinct_usage(spark, base)
+    u = distinct_usage(spark, base, "city", "user_id", "usage_date", "hours", "format", "content_id")
     out = u.groupBy("city").agg(
         F.count_distinct("user_id").alias("users"),
         F.count_distinct("user_id", "usage_date").alias("active_days"),
@@ -50,7 +51,7 @@ def book_usage_metrics(spark: SparkSession, base: str, out_dir: str | None = Non
 
 def _city_groups(spark: SparkSession, base: str) -> DataFrame:
     """Per user: summed hours and the single city they belong to (null when several or none)."""
-    u = distinct_usage(spark, base)
+    u = distinct_usage(spark, base, "user_id", "hours", "city")
     return u.groupBy("user_id").agg(
         F.sum("hours").alias("hours"),
         F.count_distinct("city").alias("_cities"),
@@ -88,7 +89,7 @@ def book_topics_split(spark: SparkSession, base: str) -> DataFrame:
 
 def hours_by_format(spark: SparkSession, base: str) -> DataFrame:
     """Rows, users, hours, hours per user and share of hours per format."""
-    u = distinct_usage(spark, base)
+    u = distinct_usage(spark, base, "format", "user_id", "hours")
     out = u.groupBy("format").agg(F.count("*").alias("rows"), F.count_distinct("user_id").alias("users"), F.sum("hours").alias("hours"))
     out = out.withColumn("hours_per_user", ratio("hours", "users"))
     return with_share(out, "hours", [], "hours_share").select("format", "rows", "users", "hours", "hours_per_user", "hours_share")
@@ -110,7 +111,7 @@ def book_active_users(spark: SparkSession, base: str) -> DataFrame:
 
 def book_popularity(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """Top titles per format by distinct users, then hours."""
-    u = distinct_usage(spark, base).where(F.col("hours") > 0)
+    u = distinct_usage(spark, base, "format", "content_id", "user_id", "hours").where(F.col("hours") > 0)
     per_title = u.groupBy("format", "content_id").agg(F.count_distinct("user_id").alias("users"), F.sum("hours").alias("hours"))
     ranked = top_k(per_title, ["format"], [F.col("users").desc(), F.col("hours").desc(), F.col("content_id").asc()], k)
     books = broadcast_if_small(load(spark, base, "books").select("content_id", "title", "author_name"))
@@ -120,7 +121,7 @@ def book_popularity(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
 
 def author_hours_share(spark: SparkSession, base: str) -> DataFrame:
     """Share of all hours, and the audio share, per author."""
-    u = distinct_usage(spark, base)
+    u = distinct_usage(spark, base, "content_id", "user_id", "hours", "format")
     books = broadcast_if_small(load(spark, base, "books").select("content_id", strip_ws("author_name").alias("author_name")))
     j = u.join(books, "content_id", "left")
     out = j.groupBy("author_name").agg(
@@ -134,7 +135,7 @@ def author_hours_share(spark: SparkSession, base: str) -> DataFrame:
 
 def user_group_samples(spark: SparkSession, base: str) -> DataFrame:
     """One summed observation per user and city, flagging users seen in several cities."""
-    u = distinct_usage(spark, base).where(F.col("city").isNotNull() & F.col("user_id").isNotNull())
+    u = distinct_usage(spark, base, "user_id", "city", "usage_date", "hours", "sessions").where(F.col("city").isNotNull() & F.col("user_id").isNotNull())
     obs = u.groupBy("user_id", "city").agg(
         F.count("*").alias("rows"), F.sum("hours").alias("hours"), F.sum("sessions").alias("sessions"),
         F.count_distinct("usage_date").alias("days"),
@@ -146,7 +147,7 @@ def user_group_samples(spark: SparkSession, base: str) -> DataFrame:
 
 def book_platform_activity(spark: SparkSession, base: str) -> DataFrame:
     """Users, hours, sessions and hour shares per platform and format, with an 'all' format scope."""
-    u = distinct_usage(spark, base).withColumn("platform", clean_lower("platform"))
+    u = distinct_usage(spark, base, "platform", "format", "user_id", "hours", "sessions").withColumn("platform", clean_lower("platform"))
     g = u.groupingSets([["platform", "format"], ["platform"]], "platform", "format").agg(
         F.count("*").alias("rows"), F.count_distinct("user_id").alias("users"), F.sum("hours").alias("hours"),
         F.sum("sessions").alias("sessions"), F.grouping("format").alias("_all"),

@@ -45,9 +45,13 @@ def raw_orders(spark: SparkSession, base: str) -> DataFrame:
     return load(spark, base, "ticket_orders")
 
 
-def distinct_orders(spark: SparkSession, base: str) -> DataFrame:
-    """One row per order_id (re-delivered copies are identical), combined map-side."""
-    return raw_orders(spark, base).dropDuplicates(["order_id"])
+def distinct_orders(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    """One row per order_id with the named ``columns``.
+
+    Re-delivered copies are identical, so the selected columns are too. Distinct
+    rows are found by hashing and only these columns are read and shuffled.
+    """
+    return raw_orders(spark, base).select("order_id", *columns).distinct()
 
 
 def with_device(df: DataFrame) -> DataFrame:
@@ -73,9 +77,9 @@ def with_rub_rate(df: DataFrame, spark: SparkSession, base: str) -> DataFrame:
 
 
 def with_rub(df: DataFrame, spark: SparkSession, base: str) -> DataFrame:
-    """Add ``revenue_rub`` and ``total_rub`` (null when no rate exists yet)."""
-    r = with_rub_rate(df, spark, base)
-    return r.withColumn("revenue_rub", F.col("revenue") * F.col("rate")).withColumn("total_rub", F.col("total") * F.col("rate"))
+    """Add ``revenue_rub``, and ``total_rub`` if there is a total (null when no rate exists yet)."""
+    amounts = [c for c in ("revenue", "total") if c in df.columns]
+    return with_rub_rate(df, spark, base).withColumns({f"{c}_rub": F.col(c) * F.col("rate") for c in amounts})
 
 
 def events(spark: SparkSession, base: str) -> DataFrame:
@@ -114,7 +118,10 @@ INGEST_COLUMNS = [
 
 def ingested_orders(spark: SparkSession, base: str) -> DataFrame:
     """Distinct orders with clean device, rouble amounts, order date and event attributes."""
-    o = with_device(distinct_orders(spark, base))
+    o = with_device(distinct_orders(
+        spark, base, "user_id", "created_ts", "device_type", "currency_code", "revenue", "total", "tickets_count",
+        "service_name", "event_id",
+    ))
     o = with_rub(o, spark, base).withColumn("order_date", F.to_date("created_ts"))
     e = events(spark, base).select("event_id", "event_type_main", "region_name", "city_name").withColumn("_known", F.lit(True))
     return o.join(broadcast_if_small(e), "event_id", "left")
@@ -177,7 +184,7 @@ def ticket_dashboard_mart(spark: SparkSession, base: str, out_dir: str | None =
 
 
 def preference_report(spark: SparkSession, base: str) -> DataFrame:
-    o = with_device(with_events(distinct_orders(spark, base), spark, base, how="inner"))
+    o = with_device(with_events(distinct_orders(spark, base, "event_id", "device_type", "created_ts"), spark, base, how="inner"))
     o = o.withColumn("scope", F.explode(F.array(F.lit("all"), F.col("device"))))
     s = preference_shift(o, "event_type_main", "created_ts", SUMMER, AUTUMN, by=["scope"])
     return s.select(
@@ -207,7 +214,7 @@ def order_day_coverage(spark: SparkSession, base: str) -> DataFrame:
 
 def service_concentration(spark: SparkSession, base: str) -> DataFrame:
     """Herfindahl index, top-3 share and top seller of revenue per region."""
-    o = with_events(distinct_orders(spark, base), spark, base, how="inner").where(F.col("revenue") > 0)
+    o = with_events(distinct_orders(spark, base, "event_id", "service_name", "revenue"), spark, base, how="inner").where(F.col("revenue") > 0)
     c = market_concentration(o, "service_name", "revenue", ["region_name"], k=3)
     return c.select(
         "region_name", F.col("players").alias("sellers"), F.col("total").alias("revenue"), "hhi",
@@ -215,8 +222,9 @@ def service_concentration(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def _rub_orders(spark: SparkSession, base: str) -> DataFrame:
-    return with_rub(distinct_orders(spark, base), spark, base)
+def _rub_orders(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    """Distinct orders with their time, rouble revenue and the named ``columns``."""
+    return with_rub(distinct_orders(spark, base, "created_ts", "currency_code", "revenue", *columns), spark, base)
 
 
 def ticket_revenue_moving_average(spark: SparkSession, base: str) -> DataFrame:
@@ -228,13 +236,13 @@ def ticket_revenue_moving_average(spark: SparkSession, base: str) -> DataFrame:
 
 def buyer_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
     """Weekly retention of buyers by the week of their first order."""
-    r = cohort_retention(distinct_orders(spark, base), "user_id", "created_ts", "week")
+    r = cohort_retention(distinct_orders(spark, base, "user_id", "created_ts"), "user_id", "created_ts", "week")
     return r.select(F.col("cohort").alias("cohort_week"), F.col("age").cast("int"), "cohort_size", "active", "retention")
 
 
 def buyer_lifetime_value(spark: SparkSession, base: str) -> DataFrame:
     """Cumulative rouble revenue per original cohort member by weekly cohort and age."""
-    r = lifetime_value(_rub_orders(spark, base), "user_id", "created_ts", "revenue_rub", "week")
+    r = lifetime_value(_rub_orders(spark, base, "user_id"), "user_id", "created_ts", "revenue_rub", "week")
     return r.select(
         F.col("cohort").alias("cohort_week"), F.col("age").cast("int"), "cohort_size", F.col("revenue").cast("double"),
         "cum_revenue", "ltv",
@@ -243,7 +251,7 @@ def buyer_lifetime_value(spark: SparkSession, base: str) -> DataFrame:
 
 def ticket_revenue_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Monthly revenue, orders, buyers and per-buyer metrics per device and for all devices."""
-    o = with_device(_rub_orders(spark, base)).withColumn("month", period_start("created_ts", "month"))
+    o = with_device(_rub_orders(spark, base, "user_id", "device_type", "tickets_count")).withColumn("month", period_start("created_ts", "month"))
     g = o.groupingSets([["month", "device"], ["month"]], "month", "device").agg(
         F.sum("revenue_rub").alias("revenue"), F.count("*").alias("orders"), F.count_distinct("user_id").alias("buyers"),
         F.avg("tickets_count").alias("tickets_per_order"), F.grouping("device").alias("_all"),
@@ -258,13 +266,13 @@ def ticket_revenue_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 def purchase_sessions(spark: SparkSession, base: str, gap_minutes: int = 30) -> DataFrame:
     """Each buyer's orders grouped into sessions split by pauses longer than ``gap_minutes``."""
-    s = sessions(distinct_orders(spark, base), "user_id", "created_ts", "order_id", gap_minutes * 60)
+    s = sessions(distinct_orders(spark, base, "user_id", "created_ts"), "user_id", "created_ts", "order_id", gap_minutes * 60)
     return s.select("user_id", "session_no", "session_start", "session_end", F.col("events").alias("orders"))
 
 
 def popular_event_types(spark: SparkSession, base: str) -> DataFrame:
     """Orders, buyers and rouble revenue per region and event type with dense ranks within the region."""
-    o = with_events(_rub_orders(spark, base), spark, base, how="inner")
+    o = with_events(_rub_orders(spark, base, "event_id", "user_id"), spark, base, how="inner")
     p = popular_categories(
         o, "event_type_main",
         {"orders": F.count("*"), "buyers": F.count_distinct("user_id"), "revenue": F.sum("revenue_rub")},
@@ -277,20 +285,21 @@ def popular_event_types(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def _typed_orders(spark: SparkSession, base: str) -> DataFrame:
-    """Distinct orders with a known event of known type."""
-    return with_events(distinct_orders(spark, base), spark, base, how="inner").where(F.col("event_type_main").isNotNull())
+def _typed_orders(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    """Distinct orders with a known event of known type and the named ``columns``."""
+    orders = distinct_orders(spark, base, "event_id", *columns)
+    return with_events(orders, spark, base, how="inner").where(F.col("event_type_main").isNotNull())
 
 
 def user_favourite_type(spark: SparkSession, base: str) -> DataFrame:
     """Each buyer's most frequent event type, its share and how many types they buy."""
-    p = user_preferences(_typed_orders(spark, base), "user_id", "event_type_main")
+    p = user_preferences(_typed_orders(spark, base, "user_id"), "user_id", "event_type_main")
     return p.select("user_id", "favourite", "favourite_share", "types", "orders")
 
 
 def favourite_type_switching(spark: SparkSession, base: str) -> DataFrame:
     """Buyers moving between favourite event types from summer to autumn."""
-    s = preference_switching(_typed_orders(spark, base), "user_id", "event_type_main", "created_ts", SUMMER, AUTUMN)
+    s = preference_switching(_typed_orders(spark, base, "user_id", "created_ts"), "user_id", "event_type_main", "created_ts", SUMMER, AUTUMN)
     return s.select(F.col("fav_before").alias("summer_favourite"), F.col("fav_after").alias("autumn_favourite"), "users", "share")
 
 
@@ -300,20 +309,20 @@ def buyer_device_switching(spark: SparkSession, base: str) -> DataFrame:
     A buyer's device in a period is the one with most orders (ties: first
     alphabetically); a buyer without orders in a period has no device there.
     """
-    o = with_device(distinct_orders(spark, base))
+    o = with_device(distinct_orders(spark, base, "user_id", "device_type", "created_ts"))
     s = preference_switching(o, "user_id", "device", "created_ts", SUMMER, AUTUMN)
     return s.select(F.col("fav_before").alias("summer_device"), F.col("fav_after").alias("autumn_device"), "users", "share")
 
 
 def device_activity(spark: SparkSession, base: str) -> DataFrame:
     """Orders, buyers, orders per buyer, rouble revenue and shares per device."""
-    d = device_activity_op(with_device(_rub_orders(spark, base)), "user_id", "device", "order_id", "revenue_rub")
+    d = device_activity_op(with_device(_rub_orders(spark, base, "user_id", "device_type")), "user_id", "device", "order_id", "revenue_rub")
     return d.select("device", "orders", "buyers", "orders_per_buyer", "revenue", "order_share", "revenue_share")
 
 
 def order_activity_calendar(spark: SparkSession, base: str) -> DataFrame:
     """Orders and buyers per ISO weekday and hour of day."""
-    c = activity_calendar(distinct_orders(spark, base), "user_id", "created_ts")
+    c = activity_calendar(distinct_orders(spark, base, "user_id", "created_ts"), "user_id", "created_ts")
     return c.select(
         "weekday", "hour", "is_weekend", F.col("events").cast("bigint").alias("orders"),
         F.col("users").cast("bigint").alias("buyers"), F.col("event_share").alias("order_share"),
@@ -331,7 +340,7 @@ def promotion_targets(spark: SparkSession, base: str, min_orders: int = 50, k: i
 
 def _single_device_buyers(spark: SparkSession, base: str) -> DataFrame:
     """Per buyer: order count and their device when all orders used one device (else null)."""
-    o = with_device(distinct_orders(spark, base))
+    o = with_device(distinct_orders(spark, base, "user_id", "device_type"))
     return o.groupBy("user_id").agg(
         F.count("*").alias("orders"), F.count_distinct("device").alias("_devices"), F.min("device").alias("_device")
     ).withColumn("group", F.when(F.col("_devices") == 1, F.col("_device")))
@@ -357,7 +366,7 @@ def repeat_buyer_proportion_test(spark: SparkSession, base: str) -> DataFrame:
 
 def device_event_type_independence(spark: SparkSession, base: str) -> DataFrame:
     """χ² test of independence between device and event type, with Cramér's V."""
-    o = with_device(_typed_orders(spark, base))
+    o = with_device(_typed_orders(spark, base, "device_type"))
     t = independence_test(o, "device", "event_type_main")
     return t.select(
         "n", F.col("rows").cast("int"), F.col("cols").cast("int"), "chi2", F.col("dof").cast("int"), "p_value",
@@ -367,8 +376,8 @@ def device_event_type_independence(spark: SparkSession, base: str) -> DataFrame:
 
 def region_p_value_adjust(spark: SparkSession, base: str) -> DataFrame:
     """Per region Welch test of rouble revenue per order, mobile against desktop, with Holm and BH adjustment."""
-    o = with_device(with_events(_rub_orders(spark, base), spark, base, how="inner"))
-    t = t_test(o.where(F.col("revenue_rub").isNotNull()), "device", "revenue_rub", "mobile", "desktop", by=["region_name"])
+    o = with_device(with_events(_rub_orders(spark, base, "event_id", "device_type"), spark, base, how="inner"))
+    t = t_test(o.where(F.col("revenue_rub").isNotNull()), "device", "revenue_rub", "mobile", "desktop", by=["region_name"], both_vary=True)
     adj = adjust_p_values(t, "p_value", ("holm", "bh"), tie="region_name")
     return adj.select(
         "region_name", "n_a", "n_b", "t", "df", "p_value", "p_holm", "p_bh",
@@ -382,7 +391,7 @@ TYPE_A, TYPE_B = "концерты", "театр"
 
 def revenue_per_ticket_t_test(spark: SparkSession, base: str) -> DataFrame:
     """Welch test of rouble revenue per ticket, concerts against theatre."""
-    o = with_events(_rub_orders(spark, base), spark, base, how="inner")
+    o = with_events(_rub_orders(spark, base, "event_id", "tickets_count"), spark, base, how="inner")
     units = o.where((F.col("tickets_count") > 0) & F.col("revenue_rub").isNotNull()).withColumn(
         "_per_ticket", F.col("revenue_rub") / F.col("tickets_count")
     )
@@ -395,7 +404,7 @@ PIVOT_DEVICES = ["mobile", "desktop"]
 
 def revenue_month_device_pivot(spark: SparkSession, base: str) -> DataFrame:
     """Month by device cross-table of orders and rouble revenue."""
-    o = with_device(_rub_orders(spark, base)).where(F.col("device").isin(*PIVOT_DEVICES))
+    o = with_device(_rub_orders(spark, base, "device_type")).where(F.col("device").isin(*PIVOT_DEVICES))
     o = o.withColumn("month", period_start("created_ts", "month"))
     p = pivot_table(
         o, ["month"], "device", PIVOT_DEVICES,
@@ -409,14 +418,14 @@ def revenue_month_device_pivot(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_daily_buyers(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
     """Daily orders (exact) and distinct buyers estimated by HyperLogLog++."""
-    o = distinct_orders(spark, base)
+    o = distinct_orders(spark, base, "user_id", "created_ts")
     return o.groupBy(F.to_date("created_ts").alias("order_date")).agg(
         F.count("*").alias("orders"), F.approx_count_distinct("user_id", rsd).alias("buyers")
     )
 
 
 def late_orders(spark: SparkSession, base: str) -> DataFrame:
-    o = distinct_orders(spark, base)
+    o = distinct_orders(spark, base, "created_ts", "loaded_at", "currency_code", "revenue")
     delay = seconds_between("created_ts", "loaded_at") / 3600.0
     o = o.withColumn("_delay", delay).withColumn("_late", F.col("_delay") > LATE_HOURS)
     home = F.lower("currency_code") == HOME_CURRENCY
@@ -442,7 +451,7 @@ REFRESH_CUTOFF = "2024-10-15"
 
 def daily_mart(orders: DataFrame) -> DataFrame:
     """Per order date and device: distinct orders, distinct buyers and revenue (currency ignored)."""
-    o = with_device(orders).dropDuplicates(["order_id"]).withColumn("order_date", F.to_date("created_ts"))
+    o = with_device(orders).select("order_id", "device", "user_id", "revenue", F.to_date("created_ts").alias("order_date")).distinct()
     return o.groupBy("order_date", "device").agg(
         F.count("*").alias("orders"), F.count_distinct("user_id").alias("buyers"), F.sum("revenue").alias("revenue")
     )

@@ -162,7 +162,7 @@ def test_region_tests_and_adjustment(spark, data_root, folder):
     expected = {}
     for region, g in j.groupby("region_name"):
         a, b = g[g.device == "mobile"].revenue_rub, g[g.device == "desktop"].revenue_rub
-        if len(a) < 2 or len(b) < 2:
+        if len(a) < 2 or len(b) < 2 or 0 in (a.var(), b.var()):
             expected[region] = None
             continue
         t, dof = welch(a, b)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.operators.clean import parse_types, split_values
-from marketlens.operators.inference import independence_test
+from marketlens.operators.inference import independence_test, t_test
 from marketlens.operators.market import seasonal_peaks, trend
 from marketlens.streaming.rollup import _read_or_empty
 
@@ -35,6 +35,12 @@ def test_independence_of_a_plain_table(spark):
     assert independence_test(rows, "r", "c").first()["chi2"] == pytest.approx(20)
 
 
+def test_one_constant_group_can_void_a_t_test(spark):
+    rows = spark.createDataFrame([("a", 1.0), ("a", 1.0), ("b", 2.0), ("b", 4.0)], "g string, v double")
+    assert t_test(rows, "g", "v", "a", "b").first()["t"] == pytest.approx(-2)
+    assert t_test(rows, "g", "v", "a", "b", both_vary=True).first()["p_value"] is None
+
+
 def test_only_a_missing_folder_reads_as_empty(spark, tmp_path):
     schema = spark.range(1).schema
     assert _read_or_empty(spark, str(tmp_path / "none"), schema).count() == 0

@@ -159,12 +159,9 @@ def category_abc_tiers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _yearly_category_totals(spark: SparkSession, base: str, first: int, last: int) -> DataFrame:
-    rounds = _rounds_with_category(spark, base).where(
-        F.col("disclosed_usd").isNotNull() & F.col("funded_at").isNotNull()
-    )
-    rounds = rounds.where(F.year("funded_at").between(first, last))
+    """Disclosed funding per category and year from ``first`` to ``last``, for every category with a dated round."""
     series = dense_series(
-        rounds, "funded_at", "year", ["category"], [F.sum("disclosed_usd").alias("total")],
+        _rounds_with_category(spark, base), "funded_at", "year", ["category"], [F.sum("disclosed_usd").alias("total")],
         start=F.make_date(F.lit(first), F.lit(1), F.lit(1)), end=F.make_date(F.lit(last), F.lit(1), F.lit(1)),
         zero={"total": 0.0},
     )
@@ -477,7 +474,7 @@ FROM c
 
 _YEARLY_TOTALS = r""",
 r AS (SELECT cat.category, year(cur.funded_at) AS y, cur.usd FROM cur JOIN cat ON cat.company_id = cur.company_id
-      WHERE cur.usd IS NOT NULL AND cur.funded_at IS NOT NULL AND year(cur.funded_at) BETWEEN {lo} AND {hi}),
+      WHERE cur.funded_at IS NOT NULL),
 yrs AS (SELECT range AS y FROM range({lo}, {hi} + 1)),
 g AS (SELECT cs.category, yrs.y, coalesce(sum(r.usd), 0.0) AS total
       FROM (SELECT DISTINCT category FROM r) cs CROSS JOIN yrs

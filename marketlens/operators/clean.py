@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.parse import parse_date, parse_failed, parse_money
 from marketlens.functions.text import WHITESPACE, normalize_text as normalize_text_expr, strip_ws
-from marketlens.operators.core import join_null_safe
+from marketlens.operators.core import group_figures, join_null_safe
 from marketlens.operators.ordered import quantiles
 
 
@@ -121,7 +121,7 @@ def fill_missing(
     overall = stat(good, []).select(F.col("_fill").alias("_fill_all"))
     result = df.crossJoin(F.broadcast(overall))
     if by:
-        group_stat = stat(good, by).withColumnRenamed("_fill", "_fill_group")
+        group_stat = group_figures(stat(good, by).withColumnRenamed("_fill", "_fill_group"))
         result = join_null_safe(result, group_stat, by, "left")
         fill = F.coalesce(F.col("_fill_group"), F.col("_fill_all"))
     else:
@@ -156,7 +156,7 @@ def handle_outliers(
         fences = quantiles(df, by, column, {"lower_fence": bounds[0], "upper_fence": bounds[1]})
     else:
         raise ValueError("method must be iqr or percentile")
-    joined = join_null_safe(df, fences, by, "left") if by else df.crossJoin(F.broadcast(fences))
+    joined = join_null_safe(df, group_figures(fences), by, "left") if by else df.crossJoin(F.broadcast(fences))
     v = F.col(column)
     flagged = joined.withColumn(
         "is_outlier", F.when(v.isNotNull(), (v < F.col("lower_fence")) | (v > F.col("upper_fence")))

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.session import reliable_checkpoint
+
 # Largest dimension (in rows) that ``broadcast_if_small`` ships to every task.
 BROADCAST_ROW_LIMIT = 1_000_000
 
@@ -37,6 +39,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return F.broadcast(df) if n <= max_rows else df
 
 
+def group_figures(figures: DataFrame) -> DataFrame:
+    """Store a table of one row per group, to be joined to the rows it was computed from.
+
+    Its size is then known, so it is broadcast if small and the rows are not
+    shuffled on a group that may hold most of them.
+    """
+    return broadcast_if_small(reliable_checkpoint(figures))
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

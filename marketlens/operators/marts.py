@@ -7,9 +7,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.operators.core import broadcast_if_small, join_null_safe, ratio
+from marketlens.operators.core import broadcast_if_small, group_figures, join_null_safe, ratio
 from marketlens.operators.ordered import quantiles
-from marketlens.sources.sinks import overwrite_partitions
+from marketlens.session import reliable_checkpoint
+from marketlens.sources.sinks import empty_partition, overwrite_partitions
 
 
 def dashboard_mart(
@@ -45,17 +46,20 @@ def refresh_mart(
 ) -> DataFrame:
     """Rebuild only the periods of a saved mart touched by ``changed`` rows.
 
-    ``changed`` holds the new or corrected input rows (with column
+    ``changed`` holds the new, corrected or withdrawn input rows (with column
     ``period``); ``source`` is the full input from which ``build`` computes
     mart rows. Only the touched periods are recomputed and overwritten with
     dynamic partition overwrite; every other partition folder stays as it
-    is. Because the touched periods are those of incoming rows, each of them
-    has input and therefore rows after the rebuild. Returns the touched
-    periods.
+    is. A touched period without rows after the rebuild has none in the mart
+    either. Returns the touched periods.
     """
-    touched = broadcast_if_small(changed.select(period).distinct())
-    rebuilt = build(source.join(touched, period, "left_semi"))
+    touched = group_figures(changed.select(period).distinct())
+    rebuilt = reliable_checkpoint(build(source.join(touched, period, "left_semi")))
     overwrite_partitions(rebuilt, path, [period])
+    stored = changed.sparkSession.read.parquet(path)
+    emptied = stored.join(touched, period, "left_semi").select(period).distinct().join(rebuilt, period, "left_anti")
+    for row in emptied.collect():  # at most the touched periods
+        empty_partition(stored.drop(period), path, period, row[0])
     return touched
 
 
@@ -96,7 +100,7 @@ def histogram(
     by = list(by)
     vals = df.where(F.col(column).isNotNull())
     rng = vals.groupBy(*by).agg(F.min(column).alias("_min"), F.max(column).alias("_max"), F.count("*").alias("_n"))
-    rng = rng.withColumn("_w", (F.col("_max") - F.col("_min")) / bins)
+    rng = group_figures(rng.withColumn("_w", (F.col("_max") - F.col("_min")) / bins))
     keyed = join_null_safe(vals, rng, by)
     raw_bin = F.floor((F.col(column) - F.col("_min")) / F.col("_w")) + 1
     keyed = keyed.withColumn("bin", F.when(F.col("_w") == 0, F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins))).cast("int"))
@@ -119,7 +123,7 @@ def box_summary(df: DataFrame, column: str, by: Sequence[str] = (), count_name:
     vals = df.where(F.col(column).isNotNull())
     q = quantiles(vals, by, column, {"q1": 0.25, "median": 0.5, "q3": 0.75})
     iqr = F.col("q3") - F.col("q1")
-    q = q.withColumn("_lf", F.col("q1") - k * iqr).withColumn("_uf", F.col("q3") + k * iqr)
+    q = group_figures(q.withColumn("_lf", F.col("q1") - k * iqr).withColumn("_uf", F.col("q3") + k * iqr))
     keyed = join_null_safe(vals, q.select(*by, "_lf", "_uf"), by)
     v = F.col(column)
     stats = keyed.groupBy(*by).agg(

@@ -77,6 +77,18 @@ def test_refresh_rewrites_only_touched_partitions(spark):
     assert os.path.getmtime(os.path.join(path, "day=2024-01-01")) == untouched
 
 
+def test_refresh_mart_empties_a_day_whose_rows_were_withdrawn(spark):
+    path = os.path.join(scratch(), "mart")
+    rows = spark.createDataFrame([(dt.date(2024, 1, 1), 1.0), (dt.date(2024, 1, 2), 2.0)], "day date, v double")
+
+    def build(df):
+        return df.groupBy("day").agg(F.sum("v").alias("total"))
+
+    write_dataset(build(rows), path, partition_by=["day"])
+    refresh_mart(path, rows.where("v = 2"), "day", build, rows.where("v = 1"))
+    assert [(r.day, r.total) for r in spark.read.parquet(path).collect()] == [(dt.date(2024, 1, 1), 1.0)]
+
+
 def test_dashboard_mart_levels_and_distinct_counts(spark):
     rows = [(dt.date(2024, 1, 1), "m", "u1"), (dt.date(2024, 1, 1), "d", "u1"), (dt.date(2024, 1, 1), None, "u2")]
     df = spark.createDataFrame(rows, "day date, dev string, user string")

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from marketlens.functions.text import round_type_key
 from marketlens.operators.clean import deduplicate
 from marketlens.sources.tables import SCHEMAS
+from marketlens.streaming.rollup import FILES_PER_BATCH
 
 ROUND_COLUMNS = [
     "funding_round_id", "company_id", "funded_at", "funding_round_type", "raised_amount", "currency_code",
@@ -79,7 +80,7 @@ class RoundMerger:
         merged.write.mode("overwrite").parquet(_snapshot(self.out_dir, batch_id))
 
 
-def merge_round_stream(spark: SparkSession, source_dir: str, out_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def merge_round_stream(spark: SparkSession, source_dir: str, out_dir: str, files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Merge every round-version file now in ``source_dir``; resumes after a stop. Returns the current table."""
     stream = spark.readStream.schema(SCHEMAS["funding_rounds"]).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
     query = (

@@ -6,7 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from marketlens.sources.tables import SCHEMAS
-from marketlens.streaming.jobs import daily_ticket_revenue, hourly_device_revenue
+from marketlens.streaming.jobs import daily_book_usage, daily_ticket_revenue, hourly_device_revenue
 from marketlens.streaming.merge import merge_round_stream
 
 T0 = dt.datetime(2024, 6, 1, 10, 0)
@@ -77,3 +77,20 @@ def test_round_versions_merge_newest_wins_and_replay_is_idempotent(spark):
     assert len(got) == 2
     assert (got[1].raised_amount, got[1].funding_round_type, got[1].currency_code) == (150.0, "series-a", "USD")
     assert got[2].raised_amount == 5.0
+
+
+def test_book_days_are_appended_once_final(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src, out = f"{work}/landing", f"{work}/out"
+    day = dt.date(2024, 9, 1)
+
+    def use(usage_id, days, hours):  # a made-up usage row
+        row = {"usage_id": usage_id, "user_id": 1, "usage_date": day + dt.timedelta(days), "format": "text", "hours": hours, "sessions": 1}
+        return tuple(row.get(f.name) for f in SCHEMAS["book_usage"].fields)
+
+    for rows in ([use(1, 0, 1.0), use(2, 0, 30.0), use(3, 1, 2.0)], [use(1, 0, 1.0), use(4, 0, 0.5), use(5, 2, 4.0)]):
+        spark.createDataFrame(rows, SCHEMAS["book_usage"]).coalesce(1).write.mode("append").parquet(src)
+        got = {r.usage_date: (r.rows, r.hours) for r in daily_book_usage(spark, src, out).collect()}
+    assert got == {day: (2, 1.5), day + dt.timedelta(1): (1, 2.0), day + dt.timedelta(2): (1, 4.0)}
+    assert [(r.part_key, r.hours) for r in spark.read.parquet(f"{out}/final").collect()] == [(day, 1.5)]
+    assert [r.usage_id for r in spark.read.parquet(f"{out}/rejected").collect()] == [2]

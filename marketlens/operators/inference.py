@@ -72,9 +72,13 @@ def t_test(
     return s.withColumn("reject", F.col("p_value") < alpha).drop("_var_a", "_var_b")
 
 
-def rank_sum_test(df: DataFrame, group: str, value: str, a, b, by: Sequence[str] = (), alpha: float = ALPHA) -> DataFrame:
+def rank_sum_test(
+    df: DataFrame, group: str, value: str, a, b, by: Sequence[str] = (), alternative: str = "two-sided", alpha: float = ALPHA
+) -> DataFrame:
     """Mann–Whitney U test of ``a`` against ``b`` with mid-ranks, tie and continuity corrections.
 
+    ``alternative`` is 'two-sided', 'greater' (a tends to larger values) or 'less'.
+
     Observations are counted per distinct value; mid-ranks come from a
     distributed prefix sum over the distinct values, so no task sorts the
     pooled sample.
@@ -99,15 +103,17 @@ def rank_sum_test(df: DataFrame, group: str, value: str, a, b, by: Sequence[str]
     mu = n_a * n_b / 2.0
     sigma2 = n_a * n_b / 12.0 * ((n + 1) - F.try_divide(F.col("_ties"), n * (n - 1)))
     ok = (F.col("n_a") > 0) & (F.col("n_b") > 0) & (sigma2 > 0)
-    s = s.withColumn("u", F.when(ok, u)).withColumn(
-        "z", F.when(ok, (u - mu - 0.5 * F.signum(u - mu)) / F.sqrt(sigma2))
-    )
-    s = s.withColumn("p_value", normal_two_sided(F.col("z")))
+    side = {"two-sided": F.signum(u - mu), "greater": F.lit(1.0), "less": F.lit(-1.0)}[alternative]
+    s = s.withColumn("u", F.when(ok, u)).withColumn("z", F.when(ok, (u - mu - 0.5 * side) / F.sqrt(sigma2)))
+    s = s.withColumn("p_value", _p_value(F.col("z"), None, alternative))
     return s.withColumn("reject", F.col("p_value") < alpha).drop("_ra", "_ties")
 
 
-def proportion_test(df: DataFrame, group: str, success: str | Column, a, b, by: Sequence[str] = (), alpha: float = ALPHA) -> DataFrame:
-    """Two-sample z test of success rates with pooled variance."""
+def proportion_test(
+    df: DataFrame, group: str, success: str | Column, a, b, by: Sequence[str] = (), alternative: str = "two-sided",
+    alpha: float = ALPHA,
+) -> DataFrame:
+    """Two-sample z test of success rates with pooled variance; 'greater' asks whether a's rate is larger."""
     by = list(by)
     ok_col = F.col(success) if isinstance(success, str) else success
     ga, gb = F.col(group) == a, F.col(group) == b
@@ -120,7 +126,7 @@ def proportion_test(df: DataFrame, group: str, success: str | Column, a, b, by:
     ok = (F.col("n_a") > 0) & (F.col("n_b") > 0) & (pooled > 0) & (pooled < 1)
     se = F.sqrt(pooled * (1 - pooled) * (1.0 / F.col("n_a") + 1.0 / F.col("n_b")))
     s = s.withColumn("rate_a", rate_a).withColumn("rate_b", rate_b).withColumn("z", F.when(ok, (rate_a - rate_b) / se))
-    s = s.withColumn("p_value", normal_two_sided(F.col("z")))
+    s = s.withColumn("p_value", _p_value(F.col("z"), None, alternative))
     return s.withColumn("reject", F.col("p_value") < alpha)
 
 

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from marketlens.functions.text import clean_lower, strip_ws
 from marketlens.operators.clean import split_values
 from marketlens.operators.core import broadcast_if_small, ratio, top_k, with_share, with_total
-from marketlens.operators.inference import t_test
+from marketlens.operators.inference import rank_sum_test, t_test
 from marketlens.operators.usage import active_users, format_overlap
-from marketlens.session import new_work_dir
+from marketlens.session import new_work_dir, reliable_checkpoint
 from marketlens.sources.tables import load
 
 # The two cities compared by the hours test: a (baseline) and b (expected to spend more time).
@@ -81,6 +81,30 @@ def book_city_hours_test(spark: SparkSession, base: str, out_dir: str | None = N
     return spark.read.parquet(paths["test"])
 
 
+def first_format_return_test(spark: SparkSession, base: str) -> DataFrame:
+    """Whether users who start by listening (a) return on more days than those who start by reading (b).
+
+    One-sided Mann–Whitney test of the active days after a user's first one.
+    Users who did both on their first day belong to neither group and are counted as dropped.
+    """
+    active = load(spark, base, "book_usage").where(F.col("hours") > 0)
+    days = active.groupBy("user_id", "usage_date").agg(F.min("format").alias("_low"), F.max("format").alias("_high"))
+    users = days.groupBy("user_id").agg(
+        (F.count("*") - 1).alias("later_days"),
+        F.min_by(F.when(F.col("_low") == F.col("_high"), F.col("_low")), "usage_date").alias("started_with"),
+    )
+    users = reliable_checkpoint(users)
+    group, later = F.col("started_with"), F.col("later_days")
+    sizes = users.agg(
+        F.count_if(group == "audio").alias("n_a"), F.count_if(group == "text").alias("n_b"), F.count_if(group.isNull()).alias("dropped"),
+        F.avg(F.when(group == "audio", later)).alias("mean_a"), F.avg(F.when(group == "text", later)).alias("mean_b"),
+    )
+    test = rank_sum_test(users, "started_with", "later_days", "audio", "text", alternative="greater").drop("n_a", "n_b")
+    # With all values equal there is no test, but U is half of all pairs.
+    u = F.coalesce("u", F.when((F.col("n_a") > 0) & (F.col("n_b") > 0), F.col("n_a").cast("double") * F.col("n_b") / 2))
+    return sizes.crossJoin(test).select("n_a", "n_b", "dropped", "mean_a", "mean_b", u.alias("u"), "z", "p_value", "reject")
+
+
 def book_topics_split(spark: SparkSession, base: str) -> DataFrame:
     """One weighted row per book and distinct topic."""
     books = load(spark, base, "books").select("content_id", "topics")
@@ -162,6 +186,7 @@ def book_platform_activity(spark: SparkSession, base: str) -> DataFrame:
 
 
 __all__ = [
+    "first_format_return_test",
     "author_hours_share",
     "book_active_users",
     "book_city_hours_test",

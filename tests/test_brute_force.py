@@ -263,3 +263,22 @@ def test_recommendations_follow_their_metrics(spark, data_root):
     expected_rising = {k for k, v in pref.items() if v is not None and v > 0.02}
     got_rising = {None if r.segment == "(unknown)" else r.segment for r in rows if r.rule == "rising_type"}
     assert got_rising == expected_rising
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_return_days_by_first_format(spark, data_root, folder):
+    u = read(data_root, folder, "book_usage")
+    u = u[u.hours > 0]
+    first = u[u.usage_date == u.groupby("user_id").usage_date.transform("min")].groupby("user_id").format.agg(set)
+    later = u.groupby("user_id").usage_date.nunique() - 1
+    a, b = later[first == {"audio"}], later[first == {"text"}]
+    ranks = pd.concat([a, b]).rank()
+    n_a, n_b, n = len(a), len(b), len(ranks)
+    stat = ranks.iloc[:n_a].sum() - n_a * (n_a + 1) / 2
+    ties = ranks.value_counts()
+    sigma = np.sqrt(n_a * n_b / 12 * ((n + 1) - (ties**3 - ties).sum() / (n * (n - 1))))
+    z = (stat - n_a * n_b / 2 - 0.5) / sigma
+    r = books.first_format_return_test(spark, f"{data_root}/{folder}").first()
+    assert (r.n_a, r.n_b, r.dropped) == (n_a, n_b, len(later) - n)
+    assert (r.mean_a, r.mean_b, r.u, r.z) == pytest.approx((a.mean(), b.mean(), stat, z))
+    assert r.p_value == pytest.approx(math.erfc(z / math.sqrt(2)) / 2, abs=1e-6)

@@ -89,6 +89,9 @@ def test_rank_sum_golden(spark):
     assert r.u == pytest.approx(5.0)
     assert r.z == pytest.approx(-1.742393, abs=1e-6)
     assert r.p_value == pytest.approx(0.081440, abs=1e-6)
+    less = rank_sum_test(df, "g", "v", "a", "b", alternative="less").first()
+    assert less.z == pytest.approx(r.z) and less.p_value == pytest.approx(r.p_value / 2)
+    assert rank_sum_test(df, "g", "v", "a", "b", alternative="greater").first().p_value > 0.95
 
 
 def test_proportion_and_chi_square_agree_on_2x2(spark):
@@ -97,6 +100,7 @@ def test_proportion_and_chi_square_agree_on_2x2(spark):
     z = proportion_test(df, "g", "ok", "a", "b").first()
     assert z.z == pytest.approx(-2.190890, abs=1e-6)
     assert z.p_value == pytest.approx(0.028460, abs=1e-6)
+    assert proportion_test(df, "g", "ok", "a", "b", alternative="less").first().p_value == pytest.approx(0.014230, abs=1e-6)
     chi = independence_test(df, "g", "ok").first()
     assert chi.chi2 == pytest.approx(4.8, abs=1e-9)
     assert chi.dof == 1

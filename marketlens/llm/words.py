@@ -20,8 +20,9 @@ import pyarrow.compute as pc
 PIECE_BYTES = 8 << 20  # of text that is split at a time
 REMEMBERED_WORDS = 1_000_000
 PROBE = ("a b", "Ab,\tc d's\n\n12 e.", " éA!?  <x>. ", "a|> <| b; B")
-# Stops after a Latin letter or digit at the end of a word.
-STOP = r"([0-9A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{24F}])([.,;:!?]+)([ \t\n\r\f\v]|$)"
+# Stops after a Latin letter or digit at the end of a word. U+0130 is left out: its lower case ends in
+# a combining dot, which tokenizers keep together with the stops.
+STOP = r"([0-9A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{12F}\x{131}-\x{24F}])([.,;:!?]+)([ \t\n\r\f\v]|$)"
 
 
 @lru_cache(maxsize=2)

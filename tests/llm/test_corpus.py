@@ -34,7 +34,7 @@ def sentence(rng, n):
 def rows():
     rng = np.random.default_rng(5)
     texts = [sentence(rng, n) for n in rng.integers(1, 90, 40)]
-    texts += [None, "", " \n\t", "a", "AbÉ b.\nAbÉ b.\n", "ant bee " * 3000, texts[0], texts[0] + " x", "<|endoftext|> <|ENDOFTEXT|> it's 12."]
+    texts += [None, "", " \n\t", "a", "AbÉ b.\nAbÉ b.\n", "ant bee " * 3000, texts[0], texts[0] + " x", "<|endoftext|> <|ENDOFTEXT|> it's 12.", "ADİ. dİ?! Éa."]
     made = [(i, t, [None, "a", "b"][i % 3], 1, 2, "x") for i, t in enumerate(texts)]
     return [*made, made[3], (None, texts[1], "a", 1, 2, "x"), (None, None, None, None, None, None)]
 

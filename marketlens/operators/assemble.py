@@ -96,9 +96,20 @@ def restate_amounts(
     valid_from: str = "valid_from",
     rate: str = "rate",
     suffix: str = "_restated",
+    home: str | None = None,
 ) -> DataFrame:
-    """Multiply amounts by the rate valid at each row's date (null when none)."""
+    """Multiply amounts by the rate valid at each row's date (null when none).
+
+    Adds ``rate`` and ``rate_date``. Rows whose key is ``home`` keep their
+    amounts: their rate is 1 and has no date.
+    """
     out = asof_lookup(df, rates, key, F.to_date(F.col(time)), valid_from, rate, out_rate="rate", out_date="rate_date")
+    if home is not None:
+        at_home = F.col(key) == home
+        out = out.withColumns({
+            "rate": F.when(at_home, F.lit(1.0)).otherwise(F.col("rate")),
+            "rate_date": F.when(at_home, F.lit(None).cast("date")).otherwise(F.col("rate_date")),
+        })
     return out.withColumns({f"{a}{suffix}": F.col(a) * F.col("rate") for a in amounts})
 
 

@@ -48,6 +48,17 @@ def group_figures(figures: DataFrame) -> DataFrame:
     return broadcast_if_small(reliable_checkpoint(figures))
 
 
+def group_sets(df: DataFrame, by: Sequence[str], sets: Sequence[Sequence[str]] | None, aggs: Sequence[Column]) -> DataFrame:
+    """Aggregate by ``by`` or, in one pass, by each of the column lists in ``sets``.
+
+    With ``sets``, ``level`` is the grouping id: 0 where all of ``by`` are kept,
+    plus 1 for the last column left out, 2 for the one before it, and so on.
+    """
+    if sets is None:
+        return df.groupBy(*by).agg(*aggs)
+    return df.groupingSets([list(s) for s in sets], *by).agg(*aggs, F.grouping_id().alias("level"))
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

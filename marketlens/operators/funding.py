@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.operators.core import join_null_safe, ratio, with_share
+from marketlens.operators.core import group_sets, join_null_safe, ratio, with_share
 from marketlens.operators.ordered import quantiles, quantiles_of, sequence_within
 
 
@@ -73,30 +73,38 @@ def stage_transitions(df: DataFrame, company: str, time: str, stage: str, tie: s
     return with_share(moves, "moves", ["from_type"], "probability")
 
 
-def correlations(df: DataFrame, y: str, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Pearson r and n on pairwise-complete rows of ``y`` with each feature; null when either is constant."""
+def correlations(
+    df: DataFrame, y: str, features: Sequence[str], by: Sequence[str] = (), sets: Sequence[Sequence[str]] | None = None
+) -> DataFrame:
+    """Pearson r and n on pairwise-complete rows of ``y`` with each feature; null when either is constant.
+
+    ``sets`` adds subtotals with their ``level`` (see ``group_sets``).
+    """
     by = list(by)
     aggs = []
     for i, f in enumerate(features):
         yy, xx = F.col(y).cast("double"), F.col(f).cast("double")
         aggs += [F.regr_count(yy, xx).alias(f"n{i}"), F.regr_sxy(yy, xx).alias(f"a{i}"),
                  F.regr_sxx(yy, xx).alias(f"b{i}"), F.regr_syy(yy, xx).alias(f"c{i}")]
-    stats = df.groupBy(*by).agg(*aggs)
+    stats = group_sets(df, by, sets, aggs)
     rows = F.array(*[
         F.struct(F.lit(f).alias("feature"), F.col(f"n{i}").alias("n"),
                  F.when(F.col(f"n{i}") >= 2, F.try_divide(F.col(f"a{i}"), F.sqrt(F.col(f"b{i}") * F.col(f"c{i}")))).alias("r"))
         for i, f in enumerate(features)
     ])
-    return stats.select(*by, F.inline(rows))
+    out = stats.select(*by, *(["level"] if sets else []), F.inline(rows))
+    return out.withColumn("r", F.when(~F.isnan("r"), F.col("r")))
 
 
 def investment_returns(invested: DataFrame, returned: DataFrame, key: str, amount: str, by: Sequence[str] = ()) -> DataFrame:
-    """Money in, money back, their multiple and ROI per group; both sides aggregated before a full join."""
-    by = list(by)
-    a = invested.groupBy(*by).agg(F.sum(amount).alias("invested"))
-    b = returned.groupBy(*by).agg(F.sum(amount).alias("returned"))
-    out = join_null_safe(a, b, by, "full") if by else a.crossJoin(b)
-    out = out.fillna({"invested": 0.0, "returned": 0.0})
+    """Money in, money back, their multiple and ROI for each ``key``, such as a company, within ``by``.
+
+    Both sides are aggregated before a full join; a side without rows counts as 0.
+    """
+    keys = [*by, *([] if key in by else [key])]
+    a = invested.groupBy(*keys).agg(F.sum(amount).alias("invested"))
+    b = returned.groupBy(*keys).agg(F.sum(amount).alias("returned"))
+    out = join_null_safe(a, b, keys, "full").fillna({"invested": 0.0, "returned": 0.0})
     return out.withColumn("multiple", ratio("returned", "invested")).withColumn("roi", F.col("multiple") - 1)
 
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.operators.core import broadcast_if_small, group_figures, join_null_safe, ratio
+from marketlens.operators.core import group_figures, join_null_safe, ratio
 from marketlens.operators.ordered import quantiles
 from marketlens.session import reliable_checkpoint
 from marketlens.sources.sinks import empty_partition, overwrite_partitions

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.calendar import hour_start, period_start
-from marketlens.operators.core import ratio, with_share
+from marketlens.operators.core import group_sets, ratio, with_share
 
 
 def consumption_by_format(df: DataFrame, user: str, fmt: str, duration: str, by: Sequence[str] = ()) -> DataFrame:
@@ -110,19 +110,24 @@ def lifetime_value(df: DataFrame, user: str, time: str | Column, revenue: str, g
     return out.withColumn("ltv", ratio("cum_revenue", "cohort_size"))
 
 
-def revenue_metrics(df: DataFrame, user: str, order: str, revenue: str, by: Sequence[str] = (), units: str | None = None) -> DataFrame:
-    """Revenue, orders, buyers, average order value, revenue and orders per buyer (and units per order)."""
-    by = list(by)
-    aggs = [F.sum(revenue).alias("revenue"), F.count_distinct(order).alias("orders"), F.count_distinct(user).alias("buyers")]
+def revenue_metrics(
+    df: DataFrame, user: str, order: str | None, revenue: str, by: Sequence[str] = (), units: str | None = None,
+    sets: Sequence[Sequence[str]] | None = None,
+) -> DataFrame:
+    """Revenue, orders, buyers, average order value, revenue and orders per buyer (and units per order).
+
+    Without ``order`` every row is an order of its own. ``sets`` adds subtotals
+    with their ``level`` (see ``group_sets``).
+    """
+    orders = F.count_distinct(order) if order else F.count("*")
+    aggs = [F.sum(revenue).alias("revenue"), orders.alias("orders"), F.count_distinct(user).alias("buyers")]
     if units:
         aggs.append(F.avg(units).alias("units_per_order"))
-    out = df.groupBy(*by).agg(*aggs)
-    return out.select(
-        *by, *[c for c in out.columns if c not in by],
-        ratio("revenue", "orders").alias("aov"),
-        ratio("revenue", "buyers").alias("revenue_per_buyer"),
-        ratio("orders", "buyers").alias("orders_per_buyer"),
-    )
+    return group_sets(df, by, sets, aggs).withColumns({
+        "aov": ratio("revenue", "orders"),
+        "revenue_per_buyer": ratio("revenue", "buyers"),
+        "orders_per_buyer": ratio("orders", "buyers"),
+    })
 
 
 def sessions(df: DataFrame, user: str, time: str, tie: str, gap_seconds: int, bucket: Column | None = None) -> DataFrame:

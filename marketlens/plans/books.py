@@ -6,14 +6,14 @@ distinct. Format ``text`` is reading and ``audio`` is listening.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.text import clean_lower, strip_ws
 from marketlens.operators.clean import split_values
 from marketlens.operators.core import broadcast_if_small, ratio, top_k, with_share, with_total
-from marketlens.operators.inference import rank_sum_test, t_test
-from marketlens.operators.usage import active_users, format_overlap
+from marketlens.operators.inference import prepare_samples, rank_sum_test, t_test
+from marketlens.operators.usage import active_users, consumption_by_format, format_overlap
 from marketlens.session import new_work_dir, reliable_checkpoint
 from marketlens.sources.tables import load
 
@@ -114,9 +114,10 @@ def book_topics_split(spark: SparkSession, base: str) -> DataFrame:
 def hours_by_format(spark: SparkSession, base: str) -> DataFrame:
     """Rows, users, hours, hours per user and share of hours per format."""
     u = distinct_usage(spark, base, "format", "user_id", "hours")
-    out = u.groupBy("format").agg(F.count("*").alias("rows"), F.count_distinct("user_id").alias("users"), F.sum("hours").alias("hours"))
-    out = out.withColumn("hours_per_user", ratio("hours", "users"))
-    return with_share(out, "hours", [], "hours_share").select("format", "rows", "users", "hours", "hours_per_user", "hours_share")
+    return consumption_by_format(u, "user_id", "format", "hours").select(
+        "format", "rows", "users", F.col("total").alias("hours"), F.col("per_user").alias("hours_per_user"),
+        F.col("share").alias("hours_share"),
+    )
 
 
 def format_overlap_users(spark: SparkSession, base: str) -> DataFrame:
@@ -159,14 +160,11 @@ def author_hours_share(spark: SparkSession, base: str) -> DataFrame:
 
 def user_group_samples(spark: SparkSession, base: str) -> DataFrame:
     """One summed observation per user and city, flagging users seen in several cities."""
-    u = distinct_usage(spark, base, "user_id", "city", "usage_date", "hours", "sessions").where(F.col("city").isNotNull() & F.col("user_id").isNotNull())
-    obs = u.groupBy("user_id", "city").agg(
-        F.count("*").alias("rows"), F.sum("hours").alias("hours"), F.sum("sessions").alias("sessions"),
-        F.count_distinct("usage_date").alias("days"),
+    u = distinct_usage(spark, base, "user_id", "city", "usage_date", "hours", "sessions")
+    extra = [F.count("*").alias("rows"), F.sum("sessions").alias("sessions"), F.count_distinct("usage_date").alias("days")]
+    return prepare_samples(u, "user_id", "city", "hours", extra=extra).select(
+        "user_id", "city", "rows", "hours", F.col("sessions").cast("bigint"), "days", F.col("groups").alias("cities"), "overlap",
     )
-    # Cities per user: a window over the aggregated (user, city) rows.
-    out = obs.withColumn("cities", F.count("*").over(Window.partitionBy("user_id"))).withColumn("overlap", F.col("cities") > 1)
-    return out.select("user_id", "city", "rows", "hours", F.col("sessions").cast("bigint"), "days", "cities", "overlap")
 
 
 def book_platform_activity(spark: SparkSession, base: str) -> DataFrame:

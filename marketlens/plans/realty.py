@@ -8,14 +8,15 @@ explicit ``out_dir``).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.text import clean_lower, locality_key
-from marketlens.operators.clean import bucketize, fill_missing, filter_rows, handle_outliers, to_long
-from marketlens.operators.core import broadcast_if_small, join_null_safe, ratio, top_k, with_share, with_total
+from marketlens.functions.text import locality_key
+from marketlens.operators.clean import bucketize, fill_missing, filter_rows, handle_outliers, normalize_text, to_long
+from marketlens.operators.core import broadcast_if_small, join_null_safe, ratio, top_k, with_share
 from marketlens.operators.explore import profile_columns
-from marketlens.operators.market import dense_series, duration_band, seasonal_indices
+from marketlens.operators.market import duration_band, period_growth, seasonal_indices, seasonal_peaks, segment_summary, time_on_market
+from marketlens.operators.funding import correlations
 from marketlens.operators.marts import box_summary, histogram
 from marketlens.operators.ordered import quantiles, quantiles_of
 from marketlens.session import new_work_dir
@@ -190,17 +191,14 @@ def realty_segment_peaks(
     dated = ads.select("locality_id", F.inline(F.array(
         F.struct(F.lit("published").alias("activity"), published.alias("day")),
         F.struct(F.lit("removed").alias("activity"), removed.alias("day")),
-    ))).where(F.year("day").between(first_year, last_year))
-    places = load(spark, base, "localities").select(
-        "locality_id", "region_name", clean_lower("settlement_type").alias("settlement_type")
-    )
+    )))
+    places = normalize_text(load(spark, base, "localities"), ["settlement_type"]).select("locality_id", "region_name", "settlement_type")
+    dated = dated.join(broadcast_if_small(places), "locality_id", "left")
     segment = ["region_name", "settlement_type", "activity"]
-    months = dated.join(broadcast_if_small(places), "locality_id", "left").groupBy(*segment, F.month("day").alias("month"))
-    months = with_total(months.agg(F.count("*").alias("ads")), "ads", segment, "_year")
-    top = top_k(months, segment, [F.col("ads").desc(), F.col("month").asc()], k)
-    return top.select(
-        "region_name", "settlement_type", "activity", F.col("rank").cast("int"), F.col("month").cast("int"), "ads",
-        (F.col("ads") * 12 / F.col("_year")).alias("season_index"),
+    top = seasonal_peaks(dated, "day", by=segment, start=f"{first_year}-01-01", end=f"{last_year + 1}-01-01", k=k, name="ads")
+    return top.where("ads > 0").select(
+        "region_name", "settlement_type", "activity", F.col("ads_rank").cast("int").alias("rank"), F.col("month").cast("int"),
+        "ads", F.col("ads_index").alias("season_index"),
     )
 
 
@@ -217,7 +215,7 @@ def dashboard(spark: SparkSession, base: str) -> DataFrame:
     computed there instead of being derived from finer levels.
     """
     ads = _labelled_ads(spark, base).where("passed")
-    types = load(spark, base, "localities").select("locality_id", clean_lower("settlement_type").alias("settlement_type"))
+    types = normalize_text(load(spark, base, "localities"), ["settlement_type"]).select("locality_id", "settlement_type")
     ads = ads.join(broadcast_if_small(types), "locality_id", "left").withColumn("area_group", area_group())
     parts = {"area_group": "string", "settlement_type": "string", "rooms": "int"}
     levels = F.array(*[
@@ -306,14 +304,9 @@ PRICE_LABELS = ("under_3m", "3m_5m", "5m_8m", "8m_15m", "15m_plus")
 def price_bands(spark: SparkSession, base: str) -> DataFrame:
     """Ads, share and median price per listing-price band; all bands listed."""
     ads = load(spark, base, "flat_ads").withColumn("band", bucketize("last_price", PRICE_EDGES, PRICE_LABELS))
-    counts = ads.groupBy("band").agg(F.count("*").alias("ads"))
-    med = quantiles(ads, ["band"], "last_price", {"median_price": 0.5})
+    summary = segment_summary(ads, ["band"], "last_price", count_name="ads").select("band", "ads", F.col("median").alias("median_price"))
     bands = spark.createDataFrame([(b,) for b in PRICE_LABELS], "band string")
-    present = counts.select("band").where(F.col("band").isNull())
-    grid = bands.unionByName(present)
-    out = join_null_safe(grid, counts, ["band"], "left").fillna({"ads": 0})
-    out = join_null_safe(out, med, ["band"], "left")
-    out = with_share(out, "ads", [])
+    out = with_share(join_null_safe(bands, summary, ["band"], "full").fillna({"ads": 0}), "ads", [])
     return out.select("band", F.col("ads").cast("bigint"), "share", "median_price")
 
 
@@ -346,41 +339,21 @@ def locality_summary(spark: SparkSession, base: str) -> DataFrame:
 def monthly_ads_growth(spark: SparkSession, base: str) -> DataFrame:
     """New valid ads per area group and month over a dense month range, with change and growth."""
     ads = valid_ads(spark, base).withColumn("area_group", area_group())
-    series = dense_series(
-        ads,
-        "first_day_exposition",
-        "month",
-        ["area_group"],
-        [F.count("*").alias("ads"), F.sum("last_price").alias("total_price")],
-        period="month",
-        zero={"ads": 0, "total_price": 0.0},
-    )
-    w = Window.partitionBy("area_group").orderBy("month")
-    prev = F.lag("ads").over(w)
-    return series.select(
-        "area_group",
-        "month",
-        F.col("ads").cast("bigint"),
-        F.col("total_price").cast("double"),
-        (F.col("ads") - prev).cast("bigint").alias("change"),
-        ratio(F.col("ads") - prev, prev).alias("growth"),
+    growth = period_growth(ads, "first_day_exposition", "last_price", "month", ["area_group"], measure="rows")
+    return growth.select(
+        "area_group", F.col("period").alias("month"), F.col("rows").alias("ads"), F.col("total").alias("total_price"),
+        "change", "growth",
     )
 
 
 def time_on_market_bands(spark: SparkSession, base: str) -> DataFrame:
     """Ads per area group and duration band with median days and median price per square metre."""
     ads = valid_ads(spark, base).withColumn("area_group", area_group())
-    ads = ads.withColumn("band", duration_band(F.col("days_exposition"))).withColumn(
-        "_ppsqm", ratio("last_price", "total_area")
-    )
-    keys = ["area_group", "band"]
-    counts = with_share(ads.groupBy(*keys).agg(F.count("*").alias("ads")), "ads", ["area_group"])
-    meds = quantiles_of(ads, keys, {"days": F.col("days_exposition"), "price_per_sqm": F.col("_ppsqm")}, {"median": 0.5})
-    out = counts.join(meds, keys, "left")
-    return out.select(
-        "area_group", "band", "ads", "share", F.col("days_median").alias("median_days"),
-        F.col("price_per_sqm_median").alias("median_price_per_sqm"),
+    price = ratio("last_price", "total_area")
+    bands = time_on_market(
+        ads, "first_day_exposition", days="days_exposition", by=["area_group"], extra_median={"median_price_per_sqm": price}
     )
+    return bands.select("area_group", "band", F.col("rows").alias("ads"), "share", "median_days", "median_price_per_sqm")
 
 
 def price_per_sqm_top_localities(spark: SparkSession, base: str, min_ads: int = 100, k: int = 10) -> DataFrame:
@@ -405,33 +378,9 @@ def flat_feature_correlations(spark: SparkSession, base: str) -> DataFrame:
     features = ["total_area", "living_area", "kitchen_area", "rooms", "ceiling_height", "floor", "airports_nearest"]
     ads = _ads_flats(spark, base, features + ["locality_id"]).where(F.col("last_price") > 0)
     ads = ads.withColumn("area_group", area_group())
-    aggs = []
-    for i, f in enumerate(features):
-        y, x = F.col("last_price"), F.col(f).cast("double")
-        aggs += [
-            F.regr_count(y, x).alias(f"n{i}"),
-            F.regr_sxy(y, x).alias(f"sxy{i}"),
-            F.regr_sxx(y, x).alias(f"sxx{i}"),
-            F.regr_syy(y, x).alias(f"syy{i}"),
-        ]
-    stats = ads.rollup("area_group").agg(*aggs, F.grouping_id().alias("_gid"))
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(f).alias("feature"),
-                F.col(f"n{i}").alias("n"),
-                F.when(
-                    F.col(f"n{i}") >= 2,
-                    F.try_divide(F.col(f"sxy{i}"), F.sqrt(F.col(f"sxx{i}") * F.col(f"syy{i}"))),
-                ).alias("r"),
-            )
-            for i, f in enumerate(features)
-        ]
-    )
-    scope = F.when(F.col("_gid") == 1, F.lit("all")).otherwise(F.col("area_group"))
-    out = stats.select(scope.alias("scope"), F.inline(rows))
-    r = F.col("r")
-    return out.select("scope", "feature", F.col("n").cast("bigint"), F.when(~F.isnan(r), r).alias("r"))
+    found = correlations(ads, "last_price", features, ["area_group"], sets=[["area_group"], []])
+    scope = F.when(F.col("level") == 1, F.lit("all")).otherwise(F.col("area_group"))
+    return found.select(scope.alias("scope"), "feature", F.col("n").cast("bigint"), "r")
 
 
 def _valid_ppsqm(spark: SparkSession, base: str) -> DataFrame:

@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.functions.parse import parse_date, parse_failed, parse_money
+from marketlens.functions.parse import parse_date
 from marketlens.functions.text import category_key, round_type_key
 from marketlens.operators.assemble import build_dataset
-from marketlens.operators.clean import deduplicate
+from marketlens.operators.clean import deduplicate, parse_types
 from marketlens.operators.core import join_null_safe, ratio
 from marketlens.operators.explore import check_keys, check_references, value_counts
 from marketlens.operators.funding import (
@@ -21,10 +21,11 @@ from marketlens.operators.funding import (
     cumulative_cashflow,
     funding_patterns,
     funding_summary,
+    investment_returns,
     stage_transitions,
 )
 from marketlens.operators.graph import ultimate_parents
-from marketlens.operators.market import dense_series, promising_segments, segment_tiers, trend_stats
+from marketlens.operators.market import dense_series, promising_segments, segment_tiers, trend
 from marketlens.operators.ordered import quantiles
 from marketlens.session import new_work_dir
 from marketlens.sources.database import read_database
@@ -32,6 +33,8 @@ from marketlens.sources.sinks import write_dataset
 from marketlens.sources.tables import load
 
 FIRST_YEAR, LAST_YEAR = 1996, 2013
+# Typed company fields: the raw text column and what it holds.
+COMPANY_FIELDS = {"founded_on": ("founded_at", "date"), "funding_total_usd": ("funding_total", "money")}
 # Order of round versions: the newest updated_at wins. Versions sharing it should be
 # identical; if they are not, the one with non-null and larger values wins, so the
 # choice never depends on row order.
@@ -82,14 +85,9 @@ def category_code_normalize(spark: SparkSession, base: str) -> DataFrame:
 
 def company_fields_parse(spark: SparkSession, base: str) -> DataFrame:
     """Founding dates and funding totals parsed from raw text, with failure flags."""
-    c = load(spark, base, "companies")
-    founded, total = parse_date("founded_at"), parse_money("funding_total")
-    return c.select(
-        "company_id",
-        founded.alias("founded_on"),
-        parse_failed("founded_at", founded).alias("founded_failed"),
-        total.alias("funding_total_usd"),
-        parse_failed("funding_total", total).alias("total_failed"),
+    return parse_types(load(spark, base, "companies"), COMPANY_FIELDS).select(
+        "company_id", "founded_on", F.col("founded_on_failed").alias("founded_failed"),
+        "funding_total_usd", F.col("funding_total_usd_failed").alias("total_failed"),
     )
 
 
@@ -170,8 +168,8 @@ def _yearly_category_totals(spark: SparkSession, base: str, first: int, last: in
 
 def category_funding_trend(spark: SparkSession, base: str) -> DataFrame:
     """Slope, R² and compound growth of yearly disclosed funding per category, 1996-2013."""
-    series = _yearly_category_totals(spark, base, FIRST_YEAR, LAST_YEAR)
-    t = trend_stats(series, ["category"], "year", "total")
+    first, last = (F.make_date(F.lit(year), F.lit(1), F.lit(1)) for year in (FIRST_YEAR, LAST_YEAR))
+    t = trend(_rounds_with_category(spark, base), "funded_at", "disclosed_usd", "year", ["category"], first, last)
     return t.select("category", F.col("total").alias("total_usd"), "slope", "r2", "cagr")
 
 
@@ -220,18 +218,15 @@ def _latest_acquisitions(acq: DataFrame) -> DataFrame:
 def acquisition_multiples(spark: SparkSession, base: str) -> DataFrame:
     """Acquisition price against disclosed funding raised, per category of the acquired company."""
     acq = load(spark, base, "acquisitions").where(F.col("price_amount") > 1)
-    deals = _latest_acquisitions(acq)
-    cats = companies_with_category(spark, base).select(F.col("company_id").alias("acquired_company_id"), "category")
-    invested = current_rounds(spark, base).groupBy(F.col("company_id").alias("acquired_company_id")).agg(
-        F.coalesce(F.sum("disclosed_usd"), F.lit(0.0)).alias("invested")
-    )
-    d = deals.join(cats, "acquired_company_id").join(invested, "acquired_company_id").where(F.col("invested") > 0)
-    d = d.withColumn("_multiple", F.col("price_amount") / F.col("invested"))
+    deals = _latest_acquisitions(acq).select(F.col("acquired_company_id").alias("company_id"), F.col("price_amount").alias("usd"))
+    rounds = current_rounds(spark, base).select("company_id", F.col("disclosed_usd").alias("usd"))
+    per_company = investment_returns(rounds, deals, "company_id", "usd").where("invested > 0 and returned > 0")
+    d = per_company.join(companies_with_category(spark, base).select("company_id", "category"), "company_id")
     agg = d.groupBy("category").agg(
-        F.count("*").alias("deals"), F.sum("invested").alias("invested_usd"), F.sum("price_amount").alias("returned_usd")
+        F.count("*").alias("deals"), F.sum("invested").alias("invested_usd"), F.sum("returned").alias("returned_usd")
     )
     agg = agg.withColumn("multiple", ratio("returned_usd", "invested_usd")).withColumn("roi", F.col("multiple") - 1)
-    med = quantiles(d, ["category"], "_multiple", {"median_multiple": 0.5})
+    med = quantiles(d, ["category"], "multiple", {"median_multiple": 0.5})
     out = join_null_safe(agg, med, ["category"], "left")
     return out.select("category", "deals", "invested_usd", "returned_usd", "multiple", "roi", "median_multiple")
 
@@ -262,15 +257,9 @@ def acquisition_roots(spark: SparkSession, base: str) -> DataFrame:
 
 def _company_dataset(spark: SparkSession, base: str) -> DataFrame:
     companies = companies_with_category(spark, base)
-    founded, total = parse_date("founded_at"), parse_money("funding_total")
-    entities = companies.select(
-        "company_id",
-        "category",
-        "status",
-        founded.alias("founded_on"),
-        total.alias("funding_total_usd"),
-        parse_failed("founded_at", founded).alias("founded_failed"),
-        parse_failed("funding_total", total).alias("total_failed"),
+    entities = parse_types(companies, COMPANY_FIELDS).select(
+        "company_id", "category", "status", "founded_on", "funding_total_usd",
+        F.col("founded_on_failed").alias("founded_failed"), F.col("funding_total_usd_failed").alias("total_failed"),
     )
     acq = load(spark, base, "acquisitions")
     latest = F.max_by("price_amount", F.struct("acquired_at", "acquisition_id"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.calendar import period_start, seconds_between
 from marketlens.functions.text import clean_lower
-from marketlens.operators.assemble import asof_lookup, enrich
+from marketlens.operators.assemble import enrich, restate_amounts
 from marketlens.operators.core import broadcast_if_small, ratio
 from marketlens.operators.explore import period_coverage
 from marketlens.operators.inference import adjust_p_values, independence_test, proportion_test, rank_sum_test, t_test
@@ -28,7 +28,7 @@ from marketlens.operators.preferences import (
     promotion_targets as promotion_targets_op,
     user_preferences,
 )
-from marketlens.operators.usage import cohort_retention, lifetime_value, sessions
+from marketlens.operators.usage import cohort_retention, lifetime_value, revenue_metrics, sessions
 from marketlens.session import new_work_dir
 from marketlens.sources.sinks import write_dataset
 from marketlens.sources.tables import load
@@ -66,20 +66,15 @@ def rub_rates(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def with_rub_rate(df: DataFrame, spark: SparkSession, base: str) -> DataFrame:
-    """Attach ``rate`` (roubles per unit; 1 for roubles) and ``rate_date`` valid on the order date."""
-    d = df.withColumn("_cur", F.lower("currency_code"))
-    joined = asof_lookup(d, rub_rates(spark, base), "_cur", F.to_date("created_ts"), "rate_date", "_unit_rate", "_fx_rate", "_fx_date")
-    home = F.col("_cur") == HOME_CURRENCY
-    return joined.withColumn("rate", F.when(home, F.lit(1.0)).otherwise(F.col("_fx_rate"))).withColumn(
-        "rate_date", F.when(home, F.lit(None).cast("date")).otherwise(F.col("_fx_date"))
-    ).drop("_cur", "_fx_rate", "_fx_date")
-
-
 def with_rub(df: DataFrame, spark: SparkSession, base: str) -> DataFrame:
-    """Add ``revenue_rub``, and ``total_rub`` if there is a total (null when no rate exists yet)."""
+    """Add ``revenue_rub``, and ``total_rub`` if there is a total, at the rate valid on the order date.
+
+    ``rate`` is in roubles per unit (1 for roubles) and ``rate_date`` its date; amounts are null when no rate exists yet.
+    """
     amounts = [c for c in ("revenue", "total") if c in df.columns]
-    return with_rub_rate(df, spark, base).withColumns({f"{c}_rub": F.col(c) * F.col("rate") for c in amounts})
+    d = df.withColumn("_cur", F.lower("currency_code"))
+    rates = rub_rates(spark, base)
+    return restate_amounts(d, rates, "_cur", "created_ts", amounts, "rate_date", "_unit_rate", "_rub", HOME_CURRENCY).drop("_cur")
 
 
 def events(spark: SparkSession, base: str) -> DataFrame:
@@ -252,15 +247,12 @@ def buyer_lifetime_value(spark: SparkSession, base: str) -> DataFrame:
 def ticket_revenue_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Monthly revenue, orders, buyers and per-buyer metrics per device and for all devices."""
     o = with_device(_rub_orders(spark, base, "user_id", "device_type", "tickets_count")).withColumn("month", period_start("created_ts", "month"))
-    g = o.groupingSets([["month", "device"], ["month"]], "month", "device").agg(
-        F.sum("revenue_rub").alias("revenue"), F.count("*").alias("orders"), F.count_distinct("user_id").alias("buyers"),
-        F.avg("tickets_count").alias("tickets_per_order"), F.grouping("device").alias("_all"),
+    m = revenue_metrics(
+        o, "user_id", None, "revenue_rub", ["month", "device"], "tickets_count", sets=[["month", "device"], ["month"]]
     )
-    g = g.withColumn("device", F.when(F.col("_all") == 1, F.lit("all")).otherwise(F.col("device")))
-    return g.select(
-        "month", "device", "revenue", "orders", "buyers", ratio("revenue", "orders").alias("aov"),
-        ratio("revenue", "buyers").alias("revenue_per_buyer"), ratio("orders", "buyers").alias("orders_per_buyer"),
-        "tickets_per_order",
+    return m.select(
+        "month", F.when(F.col("level") == 1, F.lit("all")).otherwise(F.col("device")).alias("device"), "revenue", "orders",
+        "buyers", "aov", "revenue_per_buyer", "orders_per_buyer", F.col("units_per_order").alias("tickets_per_order"),
     )
 
 

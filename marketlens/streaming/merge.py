@@ -3,14 +3,19 @@
 Round versions land as Parquet files ordered by ``updated_at`` and are read
 as a stream. Each micro-batch is merged into the target by round id; the
 newest version wins and versions with equal ``updated_at`` are identical.
-Without a transactional table format, the target is kept as numbered
-snapshots: batch N reads snapshot N − 1 and writes snapshot N, so replaying
-a batch after a failure rewrites the same snapshot and never duplicates or
-loses rows. Readers take the newest committed snapshot.
+
+The table is stored in ranges of round ids. Batch N reads the newest stored copy
+of the ranges that its rounds fall into and writes them to a folder of its own;
+all other ranges stay as they are. Replaying a batch after a failure rewrites
+the same folder, so rows are never repeated or lost. Readers take the newest
+committed copy of each range. Older copies are kept; once no reader uses them,
+they may be removed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,50 +46,62 @@ def merge_versions(current: DataFrame, batch: DataFrame) -> DataFrame:
     return deduplicate(merged, ["funding_round_id"], [F.col(c) for c in ROUND_VERSION_ORDER])
 
 
-def _snapshot(out_dir: str, n: int) -> str:
-    return f"{out_dir}/snapshots/{n:012d}"
+ROUND_SCHEMA = T.StructType([SCHEMAS["funding_rounds"][c] for c in ROUND_COLUMNS])
+IDS_PER_RANGE = 1_000_000
+
+
+def stored_ranges(spark: SparkSession, out_dir: str, before: int | None = None) -> dict[str, str]:
+    """The folder with the newest committed copy of each id range, of batches earlier than ``before`` if given."""
+    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    root = path_of(f"{out_dir}/batches")
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    newest = {}
+    for batch in sorted(s.getPath().getName() for s in fs.listStatus(root)) if fs.exists(root) else []:
+        if (before is None or int(batch) < before) and fs.exists(path_of(f"{root}/{batch}/_SUCCESS")):
+            folders = (s.getPath() for s in fs.listStatus(path_of(f"{root}/{batch}")) if s.isDirectory())
+            newest |= {folder.getName(): folder.toString() for folder in folders}
+    return newest
 
 
-def latest_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest committed snapshot of the current-rounds table (empty before the first merge)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(f"{out_dir}/snapshots")
-    fs = root.getFileSystem(conf)
-    best = None
-    if fs.exists(root):
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.isdigit() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                best = max(best or -1, int(name))
-    schema = T.StructType([SCHEMAS["funding_rounds"][c] for c in ROUND_COLUMNS])
-    if best is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(_snapshot(out_dir, best))
+def _read_rounds(spark: SparkSession, folders: Iterable[str]) -> DataFrame:
+    folders = list(folders)
+    return spark.read.schema(ROUND_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], ROUND_SCHEMA)
+
+
+def current_round_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The merged table: the newest copy of every id range (empty before the first merge)."""
+    return _read_rounds(spark, stored_ranges(spark, out_dir).values())
 
 
 class RoundMerger:
-    """``foreachBatch`` function merging each batch into snapshot ``batch_id``."""
+    """``foreachBatch`` function that merges each batch into the id ranges it touches."""
 
-    def __init__(self, out_dir: str):
+    def __init__(self, out_dir: str, ids_per_range: int = IDS_PER_RANGE):
         self.out_dir = out_dir
+        self.id_range = F.coalesce(F.floor(F.col("funding_round_id") / ids_per_range), F.lit(-1))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        schema = T.StructType([SCHEMAS["funding_rounds"][c] for c in ROUND_COLUMNS])
-        if batch_id == 0:
-            previous = spark.createDataFrame([], schema)
-        else:
-            previous = spark.read.schema(schema).parquet(_snapshot(self.out_dir, batch_id - 1))
-        merged = merge_versions(previous, batch)
-        merged.write.mode("overwrite").parquet(_snapshot(self.out_dir, batch_id))
-
-
-def merge_round_stream(spark: SparkSession, source_dir: str, out_dir: str, files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+        touched = {f"id_range={r[0]}" for r in batch.select(self.id_range).distinct().collect()}
+        stored = stored_ranges(spark, self.out_dir, before=batch_id)
+        merged = merge_versions(_read_rounds(spark, (path for name, path in stored.items() if name in touched)), batch)
+        (
+            merged.withColumn("id_range", self.id_range)
+            .hint("rebalance", "id_range")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy("id_range")
+            .parquet(f"{self.out_dir}/batches/{batch_id:012d}")
+        )
+
+
+def merge_round_stream(
+    spark: SparkSession, source_dir: str, out_dir: str, files_per_trigger: int = FILES_PER_BATCH, ids_per_range: int = IDS_PER_RANGE
+) -> DataFrame:
     """Merge every round-version file now in ``source_dir``; resumes after a stop. Returns the current table."""
     stream = spark.readStream.schema(SCHEMAS["funding_rounds"]).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
     query = (
-        stream.writeStream.foreachBatch(RoundMerger(out_dir))
+        stream.writeStream.foreachBatch(RoundMerger(out_dir, ids_per_range))
         .option("checkpointLocation", f"{out_dir}/_checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -92,4 +109,4 @@ def merge_round_stream(spark: SparkSession, source_dir: str, out_dir: str, files
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return latest_snapshot(spark, out_dir)
+    return current_round_table(spark, out_dir)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.sources.tables import SCHEMAS
 from marketlens.streaming.jobs import daily_book_usage, daily_ticket_revenue, hourly_device_revenue
-from marketlens.streaming.merge import merge_round_stream
+from marketlens.streaming.merge import RoundMerger, current_round_table, merge_round_stream, stored_ranges
 
 T0 = dt.datetime(2024, 6, 1, 10, 0)
 
@@ -79,6 +79,25 @@ def test_round_versions_merge_newest_wins_and_replay_is_idempotent(spark):
     assert got[2].raised_amount == 5.0
 
 
+def test_a_batch_rewrites_only_the_id_ranges_it_touches(spark):
+    out, u = tempfile.mkdtemp(prefix="run-", dir="/tmp"), dt.datetime(2010, 1, 1)
+
+    def versions(ids, amount, day):  # made-up round versions
+        rows = [(i, 10, None, "seed", amount, "USD", 1, 0.0, u + dt.timedelta(day)) for i in ids]
+        return spark.createDataFrame(rows, SCHEMAS["funding_rounds"])
+
+    merge = RoundMerger(out, ids_per_range=10)
+    merge(versions([1, 5, 12, None], 1.0, 0), 0)
+    before = stored_ranges(spark, out)
+    for _ in range(2):  # the second time is a replay after a failure
+        merge(versions([5, 25], 2.0, 1), 1)
+    after = stored_ranges(spark, out)
+    assert {name for name in after if after[name] != before.get(name)} == {"id_range=0", "id_range=2"}
+    got = {r.funding_round_id: r.raised_amount for r in current_round_table(spark, out).collect()}
+    assert got == {1: 1.0, 5: 2.0, 12: 1.0, 25: 2.0, None: 1.0}
+    assert current_round_table(spark, out).count() == 5
+
+
 def test_book_days_are_appended_once_final(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     src, out = f"{work}/landing", f"{work}/out"

@@ -4,15 +4,18 @@ import hashlib
 import os
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
-from marketlens.llm import boosted_trees, simple8b
+from marketlens.llm import boosted_trees, licenses, simple8b
 from marketlens.llm.components import connected_components
 from marketlens.llm.decontamination import find_contamination
-from marketlens.llm.licenses import align, find_notices
+from marketlens.llm.license_templates import NOTICES
+from marketlens.llm.licenses import Scanner, align, find_notices
 from marketlens.llm.mixing import fit_lengths, mix_sources, repeat_by_copies
 from marketlens.llm.quality_model import fit_quality, score_quality
 from marketlens.llm.quality_rules import judge_documents, measure_documents
@@ -209,6 +212,55 @@ def test_license_notices(spark, docs):
     assert align(list("xaybzc"), list("abc")) == [(1, 0), (3, 1), (5, 2)]
 
 
+# Notices made up for the test, with the licenses that they name.
+NOTICE_KINDS = [
+    ("All rights reserved.", "LicenseRef-All-Rights-Reserved"),
+    ("(c) 2001 Ant. Все права защищены.", "LicenseRef-All-Rights-Reserved"),
+    ("all the rights he reserved", ""),
+    ("some rights reserved", ""),
+    ("Licensed under CC BY 4.0.", "CC-BY-4.0"),
+    ("Licensed under CC BY 3.0.", "CC-BY-3.0"),
+    ("Licensed under CC BY-ND 4.0.", "CC-BY-ND-4.0"),
+    ("Licensed under CC BY-NC-ND 4.0.", "CC-BY-NC-ND-4.0"),
+    ("Licensed under CC BY-NC-SA 4.0.", "CC-BY-NC-SA-4.0"),
+    ("Licensed under CC BY-NC.", "LicenseRef-CC-BY-NC"),
+    ("This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.", "CC-BY-ND-4.0"),
+    ("This work is licensed under a Creative Commons Attribution-Share Alike 3.0 Unported License.", "CC-BY-SA-3.0"),
+    ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0-only"),
+    ("This work is licensed under the GNU General Public License, version 3 or any later version.", "GPL-3.0-or-later"),
+    ("This work is licensed under the GNU Lesser General Public License, version 3.", "LGPL-3.0-only"),
+    ("This work is licensed under the GNU Affero General Public License, version 3.", "AGPL-3.0-only"),
+    ("Distributed under the terms of the GPLv2", "GPL-2.0-only"),
+    ("Released under the 2-clause BSD license", "BSD-2-Clause"),
+    ("Released under the MIT No Attribution License", "MIT-0"),
+    ("Licensed under the Apache License, Version 2.0 or the MIT license", "Apache-2.0 MIT"),
+    ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+     "the Free Software Foundation; either version 2 of the License, or (at your option) any later version.", "GPL-2.0-or-later"),
+    ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published "
+     "by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.", "LGPL-2.1-or-later"),
+    ("it is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by "
+     "the Free Software Foundation.", "GPL-2.0-only"),
+    ("# SPDX-License-Identifier: GPL-2.0-only WITH Linux-syscall-note\nimport ant", "GPL-2.0-only WITH Linux-syscall-note"),
+    ("/* SPDX-License-Identifier: MIT */ ant\n// spdx-license-identifier: (BSD-3-Clause OR ISC).", "MIT (BSD-3-Clause OR ISC)"),
+]
+
+
+def test_each_kind_of_notice():
+    texts = [text for text, _ in NOTICE_KINDS]
+    found = Scanner(NOTICES).scan(pa.array(["ant bee. " + t + " the cow" for t in texts]))
+    assert dict(zip(texts, (" ".join(n["license"] for n in f) for f in found), strict=True)) == dict(NOTICE_KINDS)
+    spdx = Scanner(NOTICES).scan(pa.array([" ant\nSPDX-License-Identifier: MIT\nbee SPDX-License-Identifier: ISC"]))[0]
+    assert [(n["first_word"], n["last_word"]) for n in spdx] == [(2, 5), (7, 10)]
+
+
+def test_full_license_texts():
+    full = {path.stem: path.read_text() for path in (Path(licenses.__file__).parent / "license_texts").glob("*.txt")}
+    rng = np.random.default_rng(6)
+    around = [f"{sentence(rng, 300)} the of and to in a {text} {sentence(rng, 300)}" for text in full.values()]
+    found = Scanner(NOTICES).scan(pa.array(around))
+    assert {name: [(n["license"], n["coverage"]) for n in f] for name, f in zip(full, found, strict=True)} == {name: [(name, 1.0)] for name in full}
+
+
 def test_archive_with_records_inside_payloads(spark, tmp_path):
     # Payloads made up to look like records.
     fake = MAGIC + "WARC-Type: response\r\nWARC-Record-ID: <urn:page:999>\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"

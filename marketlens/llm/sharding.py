@@ -22,6 +22,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 PLACE = StructType([StructField("block", IntegerType()), StructField("key", LongType())])
 ROW_BITS = 33  # monotonically_increasing_id() keeps the row's number in its partition in these bits
 EXACT_ROWS = 10**9  # numpy draws exact hypergeometric numbers below this population
+FEW_ROWS = 32  # so few are drawn from a large population one by one
 
 
 def block_sizes(rows: int, shards: int, blocks: int) -> np.ndarray:
@@ -30,6 +31,37 @@ def block_sizes(rows: int, shards: int, blocks: int) -> np.ndarray:
     return (shard[:, None] // blocks + (np.arange(blocks) < shard[:, None] % blocks)).ravel()
 
 
+def _binomial(rng: np.random.Generator, n: int, share: float) -> int:
+    """Successes in ``n`` trials, summed over runs short enough for exact draws."""
+    runs, rest = divmod(n, EXACT_ROWS)
+    return int(rng.binomial(EXACT_ROWS, share, runs).sum()) + int(rng.binomial(rest, share))
+
+
+def hypergeometric(rng: np.random.Generator, own: int, others: int, take: int) -> int:
+    """How many of ``take`` rows, drawn without replacement, are among ``own`` rather than ``others``; exact at any size.
+
+    In large populations every row is first taken with the same chance. What is
+    then too much or too little, about the square root of ``take``, is drawn
+    without replacement from the rows taken or left, in the same way.
+    """
+    total = own + others
+    if total < EXACT_ROWS:
+        return int(rng.hypergeometric(own, others, take))
+    if 2 * take > total:
+        return own - hypergeometric(rng, own, others, total - take)
+    if take <= FEW_ROWS:
+        drawn = 0
+        for i in range(take):
+            drawn += int(rng.integers(total - i)) < own - drawn
+        return drawn
+    share = take / total
+    taken, taken_others = _binomial(rng, own, share), _binomial(rng, others, share)
+    surplus = taken + taken_others - take
+    if surplus >= 0:
+        return taken - hypergeometric(rng, taken, taken_others, surplus)
+    return taken + hypergeometric(rng, own - taken, others - taken_others, -surplus)
+
+
 def split_counts(rng: np.random.Generator, counts: np.ndarray, take: int) -> np.ndarray:
     """How many of ``take`` rows, drawn without replacement, come from each of ``counts``."""
     if counts.sum() < EXACT_ROWS:
@@ -37,16 +69,8 @@ def split_counts(rng: np.random.Generator, counts: np.ndarray, take: int) -> np.
     drawn, left = np.zeros_like(counts), int(counts.sum())
     for i, count in enumerate(map(int, counts)):
         left -= count
-        total = left + count
-        if not total or not take:
-            break
-        if total < EXACT_ROWS:
-            drawn[i] = rng.hypergeometric(count, left, take)
-        else:  # with so many rows a rounded normal draw can't be told from an exact one
-            share = count / total
-            deviation = (take * share * (1 - share) * (total - take) / max(1, total - 1)) ** 0.5
-            drawn[i] = min(count, take, max(0, take - left, round(rng.normal(take * share, deviation))))
-        take -= drawn[i]
+        drawn[i] = hypergeometric(rng, count, left, take)
+        take -= int(drawn[i])
     return drawn
 
 

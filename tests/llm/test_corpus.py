@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 from collections import Counter
+from math import comb
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +12,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
-from marketlens.llm import boosted_trees, licenses, simple8b
+from marketlens.llm import boosted_trees, licenses, sharding, simple8b
 from marketlens.llm.components import connected_components
 from marketlens.llm.decontamination import find_contamination
 from marketlens.llm.license_templates import NOTICES
@@ -19,7 +20,7 @@ from marketlens.llm.licenses import Scanner, align, find_notices
 from marketlens.llm.mixing import fit_lengths, mix_sources, repeat_by_copies
 from marketlens.llm.quality_model import fit_quality, score_quality
 from marketlens.llm.quality_rules import judge_documents, measure_documents
-from marketlens.llm.sharding import partition_row, shuffle_into_shards
+from marketlens.llm.sharding import hypergeometric, partition_row, shuffle_into_shards, split_counts
 from marketlens.llm.simhash import add_fingerprints, drop_near_duplicates, link_near_duplicates
 from marketlens.llm.token_counts import count_tokens
 from marketlens.llm.token_files import read_token_files, write_token_files
@@ -143,6 +144,23 @@ def test_shards(docs, rows, empty):
     assert (matrix.sum(axis=0) == counts).all() and (matrix.sum(axis=1) == np.diff(before)).all()
 
 
+def test_draws_from_large_tables(monkeypatch):
+    rng, rows = np.random.default_rng(4), 2 * 10**9
+    drawn = [split_counts(rng, np.array([rows // 10, rows - rows // 10]), 3)[0] for _ in range(4000)]
+    assert np.bincount(drawn, minlength=4) / 4000 == pytest.approx([0.729, 0.243, 0.027, 0.001], abs=0.03)
+    counts = np.array([10**9, 0, 3 * 10**9, 5])
+    drawn = np.array([split_counts(rng, counts, 10**9) for _ in range(1000)])
+    assert (drawn.sum(axis=1) == 10**9).all() and (drawn >= 0).all() and (drawn <= counts).all()
+    assert drawn[:, 0].std() == pytest.approx((10**9 * 0.25 * 0.75 * 0.75) ** 0.5, rel=0.1)
+    # The same draws with a low limit, against exact probabilities.
+    monkeypatch.setattr(sharding, "EXACT_ROWS", 20)
+    monkeypatch.setattr(sharding, "FEW_ROWS", 2)
+    for take in (5, 40, 75):
+        drawn = np.bincount([hypergeometric(rng, 30, 50, take) for _ in range(20_000)], minlength=31) / 20_000
+        exact = [comb(30, k) * comb(50, take - k) / comb(80, take) if k <= take else 0 for k in range(31)]
+        assert drawn == pytest.approx(exact, abs=0.015)
+
+
 def test_tokens(spark, docs, rows, empty, tmp_path):
     from tokenizers import Tokenizer
 

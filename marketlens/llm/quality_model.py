@@ -61,14 +61,18 @@ def fit_quality(docs: DataFrame, labels: DataFrame, text: str = "text", doc: str
 
     ``labels`` holds ``doc`` and ``label`` (0 or 1). Rows without either are left
     out; of several labels for one document the commoner counts, and 1 if they
-    tie. No labels at all give a model that scores every text 0.5.
+    tie. Of several rows of one document one is fitted, chosen by a hash of its
+    text. No labels at all give a model that scores every text 0.5.
     """
     known = labels.where(F.col(doc).isNotNull() & F.col(label).isNotNull()).groupBy(doc).agg(
         (F.avg(label) >= 0.5).cast("double").alias("__label")
     )
     known = known.orderBy(F.xxhash64(doc), doc).limit(LABELLED_ROWS)
     rows = docs.select(doc, F.col(text).alias("__text")).join(F.broadcast(known), doc)
-    rows = rows.select(_statistics("__text").alias("x"), F.col("__label").alias("y")).orderBy("x", "y").toPandas()
+    rows = rows.select(doc, F.xxhash64("__text").alias("__hash"), _statistics("__text").alias("x"), F.col("__label").alias("y"))
+    # One row for each document, so that the driver never gets more than LABELLED_ROWS.
+    rows = rows.groupBy(doc).agg(F.min_by("x", "__hash").alias("x"), F.first("y").alias("y"))
+    rows = rows.select("x", "y").orderBy("x", "y").toPandas()
     return fit(np.array(rows["x"].tolist(), float), rows["y"].to_numpy(float))
 
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
-from marketlens.llm import boosted_trees, licenses, sharding, simple8b
+from marketlens.llm import boosted_trees, licenses, quality_model, sharding, simple8b
 from marketlens.llm.components import connected_components
 from marketlens.llm.decontamination import find_contamination
 from marketlens.llm.license_templates import NOTICES
@@ -219,6 +219,15 @@ def test_quality_scores(spark, docs, empty):
     assert np.mean((boosted_trees.score(boosted_trees.fit(x, y.astype(float)), x) > 0.5) == y) > 0.95
 
 
+def test_repeated_documents_are_fitted_once(spark, monkeypatch):
+    made = [(i % 5 if i < 10 else 7, f"ant {i}") for i in range(300)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(10)], "doc_id long, quality int")
+    fitted = []
+    monkeypatch.setattr(quality_model, "fit", lambda x, y: fitted.append((len(x), sum(y))))
+    fit_quality(spark.createDataFrame(made, "doc_id long, text string"), labels)
+    assert fitted == [(6, 3)]
+
+
 def test_license_notices(spark, docs):
     made = [
         (1, "Foo bar.\nReleased under the MIT License.\nant " + "bee " * 50 + "released under the mit license"),

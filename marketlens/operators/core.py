@@ -86,17 +86,17 @@ def with_total(df: DataFrame, value: str, by: Sequence[str], name: str) -> DataF
 
     Meant for aggregated frames (one row per category, device, band, author
     or locality), whose size is the number of such keys, not the number of
-    facts. The total is a window sum over those rows, so the upstream plan
-    runs once. A grand total (empty ``by``) passes the aggregated rows through
-    one task as an unordered running sum; that is cheap even for millions of
-    keys, while a separate aggregate (joined back or as a scalar subquery)
-    is pruned to a different plan, cannot share the upstream exchange and
-    scans and shuffles the facts a second time.
+    facts. Within groups the total is a window sum. For a grand total (empty
+    ``by``) the aggregated rows are stored, summed where they lie and joined to
+    the one-row total, so no task gets them all. Either way the upstream plan
+    runs once.
     """
     from pyspark.sql import Window
 
-    w = Window.partitionBy(*by) if by else Window.partitionBy()
-    return df.withColumn(name, F.sum(value).over(w))
+    if by:
+        return df.withColumn(name, F.sum(value).over(Window.partitionBy(*by)))
+    stored = reliable_checkpoint(df)
+    return stored.drop(name).crossJoin(F.broadcast(stored.agg(F.sum(value).alias(name))))
 
 
 def with_share(df: DataFrame, value: str, by: Sequence[str] = (), name: str = "share") -> DataFrame:

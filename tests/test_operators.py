@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.parse import parse_date, parse_money
 from marketlens.functions.text import category_key, locality_key, round_type_key
 from marketlens.operators.clean import bucketize, deduplicate, filter_rows, handle_outliers, split_values
+from marketlens.operators.core import with_share
 from marketlens.operators.funding import cumulative_cashflow
 from marketlens.operators.graph import ultimate_parents
 from marketlens.operators.inference import adjust_p_values, independence_test, proportion_test, rank_sum_test, t_test
@@ -25,6 +26,14 @@ def approx(a, b, tol=1e-6):
     return a is not None and abs(a - b) <= tol * max(1.0, abs(b))
 
 
+def test_grand_total_leaves_rows_in_their_tasks(spark):
+    df = spark.range(0, 100, 1, 4).withColumn("share", F.lit("old"))
+    got = with_share(df, "id").withColumn("task", F.spark_partition_id()).collect()
+    assert [r.share for r in sorted(got)] == pytest.approx([i / 4950 for i in range(100)])
+    assert len({r.task for r in got}) > 1
+    assert with_share(df.where("id < 0"), "id").count() == 0
+
+
 def test_quantiles_match_numpy_with_nulls_ties_and_null_groups(spark):
     rng = random.Random(7)
     rows = [(rng.choice(["a", "b", None]), None if rng.random() < 0.1 else float(rng.randint(0, 40))) for _ in range(2000)]

@@ -8,12 +8,15 @@ Each function takes a Spark session and the folder that holds
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.llm.collocations import find_collocations
 from marketlens.llm.decontamination import find_contamination
 from marketlens.llm.licenses import find_notices
+from marketlens.llm.merkle import build_manifest
 from marketlens.llm.mixing import mix_sources
 from marketlens.llm.quality_model import fit_quality, score_quality
 from marketlens.llm.quality_rules import judge_documents, measure_documents
@@ -21,6 +24,7 @@ from marketlens.llm.sharding import shuffle_into_shards
 from marketlens.llm.simhash import add_fingerprints, link_near_duplicates
 from marketlens.llm.token_counts import count_tokens
 from marketlens.llm.token_files import read_token_files, write_token_files
+from marketlens.llm.toxicity import fit_toxicity, score_toxicity
 from marketlens.llm.warc import read_warc, write_warc
 from marketlens.session import new_work_dir, reliable_checkpoint
 
@@ -124,3 +128,32 @@ def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.array_join(F.array_sort(F.array_distinct("notices.license")), ",").alias("licenses"),
         F.coalesce(F.array_max("notices.coverage"), F.lit(0.0)).alias("coverage"), "notices",
     )
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in each language."""
+    return find_collocations(_table(spark, sf_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A toxicity score and the toxic spans of each document, learned from labels of four fifths of them."""
+    docs, labels = _table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
+
+
+def dataset_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The leaf and proof of each document in a Merkle tree of all.
+
+    In every fifth document by checksum of its id, the text is tampered with by
+    lower-casing it, to see that its proof no longer leads to the root.
+    """
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, lower).otherwise(F.col("text"))
+    rows = build_manifest(_table(spark, sf_dir, "documents"), changes={"text": tampered})
+    proof = F.array_join(F.transform("path", lambda step: F.concat(step["left"], step["right"])), "")
+    return rows.select(
+        F.col("doc").alias("doc_id"), F.col("digest").alias("leaf"), "subroot", "root", F.sha2(proof, 256).alias("proof_sha256"),
+        F.col("changed_root").alias("folded_root"), (F.col("changed_root") == F.col("root")).alias("verified"),
+    )

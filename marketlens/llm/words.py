@@ -113,3 +113,19 @@ class WordTokens:
 def word_tokens(path: str) -> WordTokens:
     """One memory of words for each tokenizer and process."""
     return WordTokens(path)
+
+
+def cut_texts(texts: pa.Array, gap: str, limit: int = PIECE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
+    """(row, first character, text) of runs of rows as in ``pieces``, with longer texts cut after a character in ``gap``."""
+    row = 0
+    for piece in pieces(texts, limit):
+        text, start = piece[0].as_py(), 0
+        while len(text) - start > limit:
+            end = start + limit
+            while end < len(text) and text[end - 1] not in gap:
+                end += 1
+            yield np.array([row]), np.array([start]), pa.array([text[start:end]])
+            start = end
+        first = pa.array([text[start:]])
+        yield np.arange(row, row + len(piece)), np.array([start] + [0] * (len(piece) - 1)), pa.concat_arrays([first, piece.slice(1)]) if start else piece
+        row += len(piece)

@@ -10,6 +10,7 @@ before the last two words, so none is counted twice in an overlap.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.words import PIECE_BYTES, cut_texts, split_words
+from marketlens.llm.storage import store
+from marketlens.llm.words import cut_texts, split_words
 from marketlens.operators.core import top_k
 from marketlens.session import reliable_checkpoint
 
@@ -28,8 +30,10 @@ STOPS = ".,;:!?\n\v\f\r"
 STOP = "."  # stands for any stops: no word holds one
 MIN_COUNT = 10
 MAX_PHRASES = 2000
+BATCH_BYTES = 3 << 20  # of text or chunks that are handled at a time
 FILTER_BITS = 30  # a phrase filter has 2^30 bits (128 MB) at most
 CHUNKS = "lang string, chunk string, times long"
+PHRASE = ["lang", "phrase", "times"]
 PHRASES = "lang string, phrase string, times long"
 
 
@@ -66,24 +70,39 @@ def parse(langs: pa.Array, texts: pa.Array) -> pa.Table:
 
 def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows, _, texts in cut_texts(batch["text"], STOPS):  # no phrase crosses a stop
+        for rows, _, texts in cut_texts(batch["text"], STOPS, BATCH_BYTES):  # no phrase crosses a stop
             yield from parse(batch["lang"].take(pa.array(rows)), texts).to_batches()
 
 
-def _spots(chunks: pa.Table) -> tuple[pa.Array, np.ndarray, list[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
-    """(distinct words, word at each position, (position, hash and chunk of every phrase) for 1, 2 and 3 words)."""
+class Phrases(NamedTuple):
+    words: pa.Array  # distinct words
+    numbers: np.ndarray  # the word at each position
+    found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]  # (position, hash, chunk) of phrases of 1, 2 and 3 words
+
+
+def _known(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    bit = (keys & np.uint64(len(table) * 64 - 1)).astype(np.int64)
+    return table[bit >> 6] >> (bit & 63) & 1 == 1
+
+
+def _phrases(chunks: pa.Table, table: np.ndarray, longest: int, sift_longest: bool) -> Phrases:
+    """Phrases of up to ``longest`` words. Those that hold one missing in the filter are left out: they are rarer still."""
     starts, numbers, words = split_words(chunks["chunk"].combine_chunks())
-    hashed, word = _hashes(words)[numbers], (pc.not_equal(words, STOP).to_numpy(zero_copy_only=False))[numbers]
-    chunk = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-    at = np.flatnonzero(word & (np.arange(len(numbers)) < starts[chunk + 1] - OVERLAP))
-    key, found = _mix(_hashes(chunks["lang"].combine_chunks())[chunk[at]], hashed[at]), []
-    for more in range(OVERLAP + 1):
+    hashed, chunk = _hashes(words)[numbers], np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+    own = np.arange(len(numbers)) < starts[chunk + 1] - OVERLAP
+    goes_on = np.append(chunk[1:] == chunk[:-1], False)[: len(chunk)]
+    alive, key, found = pc.not_equal(words, STOP).to_numpy(zero_copy_only=False)[numbers], _hashes(chunks["lang"].combine_chunks())[chunk], []
+    for more in range(longest):
         if more:
-            inside = word[at + more]
-            at, key = at[inside], key[inside]
-            key = _mix(key, hashed[at + more])
-        found.append((at, key, chunk[at]))
-    return words, numbers, found
+            alive = alive & goes_on & np.append(alive[1:], False)[: len(alive)]
+        at = np.flatnonzero(alive)
+        key[at] = _mix(key[at], hashed[at + more])
+        if more < longest - 1 or sift_longest:
+            rare = at[~_known(table, key[at])]
+            alive[rare] = False
+        at = np.flatnonzero(alive & own)
+        found.append((at, key[at], chunk[at]))
+    return Phrases(words, numbers, found)
 
 
 def _tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -92,22 +111,26 @@ def _tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     for batch in batches:
         held.append(batch)
         size += batch.nbytes
-        if size > PIECE_BYTES:
+        if size > BATCH_BYTES:
             yield pa.Table.from_batches(held)
             held, size = [], 0
     if held:
         yield pa.Table.from_batches(held)
 
 
-def _count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunks in _tables(batches):
-        times, (_, _, found) = chunks["times"].to_numpy(), _spots(chunks)
-        keys, weights = np.concatenate([k for _, k, _ in found]), np.concatenate([times[c] for *_, c in found])
-        order = np.argsort(keys)
-        keys, weights = keys[order], weights[order]
-        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))[: len(keys)]
-        if len(first):
-            yield pa.RecordBatch.from_arrays([pa.array(keys[first].view(np.int64)), pa.array(np.add.reduceat(weights, first))], ["key", "times"])
+def _hash_counter(shared, longest: int):
+    """Counts phrases of ``longest`` words by their hash."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunks in _tables(batches):
+            _, keys, chunk = _phrases(chunks, shared.value, longest, False).found[-1]
+            order = np.argsort(keys)
+            keys, times = keys[order], chunks["times"].to_numpy()[chunk[order]]
+            first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+            if len(first):
+                yield pa.RecordBatch.from_arrays([pa.array(keys[first].view(np.int64)), pa.array(np.add.reduceat(times, first))], ["key", "times"])
+
+    return count
 
 
 def _phrase_filter(keys: DataFrame) -> np.ndarray:
@@ -121,42 +144,48 @@ def _phrase_filter(keys: DataFrame) -> np.ndarray:
 
 
 def _phrase_counter(shared):
-    """Counts phrases whose bit is set in a filter; the empty phrase counts all words."""
+    """Counts phrases that are in the filter; the empty phrase counts all words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = shared.value
         for chunks in _tables(batches):
-            times, (words, numbers, found) = chunks["times"].to_numpy(), _spots(chunks)
-            langs, parts = chunks["lang"].combine_chunks(), []
-            every = found[0][2]
-            parts.append((langs.take(pa.array(every)), pa.repeat("", len(every)), times[every]))
-            for more, (at, key, chunk) in enumerate(found):
-                bit = (key & np.uint64(len(table) * 64 - 1)).astype(np.int64)
-                known = table[bit >> 6] >> (bit & 63) & 1 == 1
-                at, chunk = at[known], chunk[known]
+            langs, times = chunks["lang"].combine_chunks(), chunks["times"].to_numpy()
+            words, numbers, found = _phrases(chunks, shared.value, OVERLAP + 1, True)
+            parts = []
+            for more, (at, _, chunk) in enumerate(found):
                 text = words.take(pa.array(numbers[at]))
                 for step in range(1, more + 1):
                     text = pc.binary_join_element_wise(text, words.take(pa.array(numbers[at + step])), " ")
-                parts.append((langs.take(pa.array(chunk)), text, times[chunk]))
-            columns = [pa.chunked_array([p[0] for p in parts]), pa.chunked_array([p[1] for p in parts]), np.concatenate([p[2] for p in parts])]
-            summed = pa.table(columns, ["lang", "phrase", "times"]).group_by(["lang", "phrase"]).aggregate([("times", "sum")])
-            yield from summed.rename_columns(["lang", "phrase", "times"]).to_batches()
+                parts.append(pa.table([langs.take(pa.array(chunk)), text, times[chunk]], PHRASE))
+            parts.append(pa.table([langs, pa.repeat("", len(langs)), times * _count_words(chunks["chunk"])], PHRASE))
+            yield from pa.concat_tables(parts).group_by(PHRASE[:2]).aggregate([("times", "sum")]).rename_columns(PHRASE).to_batches()
 
     return count
 
 
+def _count_words(chunks: pa.ChunkedArray) -> np.ndarray:
+    """Words of each chunk before its last two."""
+    words = pc.ascii_split_whitespace(chunks).combine_chunks()
+    before = np.concatenate([[0], np.cumsum(pc.not_equal(words.flatten(), STOP).to_numpy(zero_copy_only=False))])
+    starts = words.offsets.to_numpy() - words.offsets[0].as_py()
+    return before[starts[1:] - OVERLAP] - before[starts[:-1]]
+
+
 def count_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", min_count: int = MIN_COUNT) -> DataFrame:
     """(lang, phrase, times) for all phrases of 1 to 3 words that occur ``min_count`` times or more in a language.
 
     The row with an empty phrase has the number of all words. Counts are exact: hashes only sort out phrases
-    that are too rare, before their texts are shuffled.
+    that are too rare, before their texts are shuffled. Longer phrases are looked for where the shorter ones in
+    them are frequent.
     """
     rows = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).alias("text"))
-    chunks = rows.mapInArrow(_parse_batches, CHUNKS).groupBy("lang", "chunk").agg(F.sum("times").alias("times"))
-    chunks = reliable_checkpoint(chunks)
-    counted = chunks.mapInArrow(_count_hashes, "key long, times long").groupBy("key").agg(F.sum("times").alias("times"))
-    frequent = reliable_checkpoint(counted.where(F.col("times") >= min_count).select("key"))
-    shared = docs.sparkSession.sparkContext.broadcast(_phrase_filter(frequent))
+    chunks = store(rows.mapInArrow(_parse_batches, CHUNKS).groupBy("lang", "chunk").agg(F.sum("times").alias("times")), "phrases")
+    context, keys, shared = docs.sparkSession.sparkContext, None, None
+    for longest in range(1, OVERLAP + 2):
+        shared = context.broadcast(np.zeros(1, np.int64) if keys is None else _phrase_filter(keys))
+        counted = chunks.mapInArrow(_hash_counter(shared, longest), "key long, times long").groupBy("key").agg(F.sum("times").alias("times"))
+        frequent = store(counted.where(F.col("times") >= min_count).select("key"), "phrases")
+        keys = frequent if keys is None else keys.unionByName(frequent)
+    shared = context.broadcast(_phrase_filter(keys))
     phrases = chunks.mapInArrow(_phrase_counter(shared), PHRASES).groupBy("lang", "phrase").agg(F.sum("times").alias("times"))
     return phrases.where((F.col("times") >= min_count) | (F.col("phrase") == ""))
 

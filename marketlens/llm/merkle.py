@@ -18,8 +18,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.llm.storage import store
 from marketlens.operators.core import group_figures
-from marketlens.session import new_work_dir, reliable_checkpoint
+from marketlens.session import reliable_checkpoint
 
 WIDTH = 16
 BLOCK_LEVELS = 3
@@ -84,7 +85,7 @@ def _place(leaves: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add place, from 0 in every tree, and total, without sorting a tree in one task."""
     ranged = leaves.repartitionByRange("tree", *order).sortWithinPartitions("tree", *order)
     # The high bits of the id are the partition's number, so ids ascend over all rows.
-    ranged = _store(ranged.withColumn("at", F.monotonically_increasing_id())).withColumn("part", F.shiftright("at", 33))
+    ranged = store(ranged.withColumn("at", F.monotonically_increasing_id()), "manifest").withColumn("part", F.shiftright("at", 33))
     whole = Window.partitionBy("tree")
     earlier = F.sum("rows").over(whole.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     parts = ranged.groupBy("tree", "part").agg(F.min("at").alias("first"), F.count("*").alias("rows")).select(
@@ -94,12 +95,6 @@ def _place(leaves: DataFrame, order: Sequence[str]) -> DataFrame:
     return placed.drop("part", "at", "shift")
 
 
-def _store(frame: DataFrame) -> DataFrame:
-    path = new_work_dir(frame.sparkSession, "manifest")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 def _levels(total: int) -> int:
     """Levels between the nodes of a block and its top, for a tree with so many nodes."""
     return sum(WIDTH**level < total for level in range(BLOCK_LEVELS))
@@ -184,7 +179,7 @@ def build_manifest(
         F.monotonically_increasing_id().alias("tie"),  # spreads a row that repeats very often
     )
     # As text, ids pass through pandas unchanged even if some are null.
-    tables = _climb(_place(_store(leaves), ["doc", "digest", "tie"]).withColumn("doc", F.col("doc").cast("string")))
+    tables = _climb(_place(store(leaves, "manifest"), ["doc", "digest", "tie"]).withColumn("doc", F.col("doc").cast("string")))
     tops = tables[-1].select(F.lit("").alias("tree"), F.col("tree").alias("source"), "digest")
     sources = _climb(_place(tops, ["source"]))
     root = sources[-1].select("tree", "place", F.lit(None).cast("string").alias("subroot"), F.col("digest").alias("root"), F.array().cast(PATH[5:]).alias("path"))

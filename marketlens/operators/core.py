@@ -81,28 +81,28 @@ def join_null_safe(
     return joined.drop(*[f"__r_{k}" for k in keys])
 
 
-def with_total(df: DataFrame, value: str, by: Sequence[str], name: str) -> DataFrame:
+def with_total(df: DataFrame, value: str, by: Sequence[str], name: str, many: bool = False) -> DataFrame:
     """Attach the total of ``value`` over each ``by`` group (all rows when empty).
 
     Meant for aggregated frames (one row per category, device, band, author
     or locality), whose size is the number of such keys, not the number of
-    facts. Within groups the total is a window sum. For a grand total (empty
-    ``by``) the aggregated rows are stored, summed where they lie and joined to
-    the one-row total, so no task gets them all. Either way the upstream plan
-    runs once.
+    facts. The total is a window sum. Say ``many`` if the number of keys grows
+    with the data, as that of authors does: for a grand total (empty ``by``) the rows are
+    then stored, summed where they lie and joined to the one-row total, so no
+    task gets them all. Either way the upstream plan runs once.
     """
     from pyspark.sql import Window
 
-    if by:
+    if by or not many:
         return df.withColumn(name, F.sum(value).over(Window.partitionBy(*by)))
     stored = reliable_checkpoint(df)
     return stored.drop(name).crossJoin(F.broadcast(stored.agg(F.sum(value).alias(name))))
 
 
-def with_share(df: DataFrame, value: str, by: Sequence[str] = (), name: str = "share") -> DataFrame:
-    """Add ``name`` = value / total of value within ``by`` (null when the total is 0); for aggregated frames."""
+def with_share(df: DataFrame, value: str, by: Sequence[str] = (), name: str = "share", many: bool = False) -> DataFrame:
+    """Add ``name`` = value / total of value within ``by`` (null when the total is 0); see ``with_total``."""
     tmp = f"__total_{name}"
-    return with_total(df, value, by, tmp).withColumn(name, ratio(value, tmp)).drop(tmp)
+    return with_total(df, value, by, tmp, many).withColumn(name, ratio(value, tmp)).drop(tmp)
 
 
 def rank_expr(method: str):

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import types as T
 from marketlens.functions.calendar import period_sequence, period_start
 from marketlens.operators.core import join_null_safe, ratio, with_share
 from marketlens.operators.ordered import quantiles
+from marketlens.session import reliable_checkpoint
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -93,7 +95,7 @@ def value_counts(df: DataFrame, column: str, by: Sequence[str] = (), count_name:
     """Count and share of each value of ``column`` (null included) within ``by``."""
     by = list(by)
     counts = df.groupBy(*by, column).agg(F.count("*").alias(count_name))
-    return with_share(counts, count_name, by)
+    return with_share(counts, count_name, by, many=True)
 
 
 def check_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -148,6 +150,42 @@ def check_references(child: DataFrame, parent: DataFrame, child_key: str, parent
     )
 
 
+def find_references(tables: Mapping[str, DataFrame], min_matched: float = 0.95) -> DataFrame:
+    """Likely references between the columns of several tables.
+
+    Whole-number and text columns take part. A parent is a column without nulls or repeated values. A child
+    refers to it if at least ``min_matched`` of its rows with a value hold one that the parent has. Matches by
+    chance stay in. All columns are read in one pass each: every distinct value is listed once with the
+    columns that hold it, and the pairs of columns are counted from these lists.
+
+    Returns child and parent as 'table.column', child_rows, orphan_rows, orphan_share and parent_used_share.
+    """
+    cells = []
+    for name, df in tables.items():
+        fields = {f.name: "text" if isinstance(f.dataType, T.StringType) else "number" for f in df.schema if isinstance(f.dataType, (T.IntegralType, T.StringType))}
+        entries = [F.struct(F.lit(f"{name}.{c}").alias("column"), F.lit(kind).alias("kind"), F.col(f"`{c}`").cast("string").alias("value")) for c, kind in fields.items()]
+        if entries:
+            cells.append(df.select(F.inline(F.array(*entries))).groupBy("column", "kind", "value").agg(F.count("*").alias("rows")))
+    values = reliable_checkpoint(reduce(DataFrame.unionByName, cells))
+    held = F.col("value").isNotNull()
+    columns = values.groupBy("column").agg(
+        F.coalesce(F.sum(F.when(held, F.col("rows"))), F.lit(0)).alias("held"), F.count("value").alias("distinct"), F.count_if(~held).alias("nulls")
+    ).collect()  # one row a column
+    parents = [c["column"] for c in columns if c["held"] and not c["nulls"] and c["held"] == c["distinct"]]
+    sizes = values.sparkSession.createDataFrame([(c["column"], c["held"]) for c in columns], "column string, held long")
+
+    holders = values.where(held).groupBy("kind", "value").agg(F.collect_list(F.struct("column", "rows")).alias("holders"))
+    pairs = holders.select("holders", F.explode("holders").alias("p")).where(F.col("p.column").isin(parents))
+    pairs = pairs.select(F.col("p.column").alias("parent"), F.inline("holders")).where(F.col("column") != F.col("parent"))
+    found = pairs.groupBy(F.col("column").alias("child"), "parent").agg(F.sum("rows").alias("matched"), F.count("*").alias("used"))
+    found = found.join(F.broadcast(sizes.toDF("child", "child_rows")), "child").join(F.broadcast(sizes.toDF("parent", "parent_rows")), "parent")
+    orphans = F.col("child_rows") - F.col("matched")
+    return found.where(F.col("matched") >= min_matched * F.col("child_rows")).select(
+        "child", "parent", "child_rows", orphans.alias("orphan_rows"), ratio(orphans, "child_rows").alias("orphan_share"),
+        ratio("used", "parent_rows").alias("parent_used_share"),
+    )
+
+
 def period_coverage(df: DataFrame, time: str, grain: str = "day", by: Sequence[str] = ()) -> DataFrame:
     """Per period from the first to the last observed one: rows, first and last time, empty and edge flags."""
     by = list(by)

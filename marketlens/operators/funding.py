@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.core import group_sets, join_null_safe, ratio, with_share
 from marketlens.operators.ordered import quantiles, quantiles_of, sequence_within
+from marketlens.session import reliable_checkpoint
 
 
 def funding_summary(df: DataFrame, company: str, amount: str, by: Sequence[str], disclosed: Column | None = None) -> DataFrame:
@@ -53,6 +54,7 @@ def funding_patterns(df: DataFrame, company: str, time: str, tie: str, amount: s
     seq = seq.withColumn("_gap", F.datediff(time, f"prev_{time}").cast("double")).withColumn(
         "_step", F.try_divide(F.col(amount), F.col(f"prev_{amount}"))
     )
+    seq = reliable_checkpoint(seq.select("seq", "is_last", "_gap", "_step"))  # numbered once for all figures
     agg = seq.groupBy(F.col("seq").alias("round_number")).agg(
         F.count("*").alias("companies"), F.avg((~F.col("is_last")).cast("double")).alias("raised_again_share")
     )

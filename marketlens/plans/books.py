@@ -13,6 +13,7 @@ from marketlens.functions.text import clean_lower, strip_ws
 from marketlens.operators.clean import split_values
 from marketlens.operators.core import broadcast_if_small, ratio, top_k, with_share, with_total
 from marketlens.operators.inference import prepare_samples, rank_sum_test, t_test
+from marketlens.operators.related import related_items
 from marketlens.operators.usage import active_users, consumption_by_format, format_overlap
 from marketlens.session import new_work_dir, reliable_checkpoint
 from marketlens.sources.tables import load
@@ -144,6 +145,14 @@ def book_popularity(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     return out.select("format", F.col("rank").cast("int"), "content_id", "title", "author_name", "users", "hours")
 
 
+def book_also_read(spark: SparkSession, base: str) -> DataFrame:
+    """For each title, the five titles that share the most of its readers and listeners."""
+    used = load(spark, base, "book_usage").where(F.col("hours") > 0)
+    titles = load(spark, base, "books").select(F.col("content_id").alias("related"), F.col("title").alias("related_title"))
+    found = related_items(used, "user_id", "content_id").join(broadcast_if_small(titles), "related", "left")
+    return found.select("content_id", F.col("rank").cast("int"), F.col("related").alias("related_id"), "related_title", "shared", "similarity")
+
+
 def author_hours_share(spark: SparkSession, base: str) -> DataFrame:
     """Share of all hours, and the audio share, per author."""
     u = distinct_usage(spark, base, "content_id", "user_id", "hours", "format")
@@ -154,7 +163,7 @@ def author_hours_share(spark: SparkSession, base: str) -> DataFrame:
         F.sum("hours").alias("hours"),
         F.sum(F.when(F.col("format") == "audio", F.col("hours")).otherwise(0.0)).alias("_audio"),
     )
-    out = with_share(out, "hours", [], "hours_share")
+    out = with_share(out, "hours", [], "hours_share", many=True)
     return out.select("author_name", "users", "hours", "hours_share", F.when(F.col("hours") != 0, F.col("_audio") / F.col("hours")).alias("audio_share"))
 
 
@@ -285,3 +294,14 @@ SELECT platform, format, rows, users, hours, CAST(sessions AS BIGINT) AS session
        hours / nullif(sum(hours) OVER (PARTITION BY format), 0) AS hours_share
 FROM g
 """
+
+ALSO_READ_SQL = r"""
+WITH u AS (SELECT DISTINCT user_id, content_id FROM book_usage WHERE hours > 0),
+n AS (SELECT content_id, count(*) AS n FROM u GROUP BY 1),
+p AS (SELECT a.content_id, b.content_id AS related_id, count(*) AS shared
+      FROM u a JOIN u b ON a.user_id = b.user_id AND a.content_id != b.content_id GROUP BY 1, 2 HAVING count(*) >= 5),
+s AS (SELECT p.*, shared / (x.n + y.n - shared) AS similarity FROM p JOIN n x USING (content_id) JOIN n y ON y.content_id = p.related_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY content_id ORDER BY similarity DESC, shared DESC, related_id) AS rank FROM s)
+SELECT r.content_id, r.rank::INTEGER AS rank, r.related_id, b.title AS related_title, r.shared, r.similarity
+FROM r LEFT JOIN books b ON b.content_id = r.related_id WHERE r.rank <= 5
+"""

@@ -73,6 +73,11 @@ def _labelled_ads(spark: SparkSession, base: str, validate: bool = False) -> Dat
     return filter_rows(joined, ad_rules(), keep_rejected=True)
 
 
+def accepted_ads(spark: SparkSession, base: str) -> DataFrame:
+    """Ads that pass every validation rule, with the attributes of their flats."""
+    return _labelled_ads(spark, base).where("passed")
+
+
 CLEAN_AD_COLUMNS = [
     "ad_id", "flat_id", "locality_name", "settlement_type", "listed_on", "removed_on", "is_open",
     "last_price", "total_area", "rooms", "price_per_sqm",

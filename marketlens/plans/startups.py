@@ -7,7 +7,7 @@ round; amounts count as disclosed only in US dollars and when positive.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.parse import parse_date
@@ -27,6 +27,7 @@ from marketlens.operators.funding import (
 from marketlens.operators.graph import ultimate_parents
 from marketlens.operators.market import dense_series, promising_segments, segment_tiers, trend
 from marketlens.operators.ordered import quantiles
+from marketlens.operators.survival import cohort_survival
 from marketlens.session import new_work_dir
 from marketlens.sources.database import read_database
 from marketlens.sources.sinks import write_dataset
@@ -35,13 +36,19 @@ from marketlens.sources.tables import load
 FIRST_YEAR, LAST_YEAR = 1996, 2013
 # Typed company fields: the raw text column and what it holds.
 COMPANY_FIELDS = {"founded_on": ("founded_at", "date"), "funding_total_usd": ("funding_total", "money")}
-# Order of round versions: the newest updated_at wins. Versions sharing it should be
-# identical; if they are not, the one with non-null and larger values wins, so the
-# choice never depends on row order.
-ROUND_VERSION_ORDER = [
-    "updated_at", "funded_at", "raised_amount", "company_id", "funding_round_type", "currency_code",
-    "participants", "pre_money_valuation",
-]
+
+
+def round_version_order() -> list[Column]:
+    """The order of a round's versions: the last one counts.
+
+    The newest ``updated_at`` wins. Of versions that share it, the greater one does,
+    comparing the cleaned columns in the order of the current round table, null
+    lowest, so the choice never depends on row order.
+    """
+    return [
+        F.col("updated_at"), F.col("company_id"), F.col("funded_at"), round_type_key("funding_round_type"), F.col("raised_amount"),
+        F.upper("currency_code"), F.col("participants"), F.col("pre_money_valuation"),
+    ]
 
 
 def disclosed_usd(currency: str = "currency_code", amount: str = "raised_amount"):
@@ -56,7 +63,7 @@ def current_rounds(spark: SparkSession, base: str) -> DataFrame:
     versions map-side instead of sorting each round's versions.
     """
     rounds = load(spark, base, "funding_rounds")
-    current = deduplicate(rounds, ["funding_round_id"], [F.col(c) for c in ROUND_VERSION_ORDER])
+    current = deduplicate(rounds, ["funding_round_id"], round_version_order())
     return current.withColumn("disclosed_usd", disclosed_usd())
 
 
@@ -306,6 +313,24 @@ def startup_company_dataset(spark: SparkSession, base: str, out_dir: str | None
     return spark.read.parquet(path).select(*COMPANY_DATASET_COLUMNS)
 
 
+def category_survival_curve(spark: SparkSession, base: str, last_year: int = LAST_YEAR) -> DataFrame:
+    """The share of each category's founding cohorts still operating n years after founding.
+
+    Closures are known to the end of ``last_year``, so a cohort's curve ends at the age
+    that all its companies have reached by then. Being acquired or listed is no closure.
+    """
+    companies = parse_types(companies_with_category(spark, base), {"founded_on": ("founded_at", "date")})
+    companies = companies.select("company_id", "category", "founded_on", F.year("founded_on").alias("founded_year")).where(F.col("founded_year") <= last_year)
+    closures = load(spark, base, "company_closures").select("company_id", "closed_on")
+    years = F.year("closed_on") - F.col("founded_year")
+    # The first anniversary on or after the closure.
+    end_age = years + (F.col("closed_on") > F.add_months("founded_on", years * 12)).cast("int")
+    curve = cohort_survival(
+        companies.join(closures, "company_id", "left"), ["category", "founded_year"], last_year - F.col("founded_year"), end_age
+    )
+    return curve.select("category", "founded_year", "age", F.col("members").alias("companies"), F.col("left").alias("operating"), "survival")
+
+
 def funding_report(spark: SparkSession, base: str) -> DataFrame:
     companies = companies_with_category(spark, base)
     rounds = current_rounds(spark, base)
@@ -385,9 +410,8 @@ cur AS (
   SELECT *, CASE WHEN upper(currency_code) = 'USD' AND raised_amount > 0 THEN raised_amount END AS usd
   FROM funding_rounds
   QUALIFY row_number() OVER (PARTITION BY funding_round_id ORDER BY updated_at DESC NULLS LAST,
-    funded_at DESC NULLS LAST, raised_amount DESC NULLS LAST, company_id DESC NULLS LAST,
-    funding_round_type DESC NULLS LAST, currency_code DESC NULLS LAST, participants DESC NULLS LAST,
-    pre_money_valuation DESC NULLS LAST) = 1),
+    company_id DESC NULLS LAST, funded_at DESC NULLS LAST, """ + _ROUND_TYPE + r""" DESC NULLS LAST, raised_amount DESC NULLS LAST,
+    upper(currency_code) DESC NULLS LAST, participants DESC NULLS LAST, pre_money_valuation DESC NULLS LAST) = 1),
 cat AS (SELECT company_id, """ + _CATEGORY + r""" AS category, status FROM companies)"""
 
 CATEGORY_VALUE_COUNTS_SQL = r"""
@@ -633,3 +657,15 @@ SELECT category, CAST(y AS INTEGER) AS founded_year, count(*) AS companies,
        count(*) FILTER (WHERE status = 'ipo') / count(*) AS ipo_share
 FROM c GROUP BY 1, 2
 """
+
+SURVIVAL_CURVE_SQL = r"""
+WITH cat AS (SELECT company_id, """ + _CATEGORY + r""" AS category FROM companies),
+f AS (""" + COMPANY_FIELDS_SQL.replace("\n", "\n  ") + r"""),
+c AS (SELECT cat.category, f.founded_on, year(f.founded_on)::INTEGER AS y, x.closed_on
+      FROM cat JOIN f USING (company_id) LEFT JOIN company_closures x USING (company_id) WHERE year(f.founded_on) <= 2013),
+a AS (SELECT c.*, unnest(range(0, 2014 - y))::INTEGER AS age FROM c)
+SELECT category, y AS founded_year, age, count(*) AS companies,
+       count(*) FILTER (closed_on IS NULL OR closed_on > founded_on + to_years(age)) AS operating,
+       count(*) FILTER (closed_on IS NULL OR closed_on > founded_on + to_years(age)) / count(*) AS survival
+FROM a GROUP BY 1, 2, 3
+"""

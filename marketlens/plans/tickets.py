@@ -28,6 +28,7 @@ from marketlens.operators.preferences import (
     promotion_targets as promotion_targets_op,
     user_preferences,
 )
+from marketlens.operators.reach import daily_summaries, rolling_reach
 from marketlens.operators.usage import cohort_retention, lifetime_value, revenue_metrics, sessions
 from marketlens.session import new_work_dir
 from marketlens.sources.sinks import write_dataset
@@ -105,6 +106,19 @@ def ticket_orders_dedupe(spark: SparkSession, base: str) -> DataFrame:
     return raw_orders(spark, base).distinct()
 
 
+def rolling_buyer_reach(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Orders and approximate distinct buyers of the last 7 and 28 days, from saved daily summaries.
+
+    The summaries stay below ``out_dir``; any other range of days can be answered from them
+    too (see ``operators.reach``).
+    """
+    path = f"{out_dir or new_work_dir(spark, 'rolling_buyer_reach')}/daily_buyers"
+    orders = distinct_orders(spark, base, "user_id", "created_ts").withColumn("day", F.to_date("created_ts"))
+    daily_summaries(orders, "day", "user_id").write.mode("overwrite").parquet(path)
+    reach = rolling_reach(spark.read.parquet(path), "day", [7, 28])
+    return reach.select("day", *[F.col(f"{old}_{n}d").alias(f"{new}_{n}d") for n in (7, 28) for old, new in (("rows", "orders"), ("users", "buyers"))])
+
+
 INGEST_COLUMNS = [
     "order_id", "user_id", "created_ts", "order_date", "device", "currency_code", "revenue_rub", "total_rub",
     "tickets_count", "service_name", "event_id", "event_type_main", "region_name", "city_name",
@@ -457,7 +471,11 @@ def mart_refresh_job(spark: SparkSession, base: str, out_dir: str, cutoff: str =
     initial = rows.where(F.col("loaded_at") < cut)
     write_dataset(daily_mart(initial), path, partition_by=["order_date"])
     later = rows.where(F.col("loaded_at") >= cut).withColumn("order_date", F.to_date("created_ts"))
-    source = rows.withColumn("order_date", F.to_date("created_ts"))
+    first, last = later.agg(F.min("order_date"), F.max("order_date")).first()
+    start, end = (F.lit(day).cast("date").cast("timestamp_ntz") for day in (first, last))
+    # The scan skips files whose orders all lie outside the changed days.
+    near = (F.col("created_ts") >= start) & (F.col("created_ts") < end + F.expr("INTERVAL 1 DAY"))
+    source = rows.where(near).withColumn("order_date", F.to_date("created_ts"))
     refresh_mart(path, later, "order_date", lambda df: daily_mart(df.drop("order_date")), source)
     return path
 

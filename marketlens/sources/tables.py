@@ -37,6 +37,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("founded_at", S), ("closed_at", DT), ("country_code", S), ("funding_total", S),
         ("description", S), ("updated_at", TS),
     ),
+    "company_closures": _schema(("company_id", L), ("closed_on", DT), ("reason", S), ("reported_at", TS)),
     "funding_rounds": _schema(
         ("funding_round_id", L), ("company_id", L), ("funded_at", DT),
         ("funding_round_type", S), ("raised_amount", D), ("currency_code", S),

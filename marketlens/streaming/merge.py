@@ -1,29 +1,24 @@
 """Merging delivered versions of funding rounds into a current-rounds table.
 
 Round versions land as Parquet files ordered by ``updated_at`` and are read
-as a stream. Each micro-batch is merged into the target by round id; the
-newest version wins and versions with equal ``updated_at`` are identical.
-
-The table is stored in ranges of round ids. Batch N reads the newest stored copy
-of the ranges that its rounds fall into and writes them to a folder of its own;
-all other ranges stay as they are. Replaying a batch after a failure rewrites
-the same folder, so rows are never repeated or lost. Readers take the newest
-committed copy of each range. Older copies are kept; once no reader uses them,
-they may be removed.
+as a stream. Each micro-batch adds its versions to a table of all versions,
+partitioned by range of round ids and batch. The current rounds of the ranges that
+it touches are then rebuilt from their versions and replace those partitions; all
+other ranges stay as they are. Replaying a batch after a failure writes the same
+partitions again, so rows are never repeated or lost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.functions.text import round_type_key
 from marketlens.operators.clean import deduplicate
+from marketlens.sources.sinks import overwrite_partitions
 from marketlens.sources.tables import SCHEMAS
-from marketlens.streaming.rollup import FILES_PER_BATCH
+from marketlens.streaming.rollup import FILES_PER_BATCH, read_or_empty
 
 ROUND_COLUMNS = [
     "funding_round_id", "company_id", "funded_at", "funding_round_type", "raised_amount", "currency_code",
@@ -38,39 +33,21 @@ def normalize_round_versions(df: DataFrame) -> DataFrame:
     )
 
 
-def merge_versions(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Newest version per round id over the current table and a batch of versions."""
-    from marketlens.plans.startups import ROUND_VERSION_ORDER
+def newest_versions(versions: DataFrame) -> DataFrame:
+    """The version of each round that counts."""
+    from marketlens.plans.startups import round_version_order
 
-    merged = current.unionByName(normalize_round_versions(batch))
-    return deduplicate(merged, ["funding_round_id"], [F.col(c) for c in ROUND_VERSION_ORDER])
+    return deduplicate(versions, ["funding_round_id"], round_version_order())
 
 
 ROUND_SCHEMA = T.StructType([SCHEMAS["funding_rounds"][c] for c in ROUND_COLUMNS])
+STORED_SCHEMA = T.StructType([*ROUND_SCHEMA.fields, T.StructField("id_range", T.LongType()), T.StructField("batch_id", T.LongType())])
 IDS_PER_RANGE = 1_000_000
 
 
-def stored_ranges(spark: SparkSession, out_dir: str, before: int | None = None) -> dict[str, str]:
-    """The folder with the newest committed copy of each id range, of batches earlier than ``before`` if given."""
-    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    root = path_of(f"{out_dir}/batches")
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    newest = {}
-    for batch in sorted(s.getPath().getName() for s in fs.listStatus(root)) if fs.exists(root) else []:
-        if (before is None or int(batch) < before) and fs.exists(path_of(f"{root}/{batch}/_SUCCESS")):
-            folders = (s.getPath() for s in fs.listStatus(path_of(f"{root}/{batch}")) if s.isDirectory())
-            newest |= {folder.getName(): folder.toString() for folder in folders}
-    return newest
-
-
-def _read_rounds(spark: SparkSession, folders: Iterable[str]) -> DataFrame:
-    folders = list(folders)
-    return spark.read.schema(ROUND_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], ROUND_SCHEMA)
-
-
 def current_round_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The merged table: the newest copy of every id range (empty before the first merge)."""
-    return _read_rounds(spark, stored_ranges(spark, out_dir).values())
+    """The merged table (empty before the first merge)."""
+    return read_or_empty(spark, f"{out_dir}/current", ROUND_SCHEMA).select(*ROUND_COLUMNS)
 
 
 class RoundMerger:
@@ -81,18 +58,13 @@ class RoundMerger:
         self.id_range = F.coalesce(F.floor(F.col("funding_round_id") / ids_per_range), F.lit(-1))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        touched = {f"id_range={r[0]}" for r in batch.select(self.id_range).distinct().collect()}
-        stored = stored_ranges(spark, self.out_dir, before=batch_id)
-        merged = merge_versions(_read_rounds(spark, (path for name, path in stored.items() if name in touched)), batch)
-        (
-            merged.withColumn("id_range", self.id_range)
-            .hint("rebalance", "id_range")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy("id_range")
-            .parquet(f"{self.out_dir}/batches/{batch_id:012d}")
-        )
+        versions = normalize_round_versions(batch).withColumns({"id_range": self.id_range, "batch_id": F.lit(batch_id).cast("long")})
+        overwrite_partitions(versions, f"{self.out_dir}/versions", ["id_range", "batch_id"])
+        touched = [r[0] for r in versions.select("id_range").distinct().collect()]
+        stored = read_or_empty(batch.sparkSession, f"{self.out_dir}/versions", STORED_SCHEMA)
+        stored = stored.where(F.col("id_range").isin(touched) & (F.col("batch_id") <= batch_id))
+        current = newest_versions(stored.drop("id_range", "batch_id")).withColumn("id_range", self.id_range)
+        overwrite_partitions(current, f"{self.out_dir}/current", ["id_range"])
 
 
 def merge_round_stream(

@@ -6,6 +6,7 @@ from marketlens.plans import books
 from tests.duckdb_check import assert_same
 
 CASES = [
+    (books.book_also_read, books.ALSO_READ_SQL),
     (books.book_usage_metrics, books.CITY_METRICS_SQL),
     (books.book_topics_split, books.TOPIC_WEIGHTS_SQL),
     (books.hours_by_format, books.FORMAT_HOURS_SQL),

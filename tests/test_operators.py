@@ -28,10 +28,10 @@ def approx(a, b, tol=1e-6):
 
 def test_grand_total_leaves_rows_in_their_tasks(spark):
     df = spark.range(0, 100, 1, 4).withColumn("share", F.lit("old"))
-    got = with_share(df, "id").withColumn("task", F.spark_partition_id()).collect()
+    got = with_share(df, "id", many=True).withColumn("task", F.spark_partition_id()).collect()
     assert [r.share for r in sorted(got)] == pytest.approx([i / 4950 for i in range(100)])
     assert len({r.task for r in got}) > 1
-    assert with_share(df.where("id < 0"), "id").count() == 0
+    assert with_share(df.where("id < 0"), "id", many=True).count() == 0
 
 
 def test_quantiles_match_numpy_with_nulls_ties_and_null_groups(spark):

@@ -1,11 +1,15 @@
-"""Real-estate jobs against equivalent SQL, on the regular and the odd tables."""
+"""Real-estate jobs and those on all tables against equivalent SQL, on the regular and the odd tables."""
 
 import pytest
 
-from marketlens.plans import realty
+from marketlens.plans import database_map, realty, realty_trends
 from tests.duckdb_check import assert_same
 
 CASES = [
+    (realty_trends.time_on_market_survival, realty_trends.MARKET_SURVIVAL_SQL),
+    (realty_trends.ads_open_daily, realty_trends.OPEN_ADS_SQL),
+    (realty_trends.realty_season_adjusted, realty_trends.SEASON_ADJUSTED_SQL),
+    (database_map.spelling_variants, database_map.SPELLING_VARIANTS_SQL),
     (realty.realty_ads_ingest, realty.CLEAN_ADS_SQL),
     (realty.realty_segment_report, realty.SEGMENT_REPORT_SQL),
     (realty.realty_seasonal_peaks, realty.MONTHLY_SEASONALITY_SQL),

@@ -6,6 +6,7 @@ from marketlens.plans import startups
 from tests.duckdb_check import assert_same
 
 CASES = [
+    (startups.category_survival_curve, startups.SURVIVAL_CURVE_SQL),
     (startups.category_value_counts, startups.CATEGORY_VALUE_COUNTS_SQL),
     (startups.category_code_normalize, startups.CATEGORY_NORMALIZE_SQL),
     (startups.category_founding_cohorts, startups.FOUNDING_COHORTS_SQL),

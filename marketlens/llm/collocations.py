@@ -226,4 +226,4 @@ def find_collocations(
     scored = cuts.groupBy("lang", "phrase").agg(F.first("a").alias("a"), weakest).select("lang", "phrase", "a", "weakest.*")
     total = known.where(F.col("phrase") == "").select("lang", F.col("times").alias("n"))
     ranked = top_k(scored, ["lang"], [F.col("score").desc(), F.col("a").desc(), F.col("phrase")], k)
-    return ranked.join(total, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    return ranked.join(total, "lang").select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")

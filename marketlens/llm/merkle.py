@@ -15,11 +15,10 @@ from hashlib import sha256
 from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.storage import store
-from marketlens.operators.core import group_figures
+from marketlens.llm.storage import number_rows, store
 from marketlens.session import reliable_checkpoint
 
 WIDTH = 16
@@ -83,16 +82,7 @@ def leaf_digest(values: Sequence[Column]) -> Column:
 
 def _place(leaves: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add place, from 0 in every tree, and total, without sorting a tree in one task."""
-    ranged = leaves.repartitionByRange("tree", *order).sortWithinPartitions("tree", *order)
-    # The high bits of the id are the partition's number, so ids ascend over all rows.
-    ranged = store(ranged.withColumn("at", F.monotonically_increasing_id()), "manifest").withColumn("part", F.shiftright("at", 33))
-    whole = Window.partitionBy("tree")
-    earlier = F.sum("rows").over(whole.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
-    parts = ranged.groupBy("tree", "part").agg(F.min("at").alias("first"), F.count("*").alias("rows")).select(
-        "tree", "part", (F.coalesce(earlier, F.lit(0)) - F.col("first")).alias("shift"), F.sum("rows").over(whole).alias("total")
-    )
-    placed = ranged.join(group_figures(parts), ["tree", "part"]).withColumn("place", F.col("at") + F.col("shift"))
-    return placed.drop("part", "at", "shift")
+    return number_rows(leaves.repartitionByRange("tree", *order).sortWithinPartitions("tree", *order), ["tree"], "manifest")
 
 
 def _levels(total: int) -> int:

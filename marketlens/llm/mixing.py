@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.llm.storage import number_rows
 from marketlens.operators.core import broadcast_if_small
 from marketlens.session import reliable_checkpoint
 
@@ -119,7 +120,8 @@ def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", doc
     what the document's source should give (see ``set_targets``), and copies how
     often the mix takes the document, from 0 to ``MAX_PASSES``. Documents without
     a source form a source of their own. Wordless documents are taken in whole
-    passes only. Rows that repeat both id and text are taken alike. The choice
+    passes only. Of rows that repeat both id and text, as many are taken as the
+    target needs. The choice
     depends on ``seed`` and the rows alone, so reruns agree. An empty table
     stays empty; columns of the added names are replaced.
     """
@@ -144,23 +146,28 @@ def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", doc
         .select("source", "size", F.col("bucket").alias("last_bucket"), (F.col("extra") - F.col("so_far") + F.col("documents")).alias("nth"))
     )
     last = broadcast_if_small(reliable_checkpoint(last), BROADCAST_ROWS)
-    place = F.row_number().over(Window.partitionBy("source", "size").orderBy("order"))
+    equal = _same(rows, last, "inner").where(F.col("bucket") == F.col("last_bucket")).groupBy("source", "size", "order", "nth").agg(F.count("*").alias("equal"))
+    after = F.col("nth") - F.sum("equal").over(Window.partitionBy("source", "size").orderBy("order")) + F.col("equal")
     cuts = (
-        _same(rows, last, "inner").where(F.col("bucket") == F.col("last_bucket"))
-        .withColumn("place", place).where(F.col("place") == F.col("nth"))
-        .select("source", "size", F.col("order").alias("cut"))
+        equal.withColumn("needed", after).where(F.col("needed").between(1, F.col("equal")))
+        .select("source", "size", F.col("order").alias("cut"), "needed", "equal")
     )
     chosen = _same(plan, cuts, "left").join(targets, of_source).drop("__source")
     chosen = reliable_checkpoint(chosen.select(*[F.col(c).alias(f"__{c}") for c in chosen.columns]))
-    chosen = broadcast_if_small(chosen, BROADCAST_ROWS)
+    split = F.col("__needed") < F.col("__equal")
+    joined = broadcast_if_small(chosen, BROADCAST_ROWS)
     numbered = docs.withColumns({"size": size, "__order": order})
     on = numbered[source].cast("string").eqNullSafe(F.col("__source")) & (numbered["size"] == F.col("__size"))
     copies = F.col("__passes") + F.coalesce(F.col("__order") <= F.col("__cut"), F.lit(False)).cast("int")
-    return (
-        numbered.join(chosen, on)
-        .withColumns({"source_size": F.col("__source_size"), "target": F.col("__target"), "copies": copies})
-        .drop("__order", *chosen.columns)
-    )
+    mixed = numbered.join(joined, on).withColumns({"source_size": F.col("__source_size"), "target": F.col("__target"), "copies": copies})
+    if not chosen.where(split).isEmpty():
+        # Equal rows are interchangeable: the first of them in stored order are taken.
+        tied = F.coalesce(split & (F.col("__order") == F.col("__cut")), F.lit(False))
+        group = F.xxhash64("__source", "size", "__order")
+        equal = number_rows(mixed.where(tied).withColumn("__group", group).sortWithinPartitions("__group"), ["__group"], "mixture", "__")
+        fewer = equal.withColumn("copies", F.col("__passes") + (F.col("__place") < F.col("__needed")).cast("int"))
+        mixed = mixed.where(~tied).unionByName(fewer.select(mixed.columns))
+    return mixed.drop("__order", *chosen.columns)
 
 
 def repeat_by_copies(mixed: DataFrame) -> DataFrame:

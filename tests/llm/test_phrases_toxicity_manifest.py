@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from marketlens.llm import merkle
 from marketlens.llm.collocations import find_collocations
 from marketlens.llm.merkle import build_manifest
+from marketlens.llm.mixing import mix_sources
 from marketlens.llm.random_field import Chain, marginals
 from marketlens.llm.toxicity import fit_toxicity, score_toxicity
 from marketlens.llm.words import cut_texts
@@ -163,3 +164,14 @@ def test_manifest(docs, rows, monkeypatch, width):
             way = merkle.turns(place, len(trees["b"]) - 1)
             assert [tuple(s.values()) for s in merkle.siblings(node, way)] == list(proof(trees["b"], place, width))
             assert merkle.with_leaf(node, way, trees["b"][0][place]) == node
+
+
+def test_a_source_of_repeated_rows_comes_near_its_target(spark):
+    rows = [(1, "ant bee cat", "a", "mine")] * 1000 + [(i, "dog eel " * (i % 7 + 1), "b", "mine") for i in range(2, 400)]
+    rows += [(None, "ant " * 5, None, "mine")] * 300
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies string").repartition(4)
+    runs = [mix_sources(docs).select("doc_id", "source", "size", "target", "copies").collect() for _ in range(2)]
+    assert Counter(runs[0]) == Counter(runs[1]) and len(runs[0]) == len(rows)
+    for source in ("a", "b", None):
+        own = [r for r in runs[0] if r.source == source]
+        assert abs(sum(r["size"] * r.copies for r in own) - own[0].target) <= 5

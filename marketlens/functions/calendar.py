@@ -22,6 +22,11 @@ def period_start(c, grain: str) -> Column:
     return day if grain == "day" else F.trunc(day, grain)
 
 
+def next_period(c, grain: str) -> Column:
+    """Start of the period after the one that starts on date ``c``."""
+    return ((F.col(c) if isinstance(c, str) else c) + F.expr(f"INTERVAL {_STEP[grain]}")).cast("date")
+
+
 def hour_start(c) -> Column:
     """The hour holding ``c`` as a timestamp without zone, built from its wall-clock fields."""
     col = F.col(c) if isinstance(c, str) else c

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions.calendar import dense_periods, period_start
 from marketlens.operators.core import group_sets, join_null_safe, ratio, with_share
 from marketlens.operators.ordered import quantiles, quantiles_of, sequence_within
 from marketlens.session import reliable_checkpoint
@@ -110,17 +111,21 @@ def investment_returns(invested: DataFrame, returned: DataFrame, key: str, amoun
     return out.withColumn("multiple", ratio("returned", "invested")).withColumn("roi", F.col("multiple") - 1)
 
 
-def cumulative_cashflow(flows: DataFrame, period: str, amount: str, by: Sequence[str] = ()) -> DataFrame:
+def cumulative_cashflow(flows: DataFrame, period: str, amount: str, by: Sequence[str] = (), grain: str | None = None) -> DataFrame:
     """Net flow and running balance per dense period; flags the payback period.
 
-    ``flows`` holds signed amounts. Periods (integers such as years) run
-    densely from each group's first to last period. ``payback`` is true only
+    ``flows`` holds signed amounts. ``period`` is a whole number such as a year or, with a ``grain`` (day, week,
+    month, quarter, year), a date or time, which the start of its period replaces. Periods run
+    densely from each group's first to last one; flows without one are left out. ``payback`` is true only
     in the first period whose balance is ≥ 0 after an earlier negative one.
     """
     by = list(by)
+    flows = flows.where(F.col(period).isNotNull())
+    if grain:
+        flows = flows.withColumn(period, period_start(period, grain))
     net = flows.groupBy(*by, period).agg(F.sum(amount).cast("double").alias("net"))
     bounds = net.groupBy(*by).agg(F.min(period).alias("_lo"), F.max(period).alias("_hi"))
-    grid = bounds.select(*by, F.explode(F.sequence("_lo", "_hi")).alias(period))
+    grid = dense_periods(bounds, "_lo", "_hi", grain, period) if grain else bounds.select(*by, F.explode(F.sequence("_lo", "_hi")).alias(period))
     series = join_null_safe(grid, net, by + [period], "left").fillna({"net": 0.0})
     w = (Window.partitionBy(*by) if by else Window.partitionBy(F.lit(1))).orderBy(period)
     running = w.rowsBetween(Window.unboundedPreceding, 0)

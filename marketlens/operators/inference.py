@@ -121,11 +121,16 @@ def proportion_test(
         F.count_if(ga).alias("n_a"), F.count_if(ga & ok_col).alias("x_a"),
         F.count_if(gb).alias("n_b"), F.count_if(gb & ok_col).alias("x_b"),
     )
+    return compare_rates(s, alternative, alpha)
+
+
+def compare_rates(counts: DataFrame, alternative: str = "two-sided", alpha: float = ALPHA) -> DataFrame:
+    """The z test of ``proportion_test`` on rows that already hold successes ``x_a``, ``x_b`` of ``n_a``, ``n_b`` trials."""
     rate_a, rate_b = F.try_divide(F.col("x_a"), F.col("n_a")), F.try_divide(F.col("x_b"), F.col("n_b"))
     pooled = F.try_divide(F.col("x_a") + F.col("x_b"), F.col("n_a") + F.col("n_b"))
     ok = (F.col("n_a") > 0) & (F.col("n_b") > 0) & (pooled > 0) & (pooled < 1)
     se = F.sqrt(pooled * (1 - pooled) * (1.0 / F.col("n_a") + 1.0 / F.col("n_b")))
-    s = s.withColumn("rate_a", rate_a).withColumn("rate_b", rate_b).withColumn("z", F.when(ok, (rate_a - rate_b) / se))
+    s = counts.withColumn("rate_a", rate_a).withColumn("rate_b", rate_b).withColumn("z", F.when(ok, (rate_a - rate_b) / se))
     s = s.withColumn("p_value", _p_value(F.col("z"), None, alternative))
     return s.withColumn("reject", F.col("p_value") < alpha)
 

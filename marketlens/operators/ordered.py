@@ -225,3 +225,20 @@ def ordered_prefix(
     for s in sums:
         out = out.withColumn(f"before_{s}", F.col(f"_po_{s}") + F.col(f"_pw_{s}"))
     return out.drop(*[c for c in out.columns if c.startswith("_p") and c not in df.columns])
+
+
+def rank_scores(df: DataFrame, measures: Mapping[str, Column], scores: int = 5) -> DataFrame:
+    """Add a score from 1 to ``scores`` per measure: 1 + ⌊scores · rows with a smaller value / all rows⌋.
+
+    Equal values score alike; a null scores null. The least value of each score is found first, a few numbers a measure, so that
+    rows are neither sorted in one task nor joined by a value that many of them share.
+    """
+    out = df
+    for name, measure in measures.items():
+        counted = df.where(measure.isNotNull()).groupBy(measure.alias("_v")).agg(F.count("*").alias("_n"))
+        ranked = ordered_prefix(counted, "_v", ["_n"])
+        reached = F.floor(scores * F.col("before__n") / F.col("total__n")) + 1
+        least = ranked.agg(*[F.min(F.when(reached >= s, F.col("_v"))).alias(f"_least{s}") for s in range(2, scores + 1)])
+        above = sum((F.coalesce(measure >= F.col(f"_least{s}"), F.lit(False)).cast("int") for s in range(2, scores + 1)), F.lit(1))
+        out = out.crossJoin(F.broadcast(least)).withColumn(name, F.when(measure.isNotNull(), above)).drop(*least.columns)
+    return out

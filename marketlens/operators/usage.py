@@ -48,13 +48,17 @@ def active_users(df: DataFrame, user: str, time: str | Column) -> DataFrame:
     return out.select("day", "dau", "wau", "mau", ratio("dau", "mau").alias("stickiness"))
 
 
-def _user_periods(df: DataFrame, user: str, time: str | Column, grain: str, value: str | None = None) -> DataFrame:
-    """One row per user and active period (with the period's summed ``value``), aggregated map-side.
+def _user_periods(
+    df: DataFrame, user: str, time: str | Column, grain: str, value: str | None = None, started: str | None = None
+) -> DataFrame:
+    """One row per user and active period (with the period's summed ``value`` and earliest ``started``), aggregated map-side.
 
     Rows without a user or time cannot be followed over periods and are left out.
     """
     t = F.col(time) if isinstance(time, str) else time
     aggs = [F.sum(value).alias("_value")] if value else []
+    if started:
+        aggs.append(F.min_by(started, t).alias(started))
     return (
         df.where(t.isNotNull() & F.col(user).isNotNull())
         .groupBy(F.col(user).alias("_u"), period_start(t, grain).alias("_p"))
@@ -71,30 +75,39 @@ def _age(cohort: Column, period: Column, grain: str) -> Column:
     return {"month": months, "quarter": (months / 3).cast("int"), "year": (months / 12).cast("int")}[grain]
 
 
-def _cohort_cells(user_periods: DataFrame, grain: str, aggs: Sequence[Column] = ()) -> DataFrame:
+def _cohort_cells(user_periods: DataFrame, grain: str, aggs: Sequence[Column] = (), split: Sequence[str] = ()) -> DataFrame:
     """Dense (cohort, age) cells with ``cohort_size``, ``active`` users and ``aggs`` of their user-periods.
 
     A user's cohort is their first active period, taken as a window minimum
     over that user's period rows (at most one row per period, so a busy
     account stays small). Every user is active in their own cohort period,
     so the age-0 cell gives the cohort size. The grid runs from age 0 to the
-    last period observed anywhere; cells without activity hold nulls.
+    last period observed anywhere; cells without activity hold nulls. ``split``
+    names columns that divide the cohorts; they are never null and the same in all of a user's rows.
     """
+    keys = ["cohort", *split]
     up = user_periods.withColumn("cohort", F.min("_p").over(Window.partitionBy("_u")))
-    cells = up.groupBy("cohort", _age(F.col("cohort"), F.col("_p"), grain).alias("age")).agg(
+    cells = up.groupBy(*keys, _age(F.col("cohort"), F.col("_p"), grain).alias("age")).agg(
         F.count("*").alias("active"), F.max("_p").alias("_last"), *aggs
     )
-    # One row per (cohort, age): the overall last period is a maximum over these few rows.
+    # One row per cohort and age: the overall last period is a maximum over these few rows.
     cells = cells.withColumn("_last", F.max("_last").over(Window.partitionBy()))
     sizes = cells.where(F.col("age") == 0).select(
-        "cohort", F.col("active").alias("cohort_size"), F.explode(F.sequence(F.lit(0), _age(F.col("cohort"), F.col("_last"), grain))).alias("age")
+        *keys, F.col("active").alias("cohort_size"), F.explode(F.sequence(F.lit(0), _age(F.col("cohort"), F.col("_last"), grain))).alias("age")
     )
-    return sizes.join(cells.drop("_last"), ["cohort", "age"], "left")
+    return sizes.join(cells.drop("_last"), [*keys, "age"], "left")
+
 
+def cohort_retention(df: DataFrame, user: str, time: str | Column, grain: str = "week", started: str | None = None) -> DataFrame:
+    """Share of each first-activity cohort active exactly n periods later; observable empty cells are 0.
 
-def cohort_retention(df: DataFrame, user: str, time: str | Column, grain: str = "week") -> DataFrame:
-    """Share of each first-activity cohort active exactly n periods later; observable empty cells are 0."""
-    out = _cohort_cells(_user_periods(df, user, time, grain), grain).fillna({"active": 0})
+    ``started`` divides cohorts by the value of that column in a user's earliest row, such as the
+    product they began with. It is never null.
+    """
+    periods = _user_periods(df, user, time, grain, started=started)
+    if started:
+        periods = periods.withColumn(started, F.min_by(started, "_p").over(Window.partitionBy("_u")))
+    out = _cohort_cells(periods, grain, split=[started] if started else []).fillna({"active": 0})
     return out.withColumn("retention", ratio("active", "cohort_size"))
 
 

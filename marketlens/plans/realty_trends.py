@@ -9,6 +9,7 @@ from marketlens.functions.calendar import dense_periods
 from marketlens.operators.core import join_null_safe
 from marketlens.operators.market import open_stock, season_adjusted
 from marketlens.operators.regression import least_squares
+from marketlens.operators.resale import resale_index
 from marketlens.operators.survival import time_to_event
 from marketlens.plans.realty import accepted_ads, area_group
 
@@ -37,6 +38,12 @@ def flat_price_factors(spark: SparkSession, base: str) -> DataFrame:
     return fits.select("area_group", "term", F.col("rows").alias("ads"), "coefficient", "std_error", "t", "r2")
 
 
+def flat_resale_price_index(spark: SparkSession, base: str) -> DataFrame:
+    """Quarterly price index from flats advertised more than once, free of changes in what kind of flats are on offer."""
+    index = resale_index(accepted_ads(spark, base), "flat_id", "first_day_exposition", "ad_id", "last_price")
+    return index.withColumnRenamed("period", "quarter")
+
+
 def time_on_market_survival(spark: SparkSession, base: str) -> DataFrame:
     """Median time until an ad is removed per area group and rooms, open ads counted as unfinished."""
     ads = _grouped_ads(spark, base)
@@ -125,3 +132,10 @@ s AS (SELECT activity, k, CASE WHEN count(raw) OVER (PARTITION BY activity) = 12
 SELECT t.activity, t.month, t.ads, t.x AS ads_per_day, t.trend, s.i AS season_index, t.x / nullif(s.i, 0) AS adjusted_per_day
 FROM t JOIN s ON s.activity = t.activity AND s.k = month(t.month)
 """
+
+REPEATED_ADS_SQL = "WITH" + _ADS + r""",
+n AS (SELECT date_trunc('quarter', first_day_exposition) AS later, ln(last_price) AS price,
+             lag(date_trunc('quarter', first_day_exposition)) OVER w AS earlier, lag(ln(last_price)) OVER w AS before
+      FROM ads WINDOW w AS (PARTITION BY flat_id ORDER BY first_day_exposition, ad_id))
+SELECT CAST(earlier AS DATE) AS earlier, CAST(later AS DATE) AS later, price - before AS rise FROM n WHERE earlier != later
+"""

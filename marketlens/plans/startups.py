@@ -7,9 +7,10 @@ round; amounts count as disclosed only in US dollars and when positive.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions.calendar import dense_periods
 from marketlens.functions.parse import parse_date
 from marketlens.functions.text import category_key, round_type_key
 from marketlens.operators.assemble import build_dataset
@@ -25,6 +26,7 @@ from marketlens.operators.funding import (
     stage_transitions,
 )
 from marketlens.operators.graph import ultimate_parents
+from marketlens.operators.history import known_versions
 from marketlens.operators.market import dense_series, promising_segments, segment_tiers, trend
 from marketlens.operators.ordered import quantiles
 from marketlens.operators.survival import cohort_survival
@@ -67,6 +69,28 @@ def current_rounds(spark: SparkSession, base: str) -> DataFrame:
     return current.withColumn("disclosed_usd", disclosed_usd())
 
 
+def funding_totals_as_known(spark: SparkSession, base: str) -> DataFrame:
+    """Funding per year as it was known at each new year, to see how much late reports and corrections still change.
+
+    ``known_share`` compares a total with what is known of that year at the last new year.
+    """
+    rounds = load(spark, base, "funding_rounds")
+    first, last = (F.make_date(F.year(day) + 1, F.lit(1), F.lit(1)) for day in (F.min("funded_at"), F.max("updated_at")))
+    dates = F.broadcast(rounds.agg(first.alias("_first"), last.alias("_last")))
+    versions = known_versions(rounds, "funding_round_id", "updated_at", round_version_order()).where(F.col("funded_at").isNotNull())
+    spans = versions.groupBy("known_from", "known_until", F.year("funded_at").alias("funded_year")).agg(
+        F.count("*").alias("rounds"), F.coalesce(F.sum(disclosed_usd()), F.lit(0)).cast("double").alias("usd")
+    )
+    # A span lasts to the last new year before its versions were replaced.
+    spans = spans.crossJoin(dates).withColumns({
+        "_from": F.greatest("known_from", "_first"), "_to": F.coalesce(F.add_months("known_until", -12), F.col("_last")),
+    }).where(F.col("_from") <= F.col("_to"))
+    known = dense_periods(spans.select("funded_year", "rounds", "usd", "_last", "_from", "_to"), "_from", "_to", "year", "report_date")
+    totals = known.groupBy("report_date", "funded_year", "_last").agg(F.sum("rounds").alias("rounds"), F.sum("usd").alias("raised_usd"))
+    final = F.sum(F.when(F.col("report_date") == F.col("_last"), F.col("raised_usd"))).over(Window.partitionBy("funded_year"))
+    return totals.select("report_date", "funded_year", "rounds", "raised_usd", ratio("raised_usd", final).alias("known_share"))
+
+
 def companies_with_category(spark: SparkSession, base: str) -> DataFrame:
     return load(spark, base, "companies").withColumn("category", category_key("category_code"))
 
@@ -669,3 +693,16 @@ SELECT category, y AS founded_year, age, count(*) AS companies,
        count(*) FILTER (closed_on IS NULL OR closed_on > founded_on + to_years(age)) / count(*) AS survival
 FROM a GROUP BY 1, 2, 3
 """
+
+TOTALS_AS_KNOWN_SQL = r"""
+WITH d AS (SELECT make_date(unnest(range(year(min(funded_at)) + 1, year(max(updated_at)) + 2)), 1, 1) AS report_date FROM funding_rounds),
+v AS (SELECT d.report_date, r.*, row_number() OVER (PARTITION BY d.report_date, funding_round_id ORDER BY updated_at DESC,
+        company_id DESC NULLS LAST, funded_at DESC NULLS LAST, """ + _ROUND_TYPE + r""" DESC NULLS LAST, raised_amount DESC NULLS LAST,
+        upper(currency_code) DESC NULLS LAST, participants DESC NULLS LAST, pre_money_valuation DESC NULLS LAST) AS place
+      FROM d JOIN funding_rounds r ON r.updated_at < d.report_date),
+t AS (SELECT report_date, CAST(year(funded_at) AS INTEGER) AS funded_year, count(*) AS rounds,
+             CAST(coalesce(sum(raised_amount) FILTER (WHERE upper(currency_code) = 'USD' AND raised_amount > 0), 0) AS DOUBLE) AS raised_usd
+      FROM v WHERE place = 1 AND funded_at IS NOT NULL GROUP BY 1, 2)
+SELECT t.*, t.raised_usd / nullif(l.raised_usd, 0) AS known_share
+FROM t LEFT JOIN t l ON l.funded_year = t.funded_year AND l.report_date = (SELECT max(report_date) FROM d)
+"""

@@ -14,6 +14,7 @@ from marketlens.operators.market import season_adjusted, seasonal_peaks
 from marketlens.operators.reach import daily_summaries, rolling_reach
 from marketlens.operators.regression import least_squares
 from marketlens.operators.related import related_items
+from marketlens.operators.resale import resale_index
 from marketlens.operators.spelling import near_spellings
 from marketlens.operators.survival import time_to_event
 from marketlens.plans import database_map, realty_trends, tickets
@@ -172,3 +173,37 @@ def test_references_equal_a_check_of_all_column_pairs(spark, data_root):
     assert got.keys() == expected.keys()
     assert all(math.isclose(x, y) for pair in expected for x, y in zip(got[pair], expected[pair], strict=True))
     assert find_references({"t": spark.createDataFrame([], "a int, b string")}).count() == 0
+
+
+def fitted_index(changes):
+    """Index per quarter by a direct least-squares fit of every single change; None if not linked to the first."""
+    quarters = sorted({q for a, b, _ in changes for q in (a, b)})
+    linked, design = {quarters[0]}, np.zeros((len(changes), len(quarters)))
+    for _ in quarters:
+        linked |= {q for a, b, _ in changes if {a, b} & linked for q in (a, b)}
+    for i, (a, b, _) in enumerate(changes):
+        design[i, quarters.index(a)], design[i, quarters.index(b)] = -1, 1
+    levels = np.linalg.lstsq(design[:, 1:], np.array([c for *_, c in changes]), rcond=None)[0]
+    index = dict(zip(quarters, [100, *100 * np.exp(levels)], strict=True))
+    return {q: (sum(q in c[:2] for c in changes), index[q] if q in linked else None) for q in quarters}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_resale_index_equals_a_direct_fit(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    changes = duckdb_rows(realty_trends.REPEATED_ADS_SQL, base)[1]
+    got = {r.quarter: (r.pairs, r.price_index) for r in realty_trends.flat_resale_price_index(spark, base).collect()}
+    expected = fitted_index(changes) if changes else {}
+    assert got == {q: (n, index and pytest.approx(index)) for q, (n, index) in expected.items()}
+
+
+def test_resale_index_of_quarters_apart(spark):
+    rows = [(1, "2020-01-05", 100.0), (1, "2020-02-01", 110.0), (1, "2020-05-01", 121.0), (2, "2020-04-02", 10.0), (2, "2020-08-01", 20.0)]
+    rows += [(3, "2021-01-01", 5.0), (3, "2021-04-01", 6.0), (4, "2020-01-01", 9.0), (5, "2020-01-03", 50.0), (5, "2020-07-03", 90.0)]
+    df = spark.createDataFrame([(i, dt.date.fromisoformat(d), n, p) for n, (i, d, p) in enumerate(rows)], "flat int, day date, ad int, price double")
+    got = {r.period: (r.pairs, r.price_index) for r in resale_index(df, "flat", "day", "ad", "price").collect()}
+    changes = [((2020, 1), (2020, 4), 1.1), ((2020, 4), (2020, 7), 2), ((2021, 1), (2021, 4), 1.2), ((2020, 1), (2020, 7), 1.8)]
+    expected = fitted_index([(dt.date(*a, 1), dt.date(*b, 1), math.log(c)) for a, b, c in changes])
+    assert expected[dt.date(2021, 1, 1)] == (1, None)
+    assert got == {q: (n, index and pytest.approx(index)) for q, (n, index) in expected.items()}
+    assert resale_index(df.where("flat = 4"), "flat", "day", "ad", "price").count() == 0

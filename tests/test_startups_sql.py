@@ -21,6 +21,7 @@ CASES = [
     (startups.round_number_patterns, startups.ROUND_NUMBER_PATTERNS_SQL),
     (startups.round_type_transitions, startups.ROUND_TRANSITIONS_SQL),
     (startups.acquisition_multiples, startups.ACQUISITION_MULTIPLES_SQL),
+    (startups.funding_totals_as_known, startups.TOTALS_AS_KNOWN_SQL),
     (startups.category_cashflow_payback, startups.CASHFLOW_PAYBACK_SQL),
     (startups.acquisition_roots, startups.OWNERSHIP_ROOTS_SQL),
     (startups.startup_company_dataset, startups.COMPANY_DATASET_SQL),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marketlens.operators.clean import parse_types, split_values
 from marketlens.operators.inference import independence_test, t_test
 from marketlens.operators.market import seasonal_peaks, trend
-from marketlens.streaming.rollup import _read_or_empty
+from marketlens.streaming.rollup import read_or_empty
 
 
 @pytest.mark.parametrize(("grain", "days"), [("week", 7), ("day", 1)])
@@ -43,6 +43,6 @@ def test_one_constant_group_can_void_a_t_test(spark):
 
 def test_only_a_missing_folder_reads_as_empty(spark, tmp_path):
     schema = spark.range(1).schema
-    assert _read_or_empty(spark, str(tmp_path / "none"), schema).count() == 0
+    assert read_or_empty(spark, str(tmp_path / "none"), schema).count() == 0
     with pytest.raises(Exception, match="nosuchstore"):
-        _read_or_empty(spark, "nosuchstore://a/b", schema)
+        read_or_empty(spark, "nosuchstore://a/b", schema)

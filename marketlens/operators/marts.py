@@ -22,19 +22,25 @@ def dashboard_mart(
     """Measures for each named grouping set in one aggregation.
 
     ``sets`` maps a level name to its grouping columns. Every measure,
-    distinct counts included, is computed at each level directly (rows are
-    expanded per set before the map-side partial aggregation), so nothing is
-    summed across levels. Columns outside a set are null and ``level`` names
-    the set, which also tells a null key apart from a subtotal.
+    distinct counts included, is computed at each level directly (each row is
+    repeated per set), so nothing is summed across levels. Columns outside a
+    set are null and ``level`` names the set, which also tells a null key apart
+    from a subtotal.
+
+    Columns in all sets are grouped as they are. If ``df`` is partitioned by them and
+    by the column whose distinct values are counted, the repeated rows are not shuffled.
     """
     dims = list(dims or dict.fromkeys(c for cols in sets.values() for c in cols))
-    level_of = []
-    for name, cols in sets.items():
-        gid = sum(1 << (len(dims) - 1 - i) for i, d in enumerate(dims) if d not in cols)
-        level_of += [F.lit(gid), F.lit(name)]
-    grouped = df.groupingSets([[F.col(c) for c in cols] for cols in sets.values()], *dims)
-    out = grouped.agg(*measures, F.grouping_id(*dims).alias("_gid"))
-    return out.withColumn("level", F.create_map(*level_of)[F.col("_gid")]).drop("_gid")
+    at = {d: d if all(d in cols for cols in sets.values()) else f"_at_{d}" for d in dims}
+    levels = [
+        F.struct(
+            F.lit(name).alias("level"),
+            *[(F.col(d) if d in cols else F.lit(None).cast(df.schema[d].dataType)).alias(a) for d, a in at.items() if a != d],
+        )
+        for name, cols in sets.items()
+    ]
+    out = df.select("*", F.inline(F.array(*levels))).groupBy(*at.values(), "level").agg(*measures)
+    return out.select(*[F.col(a).alias(d) for d, a in at.items()], *out.columns[len(at) + 1 :], "level")
 
 
 def refresh_mart(

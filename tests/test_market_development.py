@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from marketlens.operators import core
 from marketlens.operators.explore import find_references
 from marketlens.operators.market import season_adjusted, seasonal_peaks
 from marketlens.operators.reach import daily_summaries, rolling_reach
@@ -207,3 +208,25 @@ def test_resale_index_of_quarters_apart(spark):
     assert expected[dt.date(2021, 1, 1)] == (1, None)
     assert got == {q: (n, index and pytest.approx(index)) for q, (n, index) in expected.items()}
     assert resale_index(df.where("flat = 4"), "flat", "day", "ad", "price").count() == 0
+
+
+def test_dashboard_repeats_orders_in_tasks_of_limited_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(core, "UNITS_A_TASK", 1000)
+    base = str(tmp_path)
+    orders = spark.range(2000).selectExpr(
+        "id AS order_id", "concat('u', id % 1000) AS user_id", "timestamp_ntz'2024-06-01 10:00:00' AS created_ts", "timestamp_ntz'2024-06-01 11:00:00' AS loaded_at",
+        "id % 2 AS event_id", "if(id % 4 < 2, 'mobile', 'desktop') AS device_type", "'rub' AS currency_code", "1D AS revenue", "1 AS tickets_count", "2D AS total", "'s' AS service_name",
+    )
+    events = spark.createDataFrame([(0, "concert", "north"), (1, "theatre", "south")], "event_id long, event_type_main string, region_name string")
+    for name, rows in (("ticket_orders", orders), ("show_events", events), ("fx_rates", spark.createDataFrame([], database_map.SCHEMAS["fx_rates"]))):
+        rows.write.parquet(f"{base}/{name}.parquet")
+    sizes, dashboard = [], tickets.dashboard
+
+    def watched(rows):
+        sizes.extend(r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect())
+        return dashboard(rows)
+
+    monkeypatch.setattr(tickets, "dashboard", watched)
+    got = {(r.level, r.event_type_main, r.device, r.region_name): (r.orders, r.buyers) for r in tickets.ticket_dashboard_mart(spark, base, f"{base}/out").collect()}
+    assert got["day", None, None, None] == (2000, 1000) and got["day_type_device", "concert", "mobile", None] == (500, 250) and len(got) == 11
+    assert sum(sizes) == 2000 and max(sizes) * len(tickets.DASHBOARD_SETS) <= 2000

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.functions.calendar import period_sequence, period_start
-from marketlens.operators.core import join_null_safe, ratio, with_share
+from marketlens.operators.core import join_null_safe, ratio, small_tasks, with_share
 from marketlens.operators.ordered import quantiles
 from marketlens.session import reliable_checkpoint
 
@@ -155,18 +155,24 @@ def find_references(tables: Mapping[str, DataFrame], min_matched: float = 0.95)
 
     Whole-number and text columns take part. A parent is a column without nulls or repeated values. A child
     refers to it if at least ``min_matched`` of its rows with a value hold one that the parent has. Matches by
-    chance stay in. All columns are read in one pass each: every distinct value is listed once with the
-    columns that hold it, and the pairs of columns are counted from these lists.
+    chance stay in. Each table is read in one pass: every distinct value is listed once with the
+    columns that hold it, and the pairs of columns are counted from these lists. Values are counted within
+    parts of a table first, so that a frequent one is no burden, and then over all tables, both in tasks of limited size.
 
     Returns child and parent as 'table.column', child_rows, orphan_rows, orphan_share and parent_used_share.
     """
-    cells = []
+    cells, total = [], 0
     for name, df in tables.items():
         fields = {f.name: "text" if isinstance(f.dataType, T.StringType) else "number" for f in df.schema if isinstance(f.dataType, (T.IntegralType, T.StringType))}
         entries = [F.struct(F.lit(f"{name}.{c}").alias("column"), F.lit(kind).alias("kind"), F.col(f"`{c}`").cast("string").alias("value")) for c, kind in fields.items()]
         if entries:
-            cells.append(df.select(F.inline(F.array(*entries))).groupBy("column", "kind", "value").agg(F.count("*").alias("rows")))
-    values = reliable_checkpoint(reduce(DataFrame.unionByName, cells))
+            here = df.count() * len(entries)
+            parts = small_tasks(here)
+            dealt = df.select(*[f"`{c}`" for c in fields], (F.monotonically_increasing_id() % parts).cast("int").alias("_part")).repartitionById(parts, "_part")
+            cells.append(dealt.select("_part", F.inline(F.array(*entries))).groupBy("_part", "column", "kind", "value").agg(F.count("*").alias("rows")).drop("_part"))
+            total += here
+    counts = reduce(DataFrame.unionByName, cells).repartition(small_tasks(total), "kind", "value")
+    values = reliable_checkpoint(counts.groupBy("column", "kind", "value").agg(F.sum("rows").alias("rows")))
     held = F.col("value").isNotNull()
     columns = values.groupBy("column").agg(
         F.coalesce(F.sum(F.when(held, F.col("rows"))), F.lit(0)).alias("held"), F.count("value").alias("distinct"), F.count_if(~held).alias("nulls")

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.operators import core
+from marketlens.operators import core, explore
 from marketlens.operators.explore import find_references
 from marketlens.operators.market import season_adjusted, seasonal_peaks
 from marketlens.operators.reach import daily_summaries, rolling_reach
@@ -19,6 +19,7 @@ from marketlens.operators.resale import resale_index
 from marketlens.operators.spelling import near_spellings
 from marketlens.operators.survival import time_to_event
 from marketlens.plans import database_map, realty_trends, tickets
+from marketlens.session import reliable_checkpoint
 from tests.duckdb_check import duckdb_rows
 
 
@@ -210,6 +211,19 @@ def test_resale_index_of_quarters_apart(spark):
     assert resale_index(df.where("flat = 4"), "flat", "day", "ad", "price").count() == 0
 
 
+def test_references_are_counted_in_tasks_of_limited_size(spark, monkeypatch):
+    # 3,000 ids and one frequent name: more parts than the session's four shuffle partitions.
+    monkeypatch.setattr(core, "UNITS_A_TASK", 500)
+    stored = []
+    monkeypatch.setattr(explore, "reliable_checkpoint", lambda df: stored.append(reliable_checkpoint(df)) or stored[-1])
+    people = spark.range(3000).select("id", F.lit("a").alias("name"))
+    visits = spark.range(3000).select((F.col("id") % 1500).alias("person"))
+    got = find_references({"people": people, "visits": visits}).collect()
+    assert [tuple(r) for r in got] == [("visits.person", "people.id", 3000, 0, 0.0, 0.5)]
+    sizes = [r["count"] for r in stored[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4501 and max(sizes) <= 500
+
+
 def test_dashboard_repeats_orders_in_tasks_of_limited_size(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(core, "UNITS_A_TASK", 1000)
     base = str(tmp_path)
